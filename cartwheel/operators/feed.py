@@ -45,7 +45,7 @@ def wire_timestamp(text: Column) -> Column:
     not an ISO date-time, or names an impossible date, gives null.
     """
     local = F.regexp_replace(text, ZONE_SUFFIX, "")
-    return F.when(text.rlike(ISO_DATETIME), F.try_cast(local, "timestamp_ntz"))
+    return F.when(text.rlike(ISO_DATETIME), (local).try_cast("timestamp_ntz"))
 
 
 def parse_feed(messages: DataFrame) -> DataFrame:
@@ -111,14 +111,14 @@ def typed_columns() -> list[Column]:
         product_field("id").alias("product_id"),
         product_field("name").alias("product_name"),
         product_field("category").alias("product_category"),
-        F.try_cast(product_field("price"), "decimal(10,2)").alias("product_price"),
-        F.try_cast(F.col(w + "quantity"), "int").alias("quantity"),
-        F.try_cast(F.col(w + "total_amount"), "decimal(10,2)").alias("total_amount"),
+        (product_field("price")).try_cast("decimal(10,2)").alias("product_price"),
+        (F.col(w + "quantity")).try_cast("int").alias("quantity"),
+        (F.col(w + "total_amount")).try_cast("decimal(10,2)").alias("total_amount"),
         F.col(w + "payment_method").alias("payment_method"),
         F.col(w + "ip_address").alias("ip_address"),
         F.col(w + "user_agent").alias("user_agent"),
         F.col(w + "search_query").alias("search_query"),
-        F.try_cast(F.col(w + "results_count"), "int").alias("results_count"),
+        (F.col(w + "results_count")).try_cast("int").alias("results_count"),
         F.col(w + "page_url").alias("page_url"),
         F.col(w + "referrer").alias("referrer"),
         F.from_json(F.col(w + "shipping_address"), schemas.SHIPPING_ADDRESS).alias("shipping_address"),
@@ -161,7 +161,7 @@ def reject_reasons() -> Column:
         (F.col(p + "name").isNull(), "product name missing"),
         (F.col(p + "category").isNull(), "product category missing"),
         (price_text.isNull(), "product price missing"),
-        (price_text.isNotNull() & F.try_cast(price_text, "decimal(10,2)").isNull(),
+        (price_text.isNotNull() & (price_text).try_cast("decimal(10,2)").isNull(),
          "product price out of range"),
         (_too_long(F.col(p + "id"), schemas.WIDTHS["product_id"]), "product id too long"),
         (_too_long(F.col(p + "category"), schemas.WIDTHS["category"]), "product category too long"),
@@ -181,9 +181,9 @@ def reject_reasons() -> Column:
         (_too_long(F.col(w + "event_id"), schemas.PURCHASE_EVENT_ID_MAX),
          "event_id too long for a transaction id"),
         (has_key("quantity") & quantity_text.isNull(), "null quantity"),
-        (quantity_text.isNotNull() & F.try_cast(quantity_text, "int").isNull(), "quantity out of range"),
+        (quantity_text.isNotNull() & (quantity_text).try_cast("int").isNull(), "quantity out of range"),
         (has_key("total_amount") & amount_text.isNull(), "null total_amount"),
-        (amount_text.isNotNull() & F.try_cast(amount_text, "decimal(10,2)").isNull(),
+        (amount_text.isNotNull() & (amount_text).try_cast("decimal(10,2)").isNull(),
          "total_amount out of range"),
         (_too_long(payment, schemas.WIDTHS["payment_method"]), "payment_method too long"),
         (_has_nul(payment), "NUL in payment_method"),
@@ -280,3 +280,74 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         F.max("ingest_ts").alias("last_ingest_ts"),
     )
     return per_id.where(F.col("deliveries") >= 2)
+
+
+# Reference SQL (DuckDB dialect) for the feed rules, used by the tests as an
+# oracle: one row per distinct envelope with its typed fields and whether it
+# is rejected. Queries over accepted messages append to this prefix.
+CLASSIFIED_FEED_SQL = r"""
+WITH env AS (SELECT DISTINCT ON (partition, "offset") * FROM event_messages),
+parsed AS (
+  SELECT *, CASE WHEN obj THEN value END AS j FROM (
+    SELECT *, coalesce(json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT', false) AS obj
+    FROM env)),
+f AS (
+  SELECT partition, "offset", ingest_ts, key, value, obj, json_keys(j) AS keys,
+         json_extract_string(j, '$.event_id') AS event_id,
+         json_extract_string(j, '$.event_type') AS event_type,
+         json_extract_string(j, '$.timestamp') AS ts_text,
+         json_extract_string(j, '$.user_id') AS user_id,
+         json_extract_string(j, '$.session_id') AS session_id,
+         json_extract(j, '$.product') AS product,
+         json_extract_string(j, '$.quantity') AS quantity_text,
+         json_extract_string(j, '$.total_amount') AS amount_text,
+         json_extract_string(j, '$.payment_method') AS payment_method
+  FROM parsed),
+g AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?')
+         THEN TRY_CAST(regexp_replace(ts_text, '(Z|z|[+-]\d{2}(:?\d{2})?)$', '') AS TIMESTAMP) END AS ts,
+    coalesce(list_contains(keys, 'product') AND json_type(product) <> 'NULL'
+             AND NOT (json_type(product) = 'OBJECT' AND len(json_keys(product)) = 0), false) AS has_product_key,
+    json_extract_string(product, '$.id') AS product_id,
+    json_extract_string(product, '$.name') AS product_name,
+    json_extract_string(product, '$.category') AS product_category,
+    json_extract_string(product, '$.price') AS price_text,
+    coalesce(list_contains(keys, 'quantity'), false) AS quantity_present,
+    coalesce(list_contains(keys, 'total_amount'), false) AS amount_present
+  FROM f),
+classified AS (
+  SELECT *, TRY_CAST(price_text AS DECIMAL(10,2)) AS product_price,
+         TRY_CAST(quantity_text AS INTEGER) AS quantity,
+         TRY_CAST(amount_text AS DECIMAL(10,2)) AS total_amount,
+         has_product_key AND json_type(product) = 'OBJECT' AS has_product,
+         NOT obj
+         OR NOT coalesce(list_contains(keys, 'event_id') AND list_contains(keys, 'event_type')
+                         AND list_contains(keys, 'timestamp') AND list_contains(keys, 'user_id')
+                         AND list_contains(keys, 'session_id'), false)
+         OR event_id IS NULL OR event_type IS NULL OR ts_text IS NULL OR user_id IS NULL
+         OR session_id IS NULL OR ts IS NULL
+         OR length(event_id) > 100 OR length(user_id) > 100 OR length(session_id) > 100
+         OR length(event_type) > 50
+         OR contains(event_id, chr(0)) OR contains(event_type, chr(0))
+         OR contains(user_id, chr(0)) OR contains(session_id, chr(0))
+         OR (has_product_key AND (
+               json_type(product) <> 'OBJECT' OR product_id IS NULL OR product_name IS NULL
+               OR product_category IS NULL OR price_text IS NULL
+               OR TRY_CAST(price_text AS DECIMAL(10,2)) IS NULL
+               OR length(product_id) > 100 OR length(product_category) > 100
+               OR length(product_name) > 255
+               OR contains(product_id, chr(0)) OR contains(product_name, chr(0))
+               OR contains(product_category, chr(0))))
+         OR (event_type = 'purchase' AND has_product_key AND (
+               length(event_id) > 96
+               OR (quantity_present AND TRY_CAST(quantity_text AS INTEGER) IS NULL)
+               OR (amount_present AND TRY_CAST(amount_text AS DECIMAL(10,2)) IS NULL)
+               OR length(payment_method) > 50 OR contains(payment_method, chr(0))))
+         AS rejected
+  FROM g)
+"""
+
+QUARANTINE_KEYS_SQL = CLASSIFIED_FEED_SQL + """
+SELECT partition, "offset" FROM classified WHERE coalesce(rejected, false)
+"""

@@ -202,3 +202,37 @@ def seed_products(stored_products: DataFrame, seed: DataFrame, loaded_at: Column
     fresh = seed.join(stored_products.select("product_id"), "product_id", "left_anti").select(
         "product_id", "product_name", "category", "price", loaded_at.alias("created_at"))
     return stored_products.select(*schemas.PRODUCTS.fieldNames()).unionByName(fresh)
+
+
+# Reference SQL (DuckDB dialect) for the merge rules, appended to the feed's
+# classification prefix; used by the tests as an oracle.
+def _with_accepted(tail: str) -> str:
+    from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
+
+    return CLASSIFIED_FEED_SQL + ", accepted AS (SELECT * FROM classified WHERE NOT coalesce(rejected, false))\n" + tail
+
+
+INGEST_EVENTS_SQL = _with_accepted("""
+, firsts AS (SELECT DISTINCT ON (event_id) event_id, event_type, ts, user_id, session_id,
+                    ingest_ts AS created_at
+             FROM accepted ORDER BY event_id, ingest_ts, partition, "offset")
+SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM shop_events s WHERE s.event_id = f.event_id)
+""")
+
+INGEST_PRODUCTS_SQL = _with_accepted("""
+, firsts AS (SELECT DISTINCT ON (product_id) product_id, product_name, product_category AS category,
+                    product_price AS price, ingest_ts AS created_at
+             FROM accepted WHERE has_product ORDER BY product_id, ingest_ts, partition, "offset")
+SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM shop_products s WHERE s.product_id = f.product_id)
+""")
+
+INGEST_TRANSACTIONS_SQL = _with_accepted("""
+, firsts AS (SELECT DISTINCT ON (event_id) 'TXN_' || event_id AS transaction_id, event_id, product_id,
+                    CASE WHEN quantity_present THEN quantity ELSE 1 END AS quantity,
+                    CASE WHEN amount_present THEN total_amount ELSE 0.00 END::DECIMAL(10,2) AS total_amount,
+                    payment_method, ts, ingest_ts AS created_at
+             FROM accepted WHERE event_type = 'purchase' AND has_product
+             ORDER BY event_id, ingest_ts, partition, "offset")
+SELECT * FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM shop_transactions s WHERE s.transaction_id = f.transaction_id)
+""")
