@@ -477,8 +477,8 @@ def sampled_event_type_mix(events: DataFrame, fraction: float = 0.01, seed: int
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    unit = (F.xxhash64(F.lit(seed), F.col("event_id")) & F.lit((1 << 53) - 1)).cast("double") / F.lit(
-        float(1 << 53))
+    span = 1 << 53
+    unit = F.pmod(F.xxhash64(F.lit(seed), F.col("event_id")), F.lit(span)).cast("double") / F.lit(float(span))
     sample = events.select("event_id", "event_type").where(unit < F.lit(fraction))
     counts = distinct_events(sample).groupBy("event_type").agg(F.count(F.lit(1)).alias("sampled"))
     return counts.select("event_type", "sampled",

@@ -48,18 +48,26 @@ def wire_timestamp(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), (local).try_cast("timestamp_ntz"))
 
 
+def _once(*columns: Column) -> Column:
+    """Evaluate expressions once per row behind a one-row generator.
+
+    Later filters and projections then refer to the generated attributes
+    instead of inlining (and re-evaluating) the parse at every reference.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def parse_feed(messages: DataFrame) -> DataFrame:
     """Attach the parsed wire text to each envelope.
 
     Adds `_keys` (top-level key names, null unless the text is a JSON object),
     `_object` (true only for a strict JSON object), `_w` (every wire field as
-    text) and `_p` (the product's fields as text).
+    text) and `_p` (the product's fields as text). Each text is parsed once.
     """
     w = F.from_json(F.col("value"), schemas.WIRE_TEXT, STRICT_JSON)
     parsed = messages.select(
         "key", "value", "partition", "offset", "ingest_ts",
-        F.json_object_keys("value").alias("_keys"),
-        w.alias("_w"),
+        _once(F.json_object_keys("value").alias("_keys"), w.alias("_w")),
     )
     is_object = (
         F.col("value").isNotNull()
@@ -67,11 +75,10 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         & F.col(f"_w.{schemas.CORRUPT_COLUMN}").isNull()
         & F.col("value").rlike(OBJECT_TEXT)
     )
-    product_text = F.col("_w.product")
     return parsed.select(
         "*",
-        F.coalesce(is_object, F.lit(False)).alias("_object"),
-        F.from_json(product_text, schemas.PRODUCT_TEXT).alias("_p"),
+        _once(F.coalesce(is_object, F.lit(False)).alias("_object"),
+              F.from_json(F.col("_w.product"), schemas.PRODUCT_TEXT).alias("_p")),
     )
 
 

@@ -115,6 +115,17 @@ class ShopStore:
 
     # Merged tables: distinct history plus committed additions.
 
+    def stored_keys(self, table: str, key: str, batches: list[str] | None = None) -> DataFrame:
+        """Every stored value of a table's key (history and committed batches).
+
+        Only the key column is scanned; repeats are harmless to the anti join
+        that consumes it, so nothing is deduplicated here.
+        """
+        base_name = {"events": "shop_events", "products": "shop_products",
+                     "transactions": "shop_transactions"}[table]
+        base = self.base.read(self.spark, base_name, verify=False).select(key)
+        return base.unionByName(self.added(table, batches).select(key))
+
     def events(self, batches: list[str] | None = None) -> DataFrame:
         base = self.base.events(self.spark).dropDuplicates(["event_id"])
         return base.unionByName(self.added("events", batches).drop(BATCH))
@@ -167,11 +178,12 @@ class ShopStore:
         committed = self.committed_batches()
         classified = feed.classify_feed(messages).persist()
         try:
-            self._write(batch_id, "events", ingest.ingest_events(classified, self.events(committed)))
-            self._write(batch_id, "products",
-                        ingest.ingest_products(classified, self.products(committed)))
-            self._write(batch_id, "transactions",
-                        ingest.ingest_transactions(classified, self.transactions(committed)))
+            self._write(batch_id, "events", ingest.ingest_events(
+                classified, self.stored_keys("events", "event_id", committed)))
+            self._write(batch_id, "products", ingest.ingest_products(
+                classified, self.stored_keys("products", "product_id", committed)))
+            self._write(batch_id, "transactions", ingest.ingest_transactions(
+                classified, self.stored_keys("transactions", "transaction_id", committed)))
             # Later outputs read the batch's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
             added = {t: self._batch_rows(t, batch_id) for t in ("events", "products", "transactions")}
