@@ -21,3 +21,17 @@ def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """Combine two one-row aggregates into one row."""
     return attach_totals(left, right)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it arrives in fewer
+    partitions than there are cores (for example one large Parquet row
+    group), so CPU-heavy row work such as JSON parsing runs in parallel.
+
+    Inputs already split at least that finely, as any large table is, are
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.functions.columns import sanitize_text
+from cartwheel.functions.frames import spread_if_narrow
 
 # A wire timestamp: ISO date and time, optional fraction, optional zone suffix.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
 ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
-# The whole text must be one object: an opening brace, a closing brace, and
-# nothing but white space around them.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -62,23 +60,35 @@ def parse_feed(messages: DataFrame) -> DataFrame:
 
     Adds `_keys` (top-level key names, null unless the text is a JSON object),
     `_object` (true only for a strict JSON object), `_w` (every wire field as
-    text) and `_p` (the product's fields as text). Each text is parsed once.
+    text), `_p` (the product's fields as text), `_ts` (the parsed timestamp),
+    `_product` (a product is present, neither null nor {}) and
+    `_product_object` (that product is a JSON object). Each text is parsed
+    once per message.
     """
     w = F.from_json(F.col("value"), schemas.WIRE_TEXT, STRICT_JSON)
-    parsed = messages.select(
+    parsed = spread_if_narrow(messages).select(
         "key", "value", "partition", "offset", "ingest_ts",
         _once(F.json_object_keys("value").alias("_keys"), w.alias("_w")),
     )
+    trimmed = F.btrim(F.col("value"))
     is_object = (
         F.col("value").isNotNull()
         & F.col("_keys").isNotNull()
         & F.col(f"_w.{schemas.CORRUPT_COLUMN}").isNull()
-        & F.col("value").rlike(OBJECT_TEXT)
+        & trimmed.startswith("{")
+        & trimmed.endswith("}")
     )
+    product_text = F.col("_w.product")
+    present = product_text.isNotNull() & (F.regexp_replace(product_text, r"\s", "") != F.lit("{}"))
     return parsed.select(
         "*",
-        _once(F.coalesce(is_object, F.lit(False)).alias("_object"),
-              F.from_json(F.col("_w.product"), schemas.PRODUCT_TEXT).alias("_p")),
+        _once(
+            F.coalesce(is_object, F.lit(False)).alias("_object"),
+            F.from_json(product_text, schemas.PRODUCT_TEXT).alias("_p"),
+            wire_timestamp(F.col("_w.timestamp")).alias("_ts"),
+            F.coalesce(present, F.lit(False)).alias("_product"),
+            F.coalesce(present & F.ltrim(product_text).startswith("{"), F.lit(False)).alias("_product_object"),
+        ),
     )
 
 
@@ -88,19 +98,18 @@ def has_key(name: str) -> Column:
 
 def _product_present() -> Column:
     """`product` is present and is neither null nor the empty object."""
-    text = F.col("_w.product")
-    return text.isNotNull() & (F.regexp_replace(text, r"\s", "") != F.lit("{}"))
+    return F.col("_product")
 
 
 def _product_is_object() -> Column:
-    return F.ltrim(F.col("_w.product")).startswith("{")
+    return F.col("_product_object")
 
 
 def typed_columns() -> list[Column]:
     """The decoded wire event, typed, from the columns `parse_feed` adds."""
     w = "_w."
     p = "_p."
-    product_object = _product_present() & _product_is_object()
+    product_object = _product_is_object()
 
     def product_field(name: str) -> Column:
         return F.when(product_object, F.col(p + name))
@@ -112,7 +121,7 @@ def typed_columns() -> list[Column]:
         F.nullif(F.col("key"), F.lit("")).alias("key"),
         F.col(w + "event_id").alias("event_id"),
         F.col(w + "event_type").alias("event_type"),
-        wire_timestamp(F.col(w + "timestamp")).alias("ts"),
+        F.col("_ts").alias("ts"),
         F.col(w + "user_id").alias("user_id"),
         F.col(w + "session_id").alias("session_id"),
         product_field("id").alias("product_id"),
@@ -154,7 +163,7 @@ def reject_reasons() -> Column:
         checks.append((~has_key(name), f"missing {name}"))
         checks.append((has_key(name) & F.col(w + name).isNull(), f"null {name}"))
     ts_text = F.col(w + "timestamp")
-    checks.append((ts_text.isNotNull() & wire_timestamp(ts_text).isNull(), "bad timestamp"))
+    checks.append((ts_text.isNotNull() & F.col("_ts").isNull(), "bad timestamp"))
     for name in ("event_id", "event_type", "user_id", "session_id"):
         checks.append((_too_long(F.col(w + name), schemas.WIDTHS[name]), f"{name} too long"))
         checks.append((_has_nul(F.col(w + name)), f"NUL in {name}"))
@@ -220,7 +229,7 @@ def classify_feed(messages: DataFrame) -> DataFrame:
         F.col("value"),
         F.col("key").alias("envelope_key"),
         reject_reasons().alias("reasons"),
-        (_product_present() & _product_is_object()).alias("has_product"),
+        _product_is_object().alias("has_product"),
         has_key("quantity").alias("quantity_present"),
         has_key("total_amount").alias("amount_present"),
     ).withColumn("accepted", F.size("reasons") == 0)

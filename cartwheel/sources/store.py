@@ -77,31 +77,29 @@ class ShopStore:
         return path if batch_id is None else f"{path}/{BATCH}={batch_id}"
 
     def _ensure_layout(self) -> None:
-        """Write an empty, committed `init` batch once, so every table exists."""
-        try:
-            self.spark.read.schema(_with_batch(COMMITS)).parquet(self._path("_commits")).schema
-            return
-        except AnalysisException:
-            pass
-        for table, schema in TABLES.items():
-            if table == "_commits":
-                continue
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                self._path(table, "init"))
-        self._write_commit("init")
+        """Nothing to create up front: a table folder appears with the first
+        batch that writes to it, and a missing folder reads as empty."""
 
     def _write_commit(self, batch_id: str) -> None:
         row = self.spark.range(1).select(F.current_timestamp().cast("timestamp_ntz").alias("committed_at"))
         row.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", batch_id))
 
+    def _scan(self, path: str, schema: T.StructType) -> DataFrame:
+        """Read a batch-partitioned folder; a folder not written yet is empty."""
+        try:
+            return self.spark.read.schema(_with_batch(schema)).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], _with_batch(schema))
+
     def committed_batches(self) -> list[str]:
         """Ids of committed batches (one small row each; read at planning time)."""
-        commits = self.spark.read.schema(_with_batch(COMMITS)).parquet(self._path("_commits"))
+        commits = self._scan(self._path("_commits"), COMMITS)
         return sorted(r[BATCH] for r in commits.select(BATCH).distinct().collect())
 
     def is_committed(self, batch_id: str) -> bool:
-        commits = self.spark.read.schema(_with_batch(COMMITS)).parquet(self._path("_commits"))
-        return commits.where(F.col(BATCH) == batch_id).limit(1).count() > 0
+        return batch_id in self.committed_batches()
 
     def added(self, table: str, batches: list[str] | None = None) -> DataFrame:
         """Rows that committed batches added to `table` (with their batch id).
@@ -110,7 +108,7 @@ class ShopStore:
         scan never lists or opens a directory that is being rewritten.
         """
         batches = self.committed_batches() if batches is None else batches
-        rows = self.spark.read.schema(_with_batch(TABLES[table])).parquet(self._path(table))
+        rows = self._scan(self._path(table), TABLES[table])
         return rows.where(F.col(BATCH).isin(batches))
 
     # Merged tables: distinct history plus committed additions.
@@ -149,7 +147,7 @@ class ShopStore:
         """Per committed batch: received, accepted, success % and running total."""
         from pyspark.sql import Window
 
-        stats = self.added("ingest_stats", batches).where(F.col(BATCH) != "init")
+        stats = self.added("ingest_stats", batches)
         running = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return stats.select(
             BATCH, "received", "accepted",
@@ -171,11 +169,9 @@ class ShopStore:
         batch added (for example running report contributions); they are
         written before the commit too, so they become visible with the batch.
         """
-        if batch_id == "init":
-            raise ValueError("batch id 'init' is reserved")
-        if self.is_committed(batch_id):
-            return False
         committed = self.committed_batches()
+        if batch_id in committed:
+            return False
         classified = feed.classify_feed(messages).persist()
         try:
             self._write(batch_id, "events", ingest.ingest_events(
@@ -216,11 +212,7 @@ class ShopStore:
     def derived(self, name: str, schema: T.StructType, batches: list[str] | None = None) -> DataFrame:
         """Committed batches' rows of a derived table (empty if none yet)."""
         batches = self.committed_batches() if batches is None else batches
-        try:
-            rows = self.spark.read.schema(_with_batch(schema)).parquet(self._derived_path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], _with_batch(schema))
-        return rows.where(F.col(BATCH).isin(batches))
+        return self._scan(self._derived_path(name), schema).where(F.col(BATCH).isin(batches))
 
 
 def _batch_stats(classified: DataFrame) -> DataFrame:
