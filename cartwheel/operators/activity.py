@@ -30,8 +30,14 @@ REVENUE = "decimal(20,2)"
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (rows sharing an id are identical copies)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id.
+
+    Stored rows that share an event_id are identical copies, so removing
+    duplicate rows of the (already narrowed) projection is the same as
+    keeping one row per id, and runs as a code-generated hash aggregate with
+    map-side pre-aggregation instead of a sort-based first-value aggregate.
+    """
+    return events.distinct()
 
 
 def is_purchase(col: str = "event_type") -> F.Column:
@@ -404,8 +410,8 @@ def counter_reconciliation(metrics: DataFrame, events: DataFrame) -> DataFrame:
     by event date, one row per date appearing in any of the three."""
     counter = (
         metrics.where(F.col("metric_name") == F.lit("total_events"))
-        .dropDuplicates(["metric_name", "metric_date"])
         .select("metric_date", F.col("metric_value").cast("bigint").alias("counter"))
+        .distinct()
     )
     e = distinct_events(events.select("event_id", "ts", "created_at"))
     by_processing = e.groupBy(F.to_date("created_at").alias("metric_date")).agg(

@@ -236,8 +236,9 @@ def classify_feed(messages: DataFrame) -> DataFrame:
 
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset); rows equal in those two are copies."""
-    return messages.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset); rows equal in those two are copies,
+    so dropping duplicate rows is enough (a code-generated hash aggregate)."""
+    return messages.distinct()
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

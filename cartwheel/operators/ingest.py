@@ -125,8 +125,7 @@ def merge_counter(stored_metrics: DataFrame, deltas: DataFrame) -> DataFrame:
 
     Stored rows equal in (metric_name, metric_date) are copies and count once.
     """
-    base = stored_metrics.dropDuplicates(["metric_name", "metric_date"]).select(
-        "metric_name", "metric_date", "metric_value")
+    base = stored_metrics.select("metric_name", "metric_date", "metric_value").distinct()
     return (
         base.unionByName(deltas.select("metric_name", "metric_date", "metric_value"))
         .groupBy("metric_name", "metric_date")
@@ -151,7 +150,7 @@ def ingest_stats(classified: DataFrame, batch: Column | None = None) -> DataFram
     batch = batch if batch is not None else F.to_date("ingest_ts")
     per_message = classified.select(
         batch.alias("batch_date"), "partition", "offset", "accepted"
-    ).dropDuplicates(["partition", "offset"])
+    ).distinct()
     from pyspark.sql import Window
 
     per_batch = per_message.groupBy("batch_date").agg(

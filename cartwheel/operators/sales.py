@@ -31,14 +31,24 @@ REVENUE = "decimal(20,2)"
 
 
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
-    """One row per transaction_id (rows sharing an id are identical copies)."""
-    return transactions.dropDuplicates(["transaction_id"])
+    """One row per transaction_id.
+
+    Rows sharing a transaction_id are identical copies, so dropping
+    duplicate rows of the narrowed projection keeps one per id (see
+    `activity.distinct_events`).
+    """
+    return transactions.distinct()
+
+
+def distinct_sales_rows(transactions: DataFrame, *columns: str) -> DataFrame:
+    """One row per transaction_id, keeping only `columns` besides the id."""
+    return distinct_transactions(transactions.select("transaction_id", *columns))
 
 
 def per_product(transactions: DataFrame) -> DataFrame:
     """Sales count, units and exact revenue per product id (null ids dropped)."""
     return (
-        distinct_transactions(transactions)
+        distinct_sales_rows(transactions, "product_id", "quantity", "total_amount")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
@@ -186,7 +196,7 @@ def category_performance(transactions: DataFrame, products: DataFrame) -> DataFr
     The distinct event count needs (category, event_id) pairs, so this one
     report joins transactions (not per-product totals) to the catalogue.
     """
-    sales = distinct_transactions(transactions).join(
+    sales = distinct_sales_rows(transactions, "product_id", "quantity", "total_amount", "event_id").join(
         products.select("product_id", "category"), "product_id", "inner")
     per_category = sales.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_sales"),
@@ -216,7 +226,7 @@ ORDER BY revenue DESC, p.category
 def category_daily_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and purchase date: count, units and exact revenue."""
     per_product_day = (
-        distinct_transactions(transactions)
+        distinct_sales_rows(transactions, "product_id", "ts", "quantity", "total_amount")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id", F.to_date("ts").alias("date"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
@@ -241,7 +251,8 @@ GROUP BY p.category, t.ts::DATE
 
 def daily_revenue(transactions: DataFrame) -> DataFrame:
     """Per purchase date (no catalogue join): count, units, revenue, ticket."""
-    d = distinct_transactions(transactions).groupBy(F.to_date("ts").alias("date")).agg(
+    d = distinct_sales_rows(transactions, "ts", "quantity", "total_amount").groupBy(
+        F.to_date("ts").alias("date")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("total_amount").cast(REVENUE).alias("revenue"),
@@ -260,7 +271,7 @@ FROM t GROUP BY ts::DATE
 
 def payment_method_mix(transactions: DataFrame) -> DataFrame:
     """Per payment method (null is its own row): count, revenue and share."""
-    m = distinct_transactions(transactions).groupBy("payment_method").agg(
+    m = distinct_sales_rows(transactions, "payment_method", "total_amount").groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_amount").cast(REVENUE).alias("revenue"),
     )
@@ -287,11 +298,11 @@ def top_users_by_revenue(transactions: DataFrame, events: DataFrame, limit: int
     events side contributes only (event_id, user_id) pairs.
     """
     per_event = (
-        distinct_transactions(transactions).where(F.col("event_id").isNotNull())
+        distinct_sales_rows(transactions, "event_id", "total_amount").where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("r"))
     )
-    owners = events.select("event_id", "user_id").dropDuplicates(["event_id"])
+    owners = events.select("event_id", "user_id").distinct()
     per_user = per_event.join(owners, "event_id", "inner").groupBy("user_id").agg(
         F.sum("n").alias("transactions"), F.sum("r").cast(REVENUE).alias("revenue"))
     return per_user.orderBy(F.col("revenue").desc(), F.col("user_id").asc()).limit(limit)
@@ -310,7 +321,7 @@ LIMIT 20
 
 def amount_mismatch_audit(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Transactions whose amount differs from catalogue price times quantity."""
-    joined = distinct_transactions(transactions).join(
+    joined = distinct_sales_rows(transactions, "product_id", "quantity", "total_amount").join(
         products.select("product_id", "price"), "product_id", "inner")
     expected = (F.col("price") * F.col("quantity")).cast("decimal(21,2)")
     return joined.select(
@@ -333,7 +344,7 @@ WHERE t.total_amount <> (p.price * t.quantity)
 def revenue_by_hour(transactions: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours") -> DataFrame:
     """Per hour of day (0-23) in the trailing window: count, revenue, ticket."""
     recent = transactions.where(in_trailing_window("ts", as_of, window))
-    h = distinct_transactions(recent).groupBy(F.hour("ts").alias("hour")).agg(
+    h = distinct_sales_rows(recent, "ts", "total_amount").groupBy(F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_amount").cast(REVENUE).alias("revenue"),
     )

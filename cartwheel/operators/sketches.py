@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.frames import attach_totals
-from cartwheel.operators.sales import distinct_transactions
+from cartwheel.operators.sales import distinct_sales_rows
 
 
 def approx_amount_quantiles(transactions: DataFrame, products: DataFrame,
@@ -20,9 +20,7 @@ def approx_amount_quantiles(transactions: DataFrame, products: DataFrame,
 
     With the default accuracy the rank error is at most n / 10000.
     """
-    sales = distinct_transactions(
-        transactions.select("transaction_id", "product_id", "total_amount")
-    ).join(products.select("product_id", "category"), "product_id", "inner")
+    sales = distinct_sales_rows(transactions, "product_id", "total_amount").join(products.select("product_id", "category"), "product_id", "inner")
     q = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy)
     per_category = sales.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return per_category.select(
@@ -39,7 +37,7 @@ def approx_top_products(transactions: DataFrame, min_share: float = 0.01) -> Dat
     are exact, which is within any approximation bound.
     """
     per_product = (
-        distinct_transactions(transactions.select("transaction_id", "product_id"))
+        distinct_sales_rows(transactions, "product_id")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("approx_count"))

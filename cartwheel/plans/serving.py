@@ -86,9 +86,12 @@ def compact_event_store(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root = out_dir or new_work_dir(spark, "events-compacted")
     version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
     data = f"{root}/{version}"
-    events = ShopTables(tables_dir).events(spark).dropDuplicates(["event_id"])
+    events = ShopTables(tables_dir).events(spark).distinct()
+    # Range-partitioning on (date, id) gives balanced tasks that each cover a
+    # few adjacent dates: one busy day is split over many tasks instead of
+    # one, and each date still gets only a handful of files.
     (events.withColumn("event_date", F.to_date("ts"))
-     .repartition("event_date")
+     .repartitionByRange("event_date", "event_id")
      .write.mode("overwrite").partitionBy("event_date").parquet(data))
     spark.range(1).select(F.lit(data).alias("current")).coalesce(1) \
         .write.mode("overwrite").parquet(f"{root}/_current")

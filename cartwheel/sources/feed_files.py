@@ -66,7 +66,7 @@ def publish_events(events: DataFrame, transactions: DataFrame, products: DataFra
     transaction (by transaction id) and the catalogue product when known.
     Null fields are omitted; timestamps keep microseconds, money its cents.
     """
-    distinct = events.dropDuplicates(["event_id"])
+    distinct = events.distinct()
     first_tx = (
         transactions.where(F.col("event_id").isNotNull())
         .groupBy("event_id")

@@ -125,7 +125,7 @@ class ShopStore:
         return base.unionByName(self.added(table, batches).select(key))
 
     def events(self, batches: list[str] | None = None) -> DataFrame:
-        base = self.base.events(self.spark).dropDuplicates(["event_id"])
+        base = self.base.events(self.spark).distinct()
         return base.unionByName(self.added("events", batches).drop(BATCH))
 
     def products(self, batches: list[str] | None = None) -> DataFrame:
@@ -133,7 +133,7 @@ class ShopStore:
         return base.unionByName(self.added("products", batches).drop(BATCH))
 
     def transactions(self, batches: list[str] | None = None) -> DataFrame:
-        base = self.base.transactions(self.spark).dropDuplicates(["transaction_id"])
+        base = self.base.transactions(self.spark).distinct()
         return base.unionByName(self.added("transactions", batches).drop(BATCH))
 
     def counter(self, batches: list[str] | None = None) -> DataFrame:
@@ -185,7 +185,7 @@ class ShopStore:
             added = {t: self._batch_rows(t, batch_id) for t in ("events", "products", "transactions")}
             self._write(batch_id, "counter_deltas", ingest.counter_deltas(added["events"]))
             self._write(batch_id, "quarantine",
-                        feed.quarantined(classified.dropDuplicates(["partition", "offset"])))
+                        feed.quarantined(classified).distinct())
             self._write(batch_id, "ingest_stats", _batch_stats(classified))
             for name, derive in (derived or {}).items():
                 derive(added).write.mode("overwrite").parquet(self._derived_path(name, batch_id))
@@ -216,8 +216,7 @@ class ShopStore:
 
 
 def _batch_stats(classified: DataFrame) -> DataFrame:
-    envelopes = classified.select("partition", "offset", "ingest_ts", "accepted").dropDuplicates(
-        ["partition", "offset"])
+    envelopes = classified.select("partition", "offset", "ingest_ts", "accepted").distinct()
     return envelopes.agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if("accepted").alias("accepted"),
