@@ -1,6 +1,7 @@
 """Column-level helpers shared by the operators (all JVM-side expressions)."""
 
-from cartwheel.functions.columns import (  # noqa: F401
+from cartwheel.functions.columns import (
+    WHITESPACE_CHARS,
     as_timestamp,
     exact_ratio,
     in_trailing_window,
@@ -8,5 +9,15 @@ from cartwheel.functions.columns import (  # noqa: F401
     percent,
     round_half_even,
     sanitize_text,
-    WHITESPACE_CHARS,
 )
+
+__all__ = [
+    "WHITESPACE_CHARS",
+    "as_timestamp",
+    "exact_ratio",
+    "in_trailing_window",
+    "is_exactly",
+    "percent",
+    "round_half_even",
+    "sanitize_text",
+]

@@ -187,3 +187,18 @@ def seed_products(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or new_work_dir(spark, "catalogue")
     seeded.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product seen in accepted feed events: page views, purchase events
+    and purchases per hundred views (null without views), best first.
+
+    Built on the same first-accepted-message-per-event counting as
+    `product_funnel`, so a redelivered view or purchase counts once.
+    """
+    funnel = product_funnel(spark, tables_dir)
+    rate = F.try_divide(F.col("purchases").cast("double"), F.col("page_views").cast("double")) * F.lit(100.0)
+    return funnel.select(
+        "product_id", "page_views", "purchases",
+        (F.rint(rate * 100.0) / 100.0).alias("conversion_rate"),
+    ).orderBy(F.col("conversion_rate").desc_nulls_last(), F.col("product_id").asc())

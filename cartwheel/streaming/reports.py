@@ -151,9 +151,18 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).quarantine()
 
 
-def stream_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per clock hour of newly ingested events: events, exact users, purchases."""
-    store = _run(spark, tables_dir, {"hourly_users": hourly_users_delta})
+RUNNING_REPORTS = {
+    "hourly_users": hourly_users_delta,
+    "event_types": event_types_delta,
+    "hourly_revenue": hourly_revenue_delta,
+    "sliding_minute": sliding_minute_delta,
+    "product_sales": product_sales_delta,
+    "hourly_sketch": hourly_sketch_delta,
+}
+
+
+def timeline_of(store: ShopStore) -> DataFrame:
+    """Per clock hour of new events: events, exact distinct users, purchases."""
     pairs = store.derived("hourly_users", HOURLY_USERS)
     return pairs.groupBy("hour").agg(
         F.sum("events").cast("bigint").alias("events"),
@@ -161,22 +170,19 @@ def stream_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("purchases").cast("bigint").alias("purchases"))
 
 
-def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _run(spark, tables_dir, {"event_types": event_types_delta})
+def event_type_counts_of(store: ShopStore) -> DataFrame:
     return store.derived("event_types", EVENT_TYPES).groupBy("event_type").agg(
         F.sum("events").cast("bigint").alias("events"))
 
 
-def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _run(spark, tables_dir, {"hourly_revenue": hourly_revenue_delta})
+def hourly_revenue_of(store: ShopStore) -> DataFrame:
     return store.derived("hourly_revenue", HOURLY_REVENUE).groupBy("hour").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def stream_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _run(spark, tables_dir, {"sliding_minute": sliding_minute_delta})
+def realtime_of(store: ShopStore) -> DataFrame:
     return store.derived("sliding_minute", SLIDING).groupBy("window_start", "window_end").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.sum("purchases").cast("bigint").alias("purchases"),
@@ -194,10 +200,9 @@ def _product_totals(store: ShopStore) -> DataFrame:
         F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_of(store: ShopStore) -> DataFrame:
     """Category sales over stored and new transactions, against the catalogue
     as grown by the feed (products first seen in the feed count)."""
-    store = _run(spark, tables_dir, {"product_sales": product_sales_delta})
     joined = _product_totals(store).join(store.products().select("product_id", "category"), "product_id")
     return joined.groupBy("category").agg(
         F.sum("sales").alias("transactions"),
@@ -205,8 +210,7 @@ def stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def stream_top_products(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    store = _run(spark, tables_dir, {"product_sales": product_sales_delta})
+def top_products_of(store: ShopStore, limit: int = 10) -> DataFrame:
     catalogue = store.products().select("product_id", "product_name", "category")
     joined = _product_totals(store).join(catalogue, "product_id")
     return joined.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(limit).select(
@@ -215,22 +219,56 @@ def stream_top_products(spark: SparkSession, tables_dir: str, limit: int = 10) -
         F.col("revenue").alias("total_revenue"))
 
 
-def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per event date over stored and new events, with exact distinct counts."""
-    store = _run(spark, tables_dir)
-    return activity.daily_metrics(store.events())
-
-
-def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_hourly_users_of(store: ShopStore) -> DataFrame:
     """Per clock hour of new events: exact count and estimated users from
     merged per-batch HyperLogLog sketches (fixed size per hour)."""
-    store = _run(spark, tables_dir, {"hourly_sketch": hourly_sketch_delta})
     merged = store.derived("hourly_sketch", HOURLY_SKETCH).groupBy("hour").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.hll_union_agg("users_sketch").alias("sketch"))
     return merged.select("hour", "events", F.hll_sketch_estimate("sketch").alias("users"))
 
 
+def stream_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour of newly ingested events: events, exact users, purchases."""
+    return timeline_of(_run(spark, tables_dir, {"hourly_users": hourly_users_delta}))
+
+
+def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of newly ingested events per exact event type."""
+    return event_type_counts_of(_run(spark, tables_dir, {"event_types": event_types_delta}))
+
+
+def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour of newly ingested transactions: count, units, revenue."""
+    return hourly_revenue_of(_run(spark, tables_dir, {"hourly_revenue": hourly_revenue_delta}))
+
+
+def stream_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing-minute windows sliding every five seconds over new data."""
+    return realtime_of(_run(spark, tables_dir, {"sliding_minute": sliding_minute_delta}))
+
+
+def stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category sales kept current over stored and newly ingested sales; the
+    top products are kept alongside from the same per-product totals."""
+    return sales_of(_run(spark, tables_dir, {"product_sales": product_sales_delta}))
+
+
+def stream_top_products(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    """The best-selling products by revenue over stored and new sales."""
+    return top_products_of(_run(spark, tables_dir, {"product_sales": product_sales_delta}), limit)
+
+
+def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date over stored and new events, with exact distinct counts."""
+    return activity.daily_metrics(_run(spark, tables_dir).events())
+
+
+def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per clock hour of new events: exact count and estimated distinct users."""
+    return approx_hourly_users_of(_run(spark, tables_dir, {"hourly_sketch": hourly_sketch_delta}))
+
+
 def stream_snapshot(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF) -> DataFrame:
     """After every micro-batch, publish the summary and event-type mix at
     one as_of as JSON; returns the last snapshot."""
