@@ -368,3 +368,13 @@ classified AS (
 QUARANTINE_KEYS_SQL = CLASSIFIED_FEED_SQL + """
 SELECT partition, "offset" FROM classified WHERE coalesce(rejected, false)
 """
+
+DUPLICATE_DELIVERIES_SQL = r"""
+WITH env AS (SELECT DISTINCT ON (partition, "offset") * FROM event_messages),
+objs AS (SELECT *, json_extract_string(j, '$.event_id') AS event_id FROM (
+           SELECT *, CASE WHEN json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+                          THEN value END AS j FROM env))
+SELECT event_id, count(*)::BIGINT AS deliveries, count(DISTINCT value)::BIGINT AS distinct_values,
+       min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
+FROM objs WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2
+"""

@@ -235,3 +235,50 @@ INGEST_TRANSACTIONS_SQL = _with_accepted("""
 SELECT * FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM shop_transactions s WHERE s.transaction_id = f.transaction_id)
 """)
+
+DAILY_EVENT_COUNTER_SQL = _with_accepted("""
+, firsts AS (SELECT DISTINCT ON (event_id) event_id, ingest_ts AS created_at
+             FROM accepted ORDER BY event_id, ingest_ts, partition, "offset"),
+new AS (SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM shop_events s WHERE s.event_id = f.event_id)),
+deltas AS (SELECT 'total_events' AS metric_name, created_at::DATE AS metric_date, count(*) AS metric_value
+           FROM new GROUP BY 2),
+base AS (SELECT DISTINCT metric_name, metric_date, metric_value FROM shop_metrics)
+SELECT metric_name, metric_date, sum(metric_value)::DECIMAL(15,2) AS metric_value
+FROM (SELECT * FROM base UNION ALL SELECT * FROM deltas) GROUP BY metric_name, metric_date
+""")
+
+
+def _with_classified(tail: str) -> str:
+    from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
+
+    return CLASSIFIED_FEED_SQL + tail
+
+
+INGEST_STATS_SQL = _with_classified("""
+, per_day AS (SELECT ingest_ts::DATE AS batch_date, count(*) AS received,
+                     count(*) FILTER (WHERE NOT coalesce(rejected, false)) AS accepted
+              FROM classified GROUP BY 1)
+SELECT batch_date, received::BIGINT AS received, accepted::BIGINT AS accepted,
+       round_even(accepted::DOUBLE / received * 1000, 0) / 10 AS success_pct,
+       (sum(received) OVER (ORDER BY batch_date ROWS UNBOUNDED PRECEDING))::BIGINT AS running_received
+FROM per_day
+""")
+
+CHECK_INTEGRITY_SQL = """
+SELECT 'duplicate_key' AS "check", 'shop_events' AS table_name, event_id AS key_value, count(*)::BIGINT AS n
+FROM shop_events GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_key', 'shop_products', product_id, count(*)::BIGINT FROM shop_products
+GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_key', 'shop_transactions', transaction_id, count(*)::BIGINT FROM shop_transactions
+GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT 'missing_event', 'shop_transactions', transaction_id, count(*)::BIGINT FROM shop_transactions t
+WHERE event_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_events e WHERE e.event_id = t.event_id)
+GROUP BY transaction_id
+UNION ALL
+SELECT 'missing_product', 'shop_transactions', transaction_id, count(*)::BIGINT FROM shop_transactions t
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = t.product_id)
+GROUP BY transaction_id
+"""

@@ -202,3 +202,105 @@ def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product_id", "page_views", "purchases",
         (F.rint(rate * 100.0) / 100.0).alias("conversion_rate"),
     ).orderBy(F.col("conversion_rate").desc_nulls_last(), F.col("product_id").asc())
+
+
+# Reference SQL (DuckDB dialect) for the feed reports above, appended to the
+# feed rules' classification prefix; used by the tests as an oracle.
+def _accepted_sql(tail: str) -> str:
+    from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
+
+    return (CLASSIFIED_FEED_SQL
+            + ", accepted AS (SELECT * FROM classified WHERE NOT coalesce(rejected, false))\n" + tail)
+
+
+_NEW_EVENTS = """
+, firsts AS (SELECT DISTINCT ON (event_id) event_id, event_type, ts, user_id, session_id,
+                    ingest_ts AS created_at
+             FROM accepted ORDER BY event_id, ingest_ts, partition, "offset"),
+new_events AS (SELECT * FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM shop_events s WHERE s.event_id = f.event_id))
+"""
+
+_NEW_TRANSACTIONS = """
+, tx_firsts AS (SELECT DISTINCT ON (event_id) 'TXN_' || event_id AS transaction_id, event_id, product_id,
+                       CASE WHEN quantity_present THEN quantity ELSE 1 END AS quantity,
+                       CASE WHEN amount_present THEN total_amount ELSE 0.00 END::DECIMAL(10,2) AS total_amount,
+                       payment_method, ts, ingest_ts AS created_at
+                FROM accepted WHERE event_type = 'purchase' AND has_product
+                ORDER BY event_id, ingest_ts, partition, "offset"),
+new_tx AS (SELECT * FROM tx_firsts f
+           WHERE NOT EXISTS (SELECT 1 FROM shop_transactions s WHERE s.transaction_id = f.transaction_id))
+"""
+
+_NEW_PRODUCTS = """
+, p_firsts AS (SELECT DISTINCT ON (product_id) product_id, product_name, product_category AS category,
+                      product_price AS price, ingest_ts AS created_at
+               FROM accepted WHERE has_product ORDER BY product_id, ingest_ts, partition, "offset"),
+new_products AS (SELECT * FROM p_firsts f
+                 WHERE NOT EXISTS (SELECT 1 FROM shop_products s WHERE s.product_id = f.product_id))
+"""
+
+LATE_ARRIVALS_SQL = _accepted_sql(_NEW_EVENTS + """
+, lags AS (SELECT created_at::DATE AS arrival_date, epoch_us(created_at) - epoch_us(ts) AS lag_us FROM new_events)
+SELECT arrival_date, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE lag_us > 3600000000)::BIGINT AS late_1h,
+       count(*) FILTER (WHERE lag_us > 86400000000)::BIGINT AS late_1d,
+       count(*) FILTER (WHERE lag_us < 0)::BIGINT AS future,
+       floor(max(lag_us) / 1e6)::BIGINT AS max_lag_seconds
+FROM lags GROUP BY arrival_date
+""")
+
+PRODUCT_FUNNEL_SQL = _accepted_sql("""
+, firsts AS (SELECT DISTINCT ON (event_id) event_id, event_type, has_product, product_id
+             FROM accepted ORDER BY event_id, ingest_ts, partition, "offset")
+SELECT product_id,
+       count(*) FILTER (WHERE event_type = 'page_view')::BIGINT AS page_views,
+       count(*) FILTER (WHERE event_type = 'search')::BIGINT AS searches,
+       count(*) FILTER (WHERE event_type = 'add_to_cart')::BIGINT AS add_to_carts,
+       count(*) FILTER (WHERE event_type = 'remove_from_cart')::BIGINT AS removes,
+       count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
+FROM firsts WHERE has_product GROUP BY product_id
+""")
+
+CATALOGUE_PRICE_DRIFT_SQL = _accepted_sql("""
+SELECT a.product_id, any_value(p.price) AS stored_price, min(a.product_price) AS min_feed_price,
+       max(a.product_price) AS max_feed_price, count(*)::BIGINT AS messages
+FROM accepted a JOIN shop_products p ON a.product_id = p.product_id
+WHERE a.has_product AND a.product_price <> p.price
+GROUP BY a.product_id
+""")
+
+MERGED_SALES_BY_CATEGORY_SQL = _accepted_sql(_NEW_TRANSACTIONS + _NEW_PRODUCTS + """
+, tx AS (SELECT transaction_id, product_id, quantity, total_amount FROM
+           (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions)
+         UNION ALL SELECT transaction_id, product_id, quantity, total_amount FROM new_tx),
+cat AS (SELECT product_id, category FROM shop_products UNION ALL SELECT product_id, category FROM new_products)
+SELECT cat.category, count(*)::BIGINT AS total_transactions, sum(tx.quantity)::BIGINT AS total_quantity,
+       sum(tx.total_amount)::DECIMAL(20,2) AS total_revenue,
+       sum(tx.total_amount)::DOUBLE / count(*) AS avg_transaction_value
+FROM tx JOIN cat ON tx.product_id = cat.product_id GROUP BY cat.category
+""")
+
+MERGED_SUMMARY_METRICS_SQL = _accepted_sql(_NEW_EVENTS + _NEW_TRANSACTIONS + """
+, ev AS (SELECT event_id, ts, user_id FROM (SELECT DISTINCT ON (event_id) * FROM shop_events)
+         UNION ALL SELECT event_id, ts, user_id FROM new_events),
+tx AS (SELECT transaction_id, product_id, total_amount, ts FROM (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions)
+       UNION ALL SELECT transaction_id, product_id, total_amount, ts FROM new_tx),
+ea AS (SELECT count(*) AS total_events,
+              count(*) FILTER (WHERE ts > TIMESTAMP '2026-12-10 12:00:00' - INTERVAL 24 HOUR) AS events_24h,
+              count(DISTINCT user_id) AS unique_users FROM ev),
+ta AS (SELECT count(*) AS total_transactions, coalesce(sum(total_amount), 0) AS total_revenue,
+              coalesce(sum(total_amount) FILTER (WHERE ts > TIMESTAMP '2026-12-10 12:00:00' - INTERVAL 24 HOUR), 0) AS revenue_24h,
+              count(DISTINCT product_id) AS unique_products FROM tx)
+SELECT total_events::BIGINT AS total_events, events_24h::BIGINT AS events_24h,
+       total_transactions::BIGINT AS total_transactions,
+       round_even(total_revenue::DOUBLE * 100, 0) / 100 AS total_revenue,
+       round_even(revenue_24h::DOUBLE * 100, 0) / 100 AS revenue_24h,
+       unique_users::BIGINT AS unique_users, unique_products::BIGINT AS unique_products,
+       CASE WHEN total_events = 0 THEN 0.0
+            ELSE round_even(total_transactions::DOUBLE / total_events * 100 * 100, 0) / 100 END AS conversion_rate
+FROM ea, ta
+""")
+
+BACKFILL_FEED_SQL = _accepted_sql(_NEW_EVENTS + """
+SELECT * FROM (SELECT DISTINCT * FROM shop_events) UNION ALL SELECT * FROM new_events
+""")
