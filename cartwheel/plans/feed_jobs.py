@@ -138,18 +138,24 @@ def product_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored products whose price in accepted messages differs from the catalogue."""
+    """Stored products whose price in accepted messages differs from the catalogue.
+
+    Messages are first counted per (product, feed price), so a product on a
+    tenth of the feed reaches the catalogue join as a few rows, one per
+    distinct price it was sent with.
+    """
     t = ShopTables(tables_dir)
     classified = feed.classify_feed(feed.distinct_envelopes(t.messages(spark)))
-    priced = classified.where(F.col("accepted") & F.col("has_product")).select(
-        "product_id", F.col("product_price").alias("feed_price"))
+    priced = (classified.where(F.col("accepted") & F.col("has_product"))
+              .groupBy("product_id", F.col("product_price").alias("feed_price"))
+              .agg(F.count(F.lit(1)).alias("n")))
     stored = t.products(spark).select("product_id", F.col("price").alias("stored_price"))
     drift = priced.join(stored, "product_id", "inner").where(F.col("feed_price") != F.col("stored_price"))
     return drift.groupBy("product_id").agg(
         F.first("stored_price").alias("stored_price"),
         F.min("feed_price").alias("min_feed_price"),
         F.max("feed_price").alias("max_feed_price"),
-        F.count(F.lit(1)).alias("messages"),
+        F.sum("n").cast("bigint").alias("messages"),
     )
 
 

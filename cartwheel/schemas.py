@@ -129,8 +129,14 @@ DECODED = _struct(
     ("shipping_address", SHIPPING_ADDRESS),
 )
 
-QUARANTINE = T.StructType(
-    list(ENVELOPE.fields) + [T.StructField("reasons", T.ArrayType(STR), True)]
+# A rejected message kept aside, with the rules it broke.
+QUARANTINE = _struct(
+    ("partition", INT),
+    ("offset", LONG),
+    ("ingest_ts", TS),
+    ("key", STR),
+    ("value", STR),
+    ("reasons", T.ArrayType(STR)),
 )
 
 # Keys every wire event must carry (presence only; their values may be null).
