@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import activity, feed, ingest, sales
-from cartwheel.session import new_work_dir
+from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources.store import ShopStore, day_batch_id
 from cartwheel.sources.tables import ShopTables
 
@@ -65,8 +65,8 @@ def daily_event_counter(spark: SparkSession, tables_dir: str, store_dir: str | N
     """The whole daily counter after the merge, written as a table."""
     store, _ = merge_feed(spark, tables_dir, store_dir)
     counter = store.counter()
-    out = f"{store.root}/merged_counter"
-    counter.write.mode("overwrite").parquet(out)
+    out = fresh_folder(spark, store.root, "merged-counter")
+    counter.write.parquet(out)
     return spark.read.parquet(out).select("metric_name", "metric_date", "metric_value")
 
 
@@ -74,8 +74,8 @@ def ingest_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Per ingest day: received, accepted, success % and running received,
     written as a statistics table."""
     stats = ingest.ingest_stats(feed.classify_feed(ShopTables(tables_dir).messages(spark)))
-    out = out_dir or new_work_dir(spark, "ingest-stats")
-    stats.write.mode("overwrite").parquet(out)
+    out = fresh_folder(spark, out_dir, "ingest-stats")
+    stats.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -190,8 +190,8 @@ def seed_products(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     t = ShopTables(tables_dir)
     seeded = ingest.seed_products(t.products(spark), t.seed(spark),
                                   F.current_timestamp().cast("timestamp_ntz"))
-    out = out_dir or new_work_dir(spark, "catalogue")
-    seeded.write.mode("overwrite").parquet(out)
+    out = fresh_folder(spark, out_dir, "catalogue")
+    seeded.write.parquet(out)
     return spark.read.parquet(out)
 
 

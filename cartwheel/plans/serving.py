@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import activity, sales
-from cartwheel.session import new_work_dir
+from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources import feed_files
 from cartwheel.sources.tables import ShopTables, read_tables
 
@@ -62,8 +62,8 @@ def export_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         "category",
         F.to_json(F.struct("category", "transactions", F.col("quantity").cast("bigint").alias("quantity"),
                            "revenue")).alias("record"))
-    out = out_dir or new_work_dir(spark, "export")
-    records.select("record").write.mode("overwrite").text(out)
+    out = fresh_folder(spark, out_dir, "export")
+    records.select("record").write.text(out)
     return records
 
 
@@ -71,7 +71,7 @@ def publish_events(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Stored events encoded as wire JSON keyed by event id, written to a folder."""
     t = ShopTables(tables_dir)
     messages = feed_files.publish_events(t.events(spark), t.transactions(spark), t.products(spark))
-    out = out_dir or new_work_dir(spark, "published")
+    out = fresh_folder(spark, out_dir, "published")
     feed_files.write_messages(messages, out)
     return spark.read.schema("key STRING, value STRING").json(out)
 
@@ -80,10 +80,11 @@ def compact_event_store(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Rewrite stored events without repeats, partitioned by event date.
 
     The new copy goes to a fresh version folder; a one-row pointer naming it
-    is written only after the data is complete, so readers following the
-    pointer never see a half-written version. Returns the new version.
+    is added only after the data is complete, and readers follow the newest
+    pointer, so they never see a half-written version and nothing is
+    deleted. Returns the new version.
     """
-    root = out_dir or new_work_dir(spark, "events-compacted")
+    root = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "events-compacted")
     version = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
     data = f"{root}/{version}"
     events = ShopTables(tables_dir).events(spark).distinct()
@@ -92,15 +93,16 @@ def compact_event_store(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # one, and each date still gets only a handful of files.
     (events.withColumn("event_date", F.to_date("ts"))
      .repartitionByRange("event_date", "event_id")
-     .write.mode("overwrite").partitionBy("event_date").parquet(data))
+     .write.partitionBy("event_date").parquet(data))
     spark.range(1).select(F.lit(data).alias("current")).coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/_current")
+        .write.parquet(f"{root}/_current/version={version}")
     return read_compacted_events(spark, root)
 
 
 def read_compacted_events(spark: SparkSession, root: str) -> DataFrame:
     """The current compacted version named by the pointer under `root`."""
-    current = spark.read.parquet(f"{root}/_current").first()["current"]
+    pointers = spark.read.schema("current STRING, version STRING").parquet(f"{root}/_current")
+    current = pointers.orderBy(F.col("version").desc()).first()["current"]
     df = spark.read.parquet(current)
     return df.select("event_id", "event_type", "ts", "user_id", "session_id", "created_at", "event_date")
 
@@ -126,8 +128,8 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF,
     """One dashboard refresh: every panel at one as_of, published as JSON."""
     t = ShopTables(tables_dir)
     panels = dashboard_panels(t.events(spark), t.products(spark), t.transactions(spark), as_of)
-    out = out_dir or new_work_dir(spark, "dashboard")
-    panels.write.mode("overwrite").partitionBy("panel").json(out)
+    out = fresh_folder(spark, out_dir, "dashboard")
+    panels.write.partitionBy("panel").json(out)
     return spark.read.schema("record STRING, panel STRING").json(out).select("panel", "record")
 
 

@@ -22,7 +22,7 @@ def replay_feed_by_day(messages: DataFrame, folder: str) -> str:
             .orderBy("d").collect()]
     for day in days:
         (messages.where(F.to_date("ingest_ts") == F.lit(day))
-         .write.mode("overwrite").parquet(f"{folder}/day={day.isoformat()}"))
+         .write.parquet(f"{folder}/day={day.isoformat()}"))
     return folder
 
 
@@ -89,8 +89,8 @@ def publish_events(events: DataFrame, transactions: DataFrame, products: DataFra
 
 
 def write_messages(messages: DataFrame, folder: str) -> None:
-    """Write (key, value) messages as JSON lines to a folder."""
-    messages.write.mode("overwrite").json(folder)
+    """Write (key, value) messages as JSON lines to a new folder."""
+    messages.write.json(folder)
 
 
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:

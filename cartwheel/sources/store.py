@@ -2,24 +2,26 @@
 
 Layout below `root` (a folder in the cluster's shared storage):
 
-    <table>/batch_id=<id>/part-*.parquet   rows one ingest batch added
-    _commits/batch_id=<id>/part-*.parquet  one row per committed batch
+    <table>/write=<batch id>~<attempt>/part-*.parquet   rows one attempt added
+    _commits/write=<batch id>~<attempt>/part-*.parquet  one row per committed attempt
 
 The stored history (a folder of shop tables) is the read-only base; every
-ingest batch adds its own directory to each table and then writes its commit
-row last. Readers consider committed batches only, so all rows of an event
-(event, product, transaction, counter delta) appear together or not at all.
-A batch that failed half-way is simply written again under the same id:
-`mode("overwrite")` on its own directories replaces the partial files, and
-its rows were computed against committed batches only, so nothing doubles.
+ingest batch writes its rows for each table into folders of its own and then
+writes its commit row last. Readers consider committed attempts only, so all
+rows of an event (event, product, transaction, counter delta) appear
+together or not at all. Nothing is ever overwritten or deleted: a batch that
+failed half-way is simply written again as a new attempt, and the partial
+attempt stays invisible. A batch id that already committed is skipped, so a
+replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -31,7 +33,8 @@ from cartwheel.sources.tables import ShopTables
 # A derived per-batch table: receives the rows the batch added, per table.
 Derivation = Callable[[dict[str, DataFrame]], DataFrame]
 
-BATCH = "batch_id"
+WRITE = "write"
+SEPARATOR = "~"
 
 STATS = T.StructType([
     T.StructField("received", T.LongType()),
@@ -55,102 +58,126 @@ TABLES = {
     "ingest_stats": STATS,
     "_commits": COMMITS,
 }
+HISTORY = {"events": "shop_events", "products": "shop_products", "transactions": "shop_transactions"}
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())])
+def _with_write(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(WRITE, T.StringType())])
+
+
+def batch_of(write_key: str) -> str:
+    return write_key.split(SEPARATOR, 1)[0]
 
 
 class ShopStore:
-    """Stored shop tables: a read-only base plus committed ingest batches."""
+    """Stored shop tables: a read-only history plus committed ingest batches."""
 
     def __init__(self, spark: SparkSession, root: str, base_dir: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = ShopTables(base_dir)
-        self._ensure_layout()
 
     # Layout and commits.
 
-    def _path(self, table: str, batch_id: str | None = None) -> str:
+    def _path(self, table: str, write_key: str | None = None) -> str:
         path = f"{self.root}/{table}"
-        return path if batch_id is None else f"{path}/{BATCH}={batch_id}"
-
-    def _ensure_layout(self) -> None:
-        """Nothing to create up front: a table folder appears with the first
-        batch that writes to it, and a missing folder reads as empty."""
-
-    def _write_commit(self, batch_id: str) -> None:
-        row = self.spark.range(1).select(F.current_timestamp().cast("timestamp_ntz").alias("committed_at"))
-        row.coalesce(1).write.mode("overwrite").parquet(self._path("_commits", batch_id))
+        return path if write_key is None else f"{path}/{WRITE}={write_key}"
 
     def _scan(self, path: str, schema: T.StructType) -> DataFrame:
-        """Read a batch-partitioned folder; a folder not written yet is empty."""
+        """Read a write-partitioned folder; a folder not written yet is empty."""
         try:
-            return self.spark.read.schema(_with_batch(schema)).parquet(path)
+            return self.spark.read.schema(_with_write(schema)).parquet(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], _with_batch(schema))
+            return self.spark.createDataFrame([], _with_write(schema))
+
+    def committed_writes(self) -> list[str]:
+        """The committed attempt of every committed batch, as write keys.
+
+        One short row per batch is read at planning time; should two attempts
+        of one batch ever both commit, the smaller key counts.
+        """
+        keys = [r[WRITE] for r in self._scan(self._path("_commits"), COMMITS).select(WRITE)
+                .distinct().collect()]
+        chosen: dict[str, str] = {}
+        for key in sorted(keys):
+            chosen.setdefault(batch_of(key), key)
+        return sorted(chosen.values())
 
     def committed_batches(self) -> list[str]:
-        """Ids of committed batches (one small row each; read at planning time)."""
-        commits = self._scan(self._path("_commits"), COMMITS)
-        return sorted(r[BATCH] for r in commits.select(BATCH).distinct().collect())
+        return sorted(batch_of(k) for k in self.committed_writes())
 
     def is_committed(self, batch_id: str) -> bool:
         return batch_id in self.committed_batches()
 
-    def added(self, table: str, batches: list[str] | None = None) -> DataFrame:
-        """Rows that committed batches added to `table` (with their batch id).
+    def _write_key(self, batch_id: str, writes: list[str] | None = None) -> str:
+        for key in self.committed_writes() if writes is None else writes:
+            if batch_of(key) == batch_id:
+                return key
+        raise KeyError(f"batch {batch_id} is not committed")
+
+    def _committed_rows(self, path: str, schema: T.StructType, writes: list[str] | None) -> DataFrame:
+        writes = self.committed_writes() if writes is None else writes
+        rows = self._scan(path, schema).where(F.col(WRITE).isin(writes))
+        batch = F.split_part(F.col(WRITE), F.lit(SEPARATOR), F.lit(1))
+        return rows.withColumn("batch_id", batch).drop(WRITE)
 
-        The committed ids are a static filter on the partition column, so the
-        scan never lists or opens a directory that is being rewritten.
+    def added(self, table: str, writes: list[str] | None = None) -> DataFrame:
+        """Rows that committed batches added to `table`, with their batch id.
+
+        The committed write keys are a static filter on the partition column,
+        so partial attempts are never listed or opened.
         """
-        batches = self.committed_batches() if batches is None else batches
-        rows = self._scan(self._path(table), TABLES[table])
-        return rows.where(F.col(BATCH).isin(batches))
+        return self._committed_rows(self._path(table), TABLES[table], writes)
+
+    def batch_rows(self, table: str, batch_id: str) -> DataFrame:
+        """Rows one committed batch added to a table."""
+        return self.spark.read.schema(TABLES[table]).parquet(self._path(table, self._write_key(batch_id)))
+
+    def derived(self, name: str, schema: T.StructType, writes: list[str] | None = None) -> DataFrame:
+        """Committed batches' rows of a derived table (empty if none yet)."""
+        return self._committed_rows(f"{self.root}/derived/{name}", schema, writes)
 
     # Merged tables: distinct history plus committed additions.
 
-    def stored_keys(self, table: str, key: str, batches: list[str] | None = None) -> DataFrame:
+    def stored_keys(self, table: str, key: str, writes: list[str] | None = None) -> DataFrame:
         """Every stored value of a table's key (history and committed batches).
 
         Only the key column is scanned; repeats are harmless to the anti join
         that consumes it, so nothing is deduplicated here.
         """
-        base_name = {"events": "shop_events", "products": "shop_products",
-                     "transactions": "shop_transactions"}[table]
-        base = self.base.read(self.spark, base_name, verify=False).select(key)
-        return base.unionByName(self.added(table, batches).select(key))
+        base = self.base.read(self.spark, HISTORY[table], verify=False).select(key)
+        return base.unionByName(self.added(table, writes).select(key))
 
-    def events(self, batches: list[str] | None = None) -> DataFrame:
+    def events(self, writes: list[str] | None = None) -> DataFrame:
         base = self.base.events(self.spark).distinct()
-        return base.unionByName(self.added("events", batches).drop(BATCH))
+        return base.unionByName(self.added("events", writes).drop("batch_id"))
 
-    def products(self, batches: list[str] | None = None) -> DataFrame:
+    def products(self, writes: list[str] | None = None) -> DataFrame:
         base = self.base.products(self.spark)
-        return base.unionByName(self.added("products", batches).drop(BATCH))
+        return base.unionByName(self.added("products", writes).drop("batch_id"))
 
-    def transactions(self, batches: list[str] | None = None) -> DataFrame:
+    def transactions(self, writes: list[str] | None = None) -> DataFrame:
         base = self.base.transactions(self.spark).distinct()
-        return base.unionByName(self.added("transactions", batches).drop(BATCH))
+        return base.unionByName(self.added("transactions", writes).drop("batch_id"))
 
-    def counter(self, batches: list[str] | None = None) -> DataFrame:
-        deltas = self.added("counter_deltas", batches).drop(BATCH)
+    def counter(self, writes: list[str] | None = None) -> DataFrame:
+        deltas = self.added("counter_deltas", writes).drop("batch_id")
         return ingest.merge_counter(self.base.metrics(self.spark), deltas)
 
-    def quarantine(self, batches: list[str] | None = None) -> DataFrame:
-        return self.added("quarantine", batches).drop(BATCH)
+    def quarantine(self, writes: list[str] | None = None) -> DataFrame:
+        return self.added("quarantine", writes).drop("batch_id")
 
-    def ingest_stats(self, batches: list[str] | None = None) -> DataFrame:
-        """Per committed batch: received, accepted, success % and running total."""
-        from pyspark.sql import Window
+    def ingest_stats(self, writes: list[str] | None = None) -> DataFrame:
+        """Per committed batch: received, accepted, success % and running total.
 
-        stats = self.added("ingest_stats", batches)
-        running = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        The running total is a window over one row per batch.
+        """
+        stats = self.added("ingest_stats", writes)
+        running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return stats.select(
-            BATCH, "received", "accepted",
+            "batch_id", "received", "accepted",
             (F.rint(F.col("accepted") / F.col("received") * 1000.0) / 10.0).alias("success_pct"),
             F.sum("received").over(running).alias("running_received"),
             "first_ingest_ts", "last_ingest_ts",
@@ -164,55 +191,45 @@ class ShopStore:
 
         Acceptance is decided once per message; each table then keeps the
         first accepted row per key among keys not in any committed batch or
-        the history. The batch's directories are written first and its commit
+        the history. The attempt's folders are written first and its commit
         row last. `derived` adds per-batch tables computed from the rows this
         batch added (for example running report contributions); they are
         written before the commit too, so they become visible with the batch.
         """
-        committed = self.committed_batches()
-        if batch_id in committed:
+        if SEPARATOR in batch_id:
+            raise ValueError(f"batch ids may not contain {SEPARATOR!r}")
+        writes = self.committed_writes()
+        if batch_id in {batch_of(k) for k in writes}:
             return False
+        key = f"{batch_id}{SEPARATOR}{uuid.uuid4().hex[:12]}"
         classified = feed.classify_feed(messages).persist()
         try:
-            self._write(batch_id, "events", ingest.ingest_events(
-                classified, self.stored_keys("events", "event_id", committed)))
-            self._write(batch_id, "products", ingest.ingest_products(
-                classified, self.stored_keys("products", "product_id", committed)))
-            self._write(batch_id, "transactions", ingest.ingest_transactions(
-                classified, self.stored_keys("transactions", "transaction_id", committed)))
-            # Later outputs read the batch's written rows back: no recomputation
+            self._write(key, "events", ingest.ingest_events(
+                classified, self.stored_keys("events", "event_id", writes)))
+            self._write(key, "products", ingest.ingest_products(
+                classified, self.stored_keys("products", "product_id", writes)))
+            self._write(key, "transactions", ingest.ingest_transactions(
+                classified, self.stored_keys("transactions", "transaction_id", writes)))
+            # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
-            added = {t: self._batch_rows(t, batch_id) for t in ("events", "products", "transactions")}
-            self._write(batch_id, "counter_deltas", ingest.counter_deltas(added["events"]))
-            self._write(batch_id, "quarantine",
-                        feed.quarantined(classified).distinct())
-            self._write(batch_id, "ingest_stats", _batch_stats(classified))
+            added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key))
+                     for t in ("events", "products", "transactions")}
+            self._write(key, "counter_deltas", ingest.counter_deltas(added["events"]))
+            self._write(key, "quarantine", feed.quarantined(classified).distinct())
+            self._write(key, "ingest_stats", _batch_stats(classified))
             for name, derive in (derived or {}).items():
-                derive(added).write.mode("overwrite").parquet(self._derived_path(name, batch_id))
-            self._write_commit(batch_id)
+                derive(added).write.parquet(f"{self.root}/derived/{name}/{WRITE}={key}")
+            self._write_commit(key)
         finally:
             classified.unpersist()
         return True
 
-    def _write(self, batch_id: str, table: str, rows: DataFrame) -> None:
-        rows.select(*TABLES[table].fieldNames()).write.mode("overwrite").parquet(
-            self._path(table, batch_id))
-
-    def _batch_rows(self, table: str, batch_id: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self._path(table, batch_id))
+    def _write(self, write_key: str, table: str, rows: DataFrame) -> None:
+        rows.select(*TABLES[table].fieldNames()).write.parquet(self._path(table, write_key))
 
-    def batch_rows(self, table: str, batch_id: str) -> DataFrame:
-        """Rows one committed batch added to a table."""
-        return self._batch_rows(table, batch_id)
-
-    def _derived_path(self, name: str, batch_id: str | None = None) -> str:
-        path = f"{self.root}/derived/{name}"
-        return path if batch_id is None else f"{path}/{BATCH}={batch_id}"
-
-    def derived(self, name: str, schema: T.StructType, batches: list[str] | None = None) -> DataFrame:
-        """Committed batches' rows of a derived table (empty if none yet)."""
-        batches = self.committed_batches() if batches is None else batches
-        return self._scan(self._derived_path(name), schema).where(F.col(BATCH).isin(batches))
+    def _write_commit(self, write_key: str) -> None:
+        row = self.spark.range(1).select(F.current_timestamp().cast("timestamp_ntz").alias("committed_at"))
+        row.coalesce(1).write.parquet(self._path("_commits", write_key))
 
 
 def _batch_stats(classified: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from cartwheel import schemas
 from cartwheel.functions.columns import is_exactly
 from cartwheel.operators import activity, feed, ingest, sales
 from cartwheel.plans.serving import as_records
-from cartwheel.session import new_work_dir
+from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources import feed_files
 from cartwheel.sources.store import ShopStore
 from cartwheel.sources.tables import ShopTables
@@ -278,8 +278,8 @@ def stream_snapshot(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF) -> D
         events, transactions = store.events(), store.transactions()
         panels = as_records("summary", activity.summary_metrics(events, transactions, as_of)).unionByName(
             as_records("event_types", activity.event_type_distribution(events, as_of)))
-        out = f"{store.root}/snapshots/batch_id={batch_id}"
-        panels.write.mode("overwrite").json(out)
+        out = fresh_folder(spark, f"{store.root}/snapshots", batch_id)
+        panels.write.json(out)
         snapshots.append(out)
 
     _run(spark, tables_dir, after_batch=publish)
