@@ -35,3 +35,21 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def trailing_rows(df: DataFrame, as_of, length: str, ts: str = "ts",
+                  date_column: str = "event_date") -> DataFrame:
+    """Rows with ts > as_of - length (no upper bound).
+
+    When the rows carry a date partition column (as the compacted event
+    store does), the matching bound on that column is added too, so whole
+    date folders are pruned before any file is opened; Catalyst cannot
+    derive that bound from the timestamp predicate by itself.
+    """
+    from cartwheel.functions.columns import as_timestamp, in_trailing_window
+
+    cond = in_trailing_window(ts, as_of, length)
+    if date_column in df.columns:
+        cutoff = as_timestamp(as_of) - F.expr(f"INTERVAL {length}")
+        cond = cond & (F.col(date_column) >= F.to_date(cutoff))
+    return df.where(cond)

@@ -22,7 +22,7 @@ from cartwheel.functions.columns import (
     percent,
     round_half_even,
 )
-from cartwheel.functions.frames import side_by_side
+from cartwheel.functions.frames import side_by_side, trailing_rows
 from cartwheel.operators.sales import distinct_transactions
 
 DEFAULT_AS_OF = "2026-11-30 12:00:00"
@@ -100,7 +100,7 @@ def realtime_metrics(events: DataFrame, transactions: DataFrame, as_of=DEFAULT_A
                      window: str = "1 minute") -> DataFrame:
     """Events, transactions and revenue in the trailing minute; always one row."""
     recent_events = distinct_events(
-        events.select("event_id", "ts").where(in_trailing_window("ts", as_of, window))
+        trailing_rows(events, as_of, window).select("event_id", "ts")
     ).agg(F.count(F.lit(1)).alias("events_per_minute"))
     recent_tx = distinct_transactions(
         transactions.select("transaction_id", "total_amount", "ts")
@@ -149,8 +149,7 @@ FROM e GROUP BY ts::DATE ORDER BY date DESC
 
 def hourly_timeline(events: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours") -> DataFrame:
     """Per clock hour with events in the trailing window; empty hours omitted."""
-    recent = events.select("event_id", "event_type", "ts", "user_id").where(
-        in_trailing_window("ts", as_of, window))
+    recent = trailing_rows(events, as_of, window).select("event_id", "event_type", "ts", "user_id")
     return distinct_events(recent).groupBy(hour_of().alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
@@ -170,7 +169,7 @@ FROM e GROUP BY 1 ORDER BY 1
 
 def event_type_distribution(events: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours") -> DataFrame:
     """Events per exact event type in the trailing window, largest first."""
-    recent = events.select("event_id", "event_type", "ts").where(in_trailing_window("ts", as_of, window))
+    recent = trailing_rows(events, as_of, window).select("event_id", "event_type", "ts")
     return distinct_events(recent).groupBy(F.col("event_type").alias("type")).agg(
         F.count(F.lit(1)).alias("count")).orderBy(F.col("count").desc(), F.col("type").asc())
 
@@ -185,8 +184,8 @@ SELECT event_type AS type, count(*)::BIGINT AS count FROM e GROUP BY event_type
 def user_behavior(events: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours",
                   limit: int = 20) -> DataFrame:
     """The users with most events in the window, ties by user id."""
-    recent = events.select("event_id", "event_type", "ts", "user_id", "session_id").where(
-        in_trailing_window("ts", as_of, window))
+    recent = trailing_rows(events, as_of, window).select(
+        "event_id", "event_type", "ts", "user_id", "session_id")
     per_user = distinct_events(recent).groupBy("user_id").agg(
         F.count_distinct("session_id").alias("total_sessions"),
         F.count(F.lit(1)).alias("total_events"),
@@ -209,8 +208,7 @@ FROM e GROUP BY user_id ORDER BY total_events DESC, user_id ASC LIMIT 20
 
 def conversion_funnel(events: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours") -> DataFrame:
     """Events and distinct users per exact event type in the window."""
-    recent = events.select("event_id", "event_type", "ts", "user_id").where(
-        in_trailing_window("ts", as_of, window))
+    recent = trailing_rows(events, as_of, window).select("event_id", "event_type", "ts", "user_id")
     return distinct_events(recent).groupBy("event_type").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("user_id").alias("unique_users"),
@@ -227,8 +225,8 @@ FROM e GROUP BY event_type ORDER BY event_count DESC, event_type
 
 def view_to_purchase_rate(events: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours") -> DataFrame:
     """Purchase events per hundred page views; no row unless both occur."""
-    recent = events.select("event_id", "event_type", "ts").where(
-        in_trailing_window("ts", as_of, window) & F.col("event_type").isin("page_view", "purchase"))
+    recent = trailing_rows(events, as_of, window).select("event_id", "event_type", "ts").where(
+        F.col("event_type").isin("page_view", "purchase"))
     counts = distinct_events(recent).agg(
         F.count_if(is_exactly("event_type", "page_view")).alias("views"),
         F.count_if(is_purchase()).alias("purchases"),

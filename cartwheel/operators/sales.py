@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import (
     as_timestamp,
     exact_ratio,
-    in_trailing_window,
     percent,
     round_half_even,
 )
-from cartwheel.functions.frames import attach_totals
+from cartwheel.functions.frames import attach_totals, trailing_rows
 
 DEFAULT_AS_OF = "2026-11-30 12:00:00"
 REVENUE = "decimal(20,2)"
@@ -343,7 +342,7 @@ WHERE t.total_amount <> (p.price * t.quantity)
 
 def revenue_by_hour(transactions: DataFrame, as_of=DEFAULT_AS_OF, window: str = "24 hours") -> DataFrame:
     """Per hour of day (0-23) in the trailing window: count, revenue, ticket."""
-    recent = transactions.where(in_trailing_window("ts", as_of, window))
+    recent = trailing_rows(transactions, as_of, window)
     h = distinct_sales_rows(recent, "ts", "total_amount").groupBy(F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("total_amount").cast(REVENUE).alias("revenue"),

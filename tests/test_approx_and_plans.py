@@ -137,3 +137,14 @@ def test_sales_aggregate_per_product_before_the_join(spark, sf_small):
         ._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join Inner")
     assert "Aggregate [product_id" in plan[join_at:]
+
+
+def test_reports_over_compacted_events_prune_date_folders(spark, sf_small, tmp_path):
+    from cartwheel.plans import serving
+
+    compacted = serving.compact_event_store(spark, sf_small, str(tmp_path))
+    timeline = activity.hourly_timeline(compacted, "2026-11-30 12:00:00")
+    plan = timeline._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
+    expected = sorted(tuple(r) for r in reports.hourly_timeline(spark, sf_small).collect())
+    assert sorted(tuple(r) for r in timeline.collect()) == expected
