@@ -60,6 +60,10 @@ TABLES = {
 }
 HISTORY = {"events": "shop_events", "products": "shop_products", "transactions": "shop_transactions"}
 
+# A batch whose accepted messages number at most this many has its candidate
+# keys broadcast to the scans of the stored keys (a few tens of MB of ids).
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _with_write(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(WRITE, T.StringType())])
@@ -204,12 +208,15 @@ class ShopStore:
         key = f"{batch_id}{SEPARATOR}{uuid.uuid4().hex[:12]}"
         classified = feed.classify_feed(messages).persist()
         try:
+            # The accepted count bounds every table's candidate keys; below the
+            # limit they are broadcast and the stored keys are never shuffled.
+            small = classified.where(F.col("accepted")).count() <= MAX_BROADCAST_KEYS
             self._write(key, "events", ingest.ingest_events(
-                classified, self.stored_keys("events", "event_id", writes)))
+                classified, self.stored_keys("events", "event_id", writes), small))
             self._write(key, "products", ingest.ingest_products(
-                classified, self.stored_keys("products", "product_id", writes)))
+                classified, self.stored_keys("products", "product_id", writes), small))
             self._write(key, "transactions", ingest.ingest_transactions(
-                classified, self.stored_keys("transactions", "transaction_id", writes)))
+                classified, self.stored_keys("transactions", "transaction_id", writes), small))
             # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
             added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key))
