@@ -60,8 +60,8 @@ TABLES = {
 }
 HISTORY = {"events": "shop_events", "products": "shop_products", "transactions": "shop_transactions"}
 
-# A batch whose accepted messages number at most this many has its candidate
-# keys broadcast to the scans of the stored keys (a few tens of MB of ids).
+# A batch adding at most this many candidate keys to a table has them
+# broadcast to the scan of that table's stored keys (a few tens of MB of ids).
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -208,15 +208,13 @@ class ShopStore:
         key = f"{batch_id}{SEPARATOR}{uuid.uuid4().hex[:12]}"
         classified = feed.classify_feed(messages).persist()
         try:
-            # The accepted count bounds every table's candidate keys; below the
-            # limit they are broadcast and the stored keys are never shuffled.
-            small = classified.where(F.col("accepted")).count() <= MAX_BROADCAST_KEYS
-            self._write(key, "events", ingest.ingest_events(
-                classified, self.stored_keys("events", "event_id", writes), small))
-            self._write(key, "products", ingest.ingest_products(
-                classified, self.stored_keys("products", "product_id", writes), small))
-            self._write(key, "transactions", ingest.ingest_transactions(
-                classified, self.stored_keys("transactions", "transaction_id", writes), small))
+            firsts = {
+                "events": (ingest.first_events, "event_id"),
+                "products": (ingest.first_products, "product_id"),
+                "transactions": (ingest.first_transactions, "transaction_id"),
+            }
+            for table, (first_rows, key_column) in firsts.items():
+                self._write_new_rows(key, table, first_rows(classified), key_column, writes)
             # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
             added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key))
@@ -231,6 +229,22 @@ class ShopStore:
             classified.unpersist()
         return True
 
+    def _write_new_rows(self, write_key: str, table: str, firsts: DataFrame, key: str,
+                        writes: list[str]) -> None:
+        """Write the first rows whose key is not stored yet.
+
+        The first rows (one per key) are materialized once; when they are few
+        enough, their keys are broadcast to the scan of the stored keys, which
+        then is never shuffled. Larger batches fall back to a shuffled join.
+        """
+        firsts = firsts.persist()
+        try:
+            small = firsts.count() <= MAX_BROADCAST_KEYS
+            new = ingest.not_stored(firsts, self.stored_keys(table, key, writes), key, small)
+            self._write(write_key, table, new)
+        finally:
+            firsts.unpersist()
+
     def _write(self, write_key: str, table: str, rows: DataFrame) -> None:
         rows.select(*TABLES[table].fieldNames()).write.parquet(self._path(table, write_key))
 
