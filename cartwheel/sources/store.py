@@ -41,6 +41,7 @@ STATS = T.StructType([
     T.StructField("accepted", T.LongType()),
     T.StructField("first_ingest_ts", schemas.TS),
     T.StructField("last_ingest_ts", schemas.TS),
+    T.StructField("started_at", schemas.TS),
 ])
 COMMITS = T.StructType([T.StructField("committed_at", schemas.TS)])
 COUNTER_DELTAS = T.StructType([
@@ -174,17 +175,23 @@ class ShopStore:
         return self.added("quarantine", writes).drop("batch_id")
 
     def ingest_stats(self, writes: list[str] | None = None) -> DataFrame:
-        """Per committed batch: received, accepted, success % and running total.
+        """Per committed batch: received, accepted, success %, running received
+        total (rejects included), and how fast the batch was merged.
 
-        The running total is a window over one row per batch.
+        The running total is a window over one row per batch, in commit order.
         """
         stats = self.added("ingest_stats", writes)
-        running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return stats.select(
+        commits = self.added("_commits", writes)
+        rows = stats.join(commits, "batch_id")
+        running = Window.orderBy("committed_at", "batch_id").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("committed_at")) / F.lit(1e6)
+        return rows.select(
             "batch_id", "received", "accepted",
             (F.rint(F.col("accepted") / F.col("received") * 1000.0) / 10.0).alias("success_pct"),
             F.sum("received").over(running).alias("running_received"),
-            "first_ingest_ts", "last_ingest_ts",
+            "first_ingest_ts", "last_ingest_ts", "started_at", "committed_at",
+            F.try_divide(F.col("received").cast("double"), seconds).alias("messages_per_second"),
         )
 
     # Writing one batch.
@@ -206,6 +213,7 @@ class ShopStore:
         if batch_id in {batch_of(k) for k in writes}:
             return False
         key = f"{batch_id}{SEPARATOR}{uuid.uuid4().hex[:12]}"
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         classified = feed.classify_feed(messages).persist()
         try:
             firsts = {
@@ -221,7 +229,7 @@ class ShopStore:
                      for t in ("events", "products", "transactions")}
             self._write(key, "counter_deltas", ingest.counter_deltas(added["events"]))
             self._write(key, "quarantine", feed.quarantined(classified).distinct())
-            self._write(key, "ingest_stats", _batch_stats(classified))
+            self._write(key, "ingest_stats", _batch_stats(classified, started))
             for name, derive in (derived or {}).items():
                 derive(added).write.parquet(f"{self.root}/derived/{name}/{WRITE}={key}")
             self._write_commit(key)
@@ -253,13 +261,14 @@ class ShopStore:
         row.coalesce(1).write.parquet(self._path("_commits", write_key))
 
 
-def _batch_stats(classified: DataFrame) -> DataFrame:
+def _batch_stats(classified: DataFrame, started: dt.datetime) -> DataFrame:
     envelopes = classified.select("partition", "offset", "ingest_ts", "accepted").distinct()
     return envelopes.agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if("accepted").alias("accepted"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
+        F.lit(started).cast("timestamp_ntz").alias("started_at"),
     ).where(F.col("received") > 0)
 
 
