@@ -127,14 +127,30 @@ SELECT (SELECT count(*) FROM e)::BIGINT AS events_per_minute,
 """
 
 
+def _distinct_per_date(events: DataFrame, column: str, name: str) -> DataFrame:
+    """Distinct values of `column` per event date, as two partial aggregations."""
+    pairs = events.select(F.to_date("ts").alias("date"), column).distinct()
+    return pairs.groupBy("date").agg(F.count(F.col(column)).alias(name))
+
+
 def daily_metrics(events: DataFrame) -> DataFrame:
-    """Per event date: events, distinct users and sessions, purchase events."""
-    e = distinct_events(events.select("event_id", "event_type", "ts", "user_id", "session_id"))
-    return e.groupBy(F.to_date("ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("session_id").alias("total_sessions"),
-        F.count_if(is_purchase()).alias("total_purchases"),
+    """Per event date: events, distinct users and sessions, purchase events.
+
+    Copies matter only to the two counts, so only (date, event, is-purchase)
+    triples are deduplicated; users and sessions are counted from their own
+    distinct (date, id) pairs. Every shuffle carries two or three narrow
+    columns, and the three per-date results are joined on the date.
+    """
+    per_event = events.select(F.to_date("ts").alias("date"), "event_id", is_purchase().alias("p")).distinct()
+    counts = per_event.groupBy("date").agg(
+        F.count(F.lit(1)).alias("total_events"), F.count_if("p").alias("total_purchases"))
+    users = _distinct_per_date(events, "user_id", "unique_users")
+    sessions = _distinct_per_date(events, "session_id", "total_sessions")
+    return counts.join(users, "date", "left").join(sessions, "date", "left").select(
+        "date", "total_events",
+        F.coalesce("unique_users", F.lit(0)).alias("unique_users"),
+        F.coalesce("total_sessions", F.lit(0)).alias("total_sessions"),
+        "total_purchases",
     ).orderBy(F.col("date").desc())
 
 
@@ -441,15 +457,18 @@ LEFT JOIN v ON d.metric_date = v.metric_date
 def approx_daily_activity(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per event date: exact events, estimated distinct users and sessions.
 
-    Distinct counts use HyperLogLog++ sketches, which merge map-side, so the
-    cost per date is a fixed-size sketch instead of a set of ids.
+    Distinct counts use HyperLogLog++ sketches over the raw rows (copies
+    cannot change a distinct count), which merge map-side, so the cost per
+    date is a fixed-size sketch instead of a set of ids. Only the narrow
+    (date, event id) pairs are deduplicated, for the exact event count.
     """
-    e = distinct_events(events.select("event_id", "ts", "user_id", "session_id"))
-    return e.groupBy(F.to_date("ts").alias("date")).agg(
-        F.count(F.lit(1)).alias("events"),
+    day = F.to_date("ts").alias("date")
+    counts = events.select(day, "event_id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("events"))
+    sketches = events.groupBy(day).agg(
         F.approx_count_distinct("user_id", relative_error).alias("unique_users"),
         F.approx_count_distinct("session_id", relative_error).alias("sessions"),
     )
+    return counts.join(sketches, "date", "inner").select("date", "events", "unique_users", "sessions")
 
 
 def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
