@@ -40,16 +40,20 @@ def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder).select(*schemas.ENVELOPE.fieldNames())
 
 
-def read_kafka_feed(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def read_kafka_feed(spark: SparkSession, servers: str, topic: str,
+                    max_messages_per_batch: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset as feed envelopes.
 
-    Needs the Kafka connector on the classpath.
+    `max_messages_per_batch` caps each micro-batch. Needs the Kafka connector
+    on the classpath.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", "earliest")
-           .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest"))
+    if max_messages_per_batch:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_messages_per_batch))
+    raw = reader.load()
     return raw.select(
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
