@@ -18,10 +18,6 @@ from cartwheel.sources.tables import ShopTables, read_tables
 
 STORED_AS_OF = "2026-11-30 12:00:00"
 
-VIEW_NAMES = ("shop_events", "shop_products", "shop_transactions", "shop_metrics",
-              "sales_by_category", "top_products", "daily_metrics")
-
-
 def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the four stored tables and three report views for ad-hoc SQL.
 

@@ -159,9 +159,6 @@ WIDTHS = {
 TRANSACTION_PREFIX = "TXN_"
 PURCHASE_EVENT_ID_MAX = WIDTHS["transaction_id"] - len(TRANSACTION_PREFIX)
 
-# Event types the shop emits; stored data may hold others, which are kept.
-EVENT_TYPES = ("page_view", "add_to_cart", "remove_from_cart", "purchase", "search")
-
 TOTAL_EVENTS_METRIC = "total_events"
 
 TABLE_SCHEMAS = {

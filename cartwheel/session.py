@@ -59,12 +59,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/cartwheel/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD/DataFrame checkpoints at the shared folder if none is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/cartwheel/lineage")
-
-
 def fresh_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     """A folder no run has written yet: below `out_dir` when given, else
     below the shared checkpoint folder. Jobs write only into such folders,

@@ -120,3 +120,10 @@ def test_sanitize_order_of_steps(spark):
     for value in got.values():
         again = value.strip()
         assert again == value and "\x00" not in value and len(value) <= 255
+
+
+def test_decoded_schema_is_declared(spark):
+    decoded = feed.decode_events(envelopes(spark, [event("x1", product=product(), quantity=2)]))
+    assert decoded.schema.simpleString() == schemas.DECODED.simpleString()
+    row = decoded.first()
+    assert (row.product_id, str(row.product_price), row.quantity) == ("P1", "10.00", 2)
