@@ -506,3 +506,23 @@ def sampled_event_type_mix(events: DataFrame, fraction: float = 0.01, seed: int
     counts = distinct_events(sample).groupBy("event_type").agg(F.count(F.lit(1)).alias("sampled"))
     return counts.select("event_type", "sampled",
                          (F.col("sampled") / F.lit(float(fraction))).alias("estimated_events"))
+
+
+def session_conversion(events: DataFrame) -> DataFrame:
+    """Per event date: sessions active that day, sessions with a purchase
+    event that day, and the share that converted, in percent."""
+    per_session = events.select(F.to_date("ts").alias("date"), "session_id", is_purchase().alias("p")) \
+        .groupBy("date", "session_id").agg(F.max(F.col("p").cast("int")).alias("bought"))
+    per_day = per_session.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("bought").cast("bigint").alias("converted"))
+    return per_day.select("date", "sessions", "converted",
+                          round_half_even(percent(F.col("converted"), F.col("sessions"))).alias("conversion_rate"))
+
+
+SESSION_CONVERSION_SQL = """
+WITH s AS (SELECT ts::DATE AS date, session_id, max(CASE WHEN event_type = 'purchase' THEN 1 ELSE 0 END) AS bought
+           FROM shop_events GROUP BY 1, 2)
+SELECT date, count(*)::BIGINT AS sessions, sum(bought)::BIGINT AS converted,
+       round_even(sum(bought)::DOUBLE / count(*) * 100 * 100, 0) / 100 AS conversion_rate
+FROM s GROUP BY date
+"""

@@ -380,3 +380,56 @@ h AS (SELECT hour(ts) AS hour, sum(total_amount) AS revenue,
 SELECT coalesce(sum(revenue), 0)::DECIMAL(20,2) AS total_revenue, avg(avg_ticket) AS mean_hourly_ticket
 FROM h
 """
+
+
+def category_hourly_sales(transactions: DataFrame, products: DataFrame, as_of=DEFAULT_AS_OF,
+                          window: str = "24 hours") -> DataFrame:
+    """Per category and hour of day (0-23) in the trailing window: sales and
+    revenue, to time promotions and staffing. Aggregated per (product, hour)
+    before the catalogue join."""
+    recent = distinct_sales_rows(trailing_rows(transactions, as_of, window),
+                                 "product_id", "ts", "total_amount")
+    per_product_hour = recent.where(F.col("product_id").isNotNull()).groupBy(
+        "product_id", F.hour("ts").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("r"))
+    joined = per_product_hour.join(products.select("product_id", "category"), "product_id", "inner")
+    return joined.groupBy("category", "hour").agg(
+        F.sum("n").alias("transactions"), F.sum("r").cast(REVENUE).alias("revenue"))
+
+
+CATEGORY_HOURLY_SALES_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions
+           WHERE ts > TIMESTAMP '2026-11-30 12:00:00' - INTERVAL 24 HOUR)
+SELECT p.category, hour(t.ts)::INT AS hour, count(*)::BIGINT AS transactions,
+       sum(t.total_amount)::DECIMAL(20,2) AS revenue
+FROM t JOIN shop_products p ON t.product_id = p.product_id
+GROUP BY p.category, hour(t.ts)
+"""
+
+
+def repeat_purchase_rate(transactions: DataFrame, events: DataFrame) -> DataFrame:
+    """How many buying users bought more than once over all time, and their
+    share of buyers in percent (transactions linked to stored events)."""
+    per_event = distinct_sales_rows(transactions, "event_id").where(F.col("event_id").isNotNull()) \
+        .groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = events.select("event_id", "user_id").distinct()
+    per_user = per_event.join(owners, "event_id", "inner").groupBy("user_id").agg(F.sum("n").alias("n"))
+    totals = per_user.agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("n") >= 2).alias("repeat_buyers"),
+    )
+    return totals.select(
+        "buyers", "repeat_buyers",
+        round_half_even(percent(F.col("repeat_buyers"), F.col("buyers"))).alias("repeat_rate"))
+
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions),
+e AS (SELECT DISTINCT ON (event_id) * FROM shop_events),
+u AS (SELECT e.user_id, count(*) AS n FROM t JOIN e ON t.event_id = e.event_id GROUP BY e.user_id)
+SELECT count(*)::BIGINT AS buyers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_buyers,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE round_even((count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*) * 100 * 100, 0) / 100 END
+         AS repeat_rate
+FROM u
+"""

@@ -310,3 +310,15 @@ FROM ea, ta
 BACKFILL_FEED_SQL = _accepted_sql(_NEW_EVENTS + """
 SELECT * FROM (SELECT DISTINCT * FROM shop_events) UNION ALL SELECT * FROM new_events
 """)
+
+PRODUCT_CONVERSION_SQL = _accepted_sql("""
+, firsts AS (SELECT DISTINCT ON (event_id) event_id, event_type, has_product, product_id
+             FROM accepted ORDER BY event_id, ingest_ts, partition, "offset"),
+per_product AS (SELECT product_id, count(*) FILTER (WHERE event_type = 'page_view')::BIGINT AS page_views,
+                        count(*) FILTER (WHERE event_type = 'purchase')::BIGINT AS purchases
+                 FROM firsts WHERE has_product GROUP BY product_id)
+SELECT product_id, page_views, purchases,
+       CASE WHEN page_views = 0 THEN NULL
+            ELSE round_even(purchases::DOUBLE / page_views * 100 * 100, 0) / 100 END AS conversion_rate
+FROM per_product
+""")

@@ -92,8 +92,22 @@ def approx_top_products(spark: SparkSession, tables_dir: str, min_share: float =
     return sketches.approx_top_products(_t(tables_dir).transactions(spark), min_share)
 
 
+def category_hourly_sales(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF) -> DataFrame:
+    t = _t(tables_dir)
+    return sales.category_hourly_sales(t.transactions(spark), t.products(spark), as_of)
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(tables_dir)
+    return sales.repeat_purchase_rate(t.transactions(spark), t.events(spark))
+
+
 # Activity over stored events.
 
+def session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.session_conversion(_t(tables_dir).events(spark))
+
+
 def summary_metrics(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF) -> DataFrame:
     t = _t(tables_dir)
     return activity.summary_metrics(t.events(spark), t.transactions(spark), as_of)

@@ -19,6 +19,7 @@ CASES = [
     ("merged_sales_by_category", feed_jobs.merged_sales_by_category, feed_jobs.MERGED_SALES_BY_CATEGORY_SQL),
     ("merged_summary_metrics", feed_jobs.merged_summary_metrics, feed_jobs.MERGED_SUMMARY_METRICS_SQL),
     ("backfill_feed", feed_jobs.backfill_feed, feed_jobs.BACKFILL_FEED_SQL),
+    ("product_conversion", feed_jobs.product_conversion, feed_jobs.PRODUCT_CONVERSION_SQL),
 ]
 
 

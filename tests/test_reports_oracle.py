@@ -36,6 +36,9 @@ CASES = [
     ("user_lifetime", activity.USER_LIFETIME_SQL, False),
     ("weekly_cohort_retention", activity.WEEKLY_COHORT_RETENTION_SQL, False),
     ("counter_reconciliation", activity.COUNTER_RECONCILIATION_SQL, False),
+    ("category_hourly_sales", sales.CATEGORY_HOURLY_SALES_SQL, False),
+    ("repeat_purchase_rate", sales.REPEAT_PURCHASE_RATE_SQL, False),
+    ("session_conversion", activity.SESSION_CONVERSION_SQL, False),
 ]
 
 
