@@ -216,13 +216,16 @@ class ShopStore:
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         classified = feed.classify_feed(messages).persist()
         try:
+            # Accepted messages bound every table's candidate keys: one count
+            # decides whether the keys are broadcast to the stored-key scans.
+            small = classified.where(F.col("accepted")).count() <= MAX_BROADCAST_KEYS
             firsts = {
                 "events": (ingest.first_events, "event_id"),
                 "products": (ingest.first_products, "product_id"),
                 "transactions": (ingest.first_transactions, "transaction_id"),
             }
             for table, (first_rows, key_column) in firsts.items():
-                self._write_new_rows(key, table, first_rows(classified), key_column, writes)
+                self._write_new_rows(key, table, first_rows(classified), key_column, writes, small)
             # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
             added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key))
@@ -238,16 +241,16 @@ class ShopStore:
         return True
 
     def _write_new_rows(self, write_key: str, table: str, firsts: DataFrame, key: str,
-                        writes: list[str]) -> None:
+                        writes: list[str], small: bool) -> None:
         """Write the first rows whose key is not stored yet.
 
-        The first rows (one per key) are materialized once; when they are few
-        enough, their keys are broadcast to the scan of the stored keys, which
-        then is never shuffled. Larger batches fall back to a shuffled join.
+        The first rows (one per key) are cached so the key check and the
+        write share one aggregation; when they are few enough (`small`), their
+        keys are broadcast to the scan of the stored keys, which then is never
+        shuffled. Larger batches fall back to a shuffled join.
         """
         firsts = firsts.persist()
         try:
-            small = firsts.count() <= MAX_BROADCAST_KEYS
             new = ingest.not_stored(firsts, self.stored_keys(table, key, writes), key, small)
             self._write(write_key, table, new)
         finally:
