@@ -29,8 +29,12 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     group), so CPU-heavy row work such as JSON parsing runs in parallel.
 
     Inputs already split at least that finely, as any large table is, are
-    returned unchanged, so this never adds a shuffle at scale.
+    returned unchanged, so this never adds a shuffle at scale. Streaming
+    inputs are left as they are (their micro-batches are static frames and
+    are spread when processed).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

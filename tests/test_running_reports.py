@@ -106,3 +106,10 @@ def test_approx_hourly_users_within_five_percent(streamed, batch_new):
     for hour, (n, users) in got.items():
         assert n == exact[hour][0]
         assert abs(users - exact[hour][1]) <= 0.05 * exact[hour][1]
+
+
+def test_watermarked_timeline_runs_on_a_stream(spark, sf_small, tmp_path):
+    out = running.stream_watermarked_timeline(spark, sf_small, out_dir=str(tmp_path))
+    rows_ = out.collect()
+    assert rows_ and all(r.events > 0 for r in rows_)
+    assert len({r.hour for r in rows_}) == len(rows_)
