@@ -252,9 +252,11 @@ def validate_events(messages: DataFrame) -> DataFrame:
     """Flag messages lacking any of the five required keys (presence only).
 
     `missing` lists absent keys in their fixed order and is null when the
-    text is not a JSON object at all.
+    text is not a JSON object at all. Repeated envelopes are identical, so
+    they are collapsed after parsing, on the narrow result, which keeps the
+    raw text out of the shuffle.
     """
-    parsed = parse_feed(distinct_envelopes(messages))
+    parsed = parse_feed(messages)
     missing = F.array_compact(
         F.array(*[F.when(~has_key(k), F.lit(k)) for k in schemas.REQUIRED_KEYS]))
     return parsed.select(
@@ -262,13 +264,15 @@ def validate_events(messages: DataFrame) -> DataFrame:
         "offset",
         (F.col("_object") & (F.size(missing) == 0)).alias("valid"),
         F.when(F.col("_object"), missing).alias("missing"),
-    )
+    ).distinct()
 
 
 def quarantine_events(messages: DataFrame) -> DataFrame:
-    """Every distinct message ingest must reject, with its reasons."""
-    classified = classify_feed(distinct_envelopes(messages))
-    return quarantined(classified)
+    """Every distinct message ingest must reject, with its reasons.
+
+    Only rejected messages (a small share) reach the deduplicating shuffle.
+    """
+    return quarantined(classify_feed(messages)).distinct()
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
@@ -278,18 +282,19 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 def sanitize_columns(messages: DataFrame, max_length: int = 255) -> DataFrame:
     """Clean each message's user_agent for storage (see `sanitize_text`)."""
-    parsed = parse_feed(distinct_envelopes(messages)).where(F.col("_object"))
+    parsed = parse_feed(messages).where(F.col("_object"))
     return parsed.select(
         "partition", "offset",
-        sanitize_text(F.col("_w.user_agent"), max_length).alias("user_agent_clean"))
+        sanitize_text(F.col("_w.user_agent"), max_length).alias("user_agent_clean")).distinct()
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Event ids carried by two or more distinct envelopes, and how many
     different texts those envelopes hold (compared by SHA-256 of the text)."""
-    parsed = parse_feed(distinct_envelopes(messages))
+    parsed = parse_feed(messages)
     carried = parsed.where(F.col("_object") & F.col("_w.event_id").isNotNull()).select(
-        F.col("_w.event_id").alias("event_id"), "ingest_ts", F.sha2(F.col("value"), 256).alias("digest"))
+        "partition", "offset", F.col("_w.event_id").alias("event_id"), "ingest_ts",
+        F.sha2(F.col("value"), 256).alias("digest")).distinct()
     per_id = carried.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("digest").alias("distinct_values"),

@@ -145,8 +145,9 @@ def catalogue_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct price it was sent with.
     """
     t = ShopTables(tables_dir)
-    classified = feed.classify_feed(feed.distinct_envelopes(t.messages(spark)))
+    classified = feed.classify_feed(t.messages(spark))
     priced = (classified.where(F.col("accepted") & F.col("has_product"))
+              .select("partition", "offset", "product_id", "product_price").distinct()
               .groupBy("product_id", F.col("product_price").alias("feed_price"))
               .agg(F.count(F.lit(1)).alias("n")))
     stored = t.products(spark).select("product_id", F.col("price").alias("stored_price"))
