@@ -454,19 +454,20 @@ LEFT JOIN v ON d.metric_date = v.metric_date
 """
 
 
-def approx_daily_activity(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_daily_activity(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per event date: exact events, estimated distinct users and sessions.
 
-    Distinct counts use HyperLogLog++ sketches over the raw rows (copies
-    cannot change a distinct count), which merge map-side, so the cost per
-    date is a fixed-size sketch instead of a set of ids. Only the narrow
+    Distinct counts come from HyperLogLog sketches (2**lg_k buckets, about
+    0.8% relative error at the default) built over the raw rows, since copies
+    cannot change a distinct count; the sketches merge map-side, so the cost
+    per date is a fixed-size sketch instead of a set of ids. Only the narrow
     (date, event id) pairs are deduplicated, for the exact event count.
     """
     day = F.to_date("ts").alias("date")
     counts = events.select(day, "event_id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("events"))
     sketches = events.groupBy(day).agg(
-        F.approx_count_distinct("user_id", relative_error).alias("unique_users"),
-        F.approx_count_distinct("session_id", relative_error).alias("sessions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("unique_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).alias("sessions"),
     )
     return counts.join(sketches, "date", "inner").select("date", "events", "unique_users", "sessions")
 
