@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import (
-    as_timestamp,
     exact_ratio,
     percent,
     round_half_even,
