@@ -277,3 +277,49 @@ def _batch_stats(classified: DataFrame, started: dt.datetime) -> DataFrame:
 
 def day_batch_id(day: dt.date) -> str:
     return f"day-{day.isoformat()}"
+
+
+def compact_store(store: ShopStore, folder: str, derived: dict[str, T.StructType] | None = None,
+                  keep_batches: int = 1000) -> ShopStore:
+    """Fold a store into a new history and a fresh store over it.
+
+    A long-running stream leaves one folder per table per micro-batch and one
+    commit folder per batch; listing them grows without end. Compaction
+    writes, below the new `folder` (which must not exist yet):
+
+    - `history/`: the merged events, products, transactions and counter as
+      plain shop tables, the read-only history of the new store;
+    - `store/`: one consolidated write holding the quarantine, the ingest
+      statistics and the named derived tables, plus commit rows for the
+      `keep_batches` most recently committed batches, so a stream restarted
+      on the new store still skips a batch it replays.
+
+    The old store is left untouched; switch readers and writers to the
+    returned store once this returns.
+    """
+    spark = store.spark
+    history = f"{folder.rstrip('/')}/history"
+    root = f"{folder.rstrip('/')}/store"
+    writes = store.committed_writes()
+    store.events(writes).write.parquet(f"{history}/shop_events.parquet")
+    store.products(writes).write.parquet(f"{history}/shop_products.parquet")
+    store.transactions(writes).write.parquet(f"{history}/shop_transactions.parquet")
+    store.counter(writes).select(
+        "metric_name", "metric_value", "metric_date",
+        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
+    ).write.parquet(f"{history}/shop_metrics.parquet")
+
+    compacted = ShopStore(spark, root, history)
+    key = f"compacted{SEPARATOR}{uuid.uuid4().hex[:12]}"
+    compacted._write(key, "quarantine", store.quarantine(writes))
+    compacted._write(key, "ingest_stats", store.added("ingest_stats", writes).drop("batch_id"))
+    for name, schema in (derived or {}).items():
+        store.derived(name, schema, writes).drop("batch_id").write.parquet(
+            f"{root}/derived/{name}/{WRITE}={key}")
+    commits = store._committed_rows(store._path("_commits"), COMMITS, writes)
+    recent = commits.orderBy(F.col("committed_at").desc()).limit(keep_batches)
+    carried = recent.select(
+        "committed_at", F.concat(F.col("batch_id"), F.lit(f"{SEPARATOR}carried")).alias(WRITE))
+    carried.write.partitionBy(WRITE).parquet(compacted._path("_commits"))
+    compacted._write_commit(key)
+    return compacted

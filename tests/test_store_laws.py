@@ -101,3 +101,25 @@ def test_replaying_the_feed_changes_nothing(spark, sf_small, one_batch, tmp_path
     after = snapshot(store)
     assert {k: v for k, v in after.items() if k != "quarantine"} == \
         {k: v for k, v in before.items() if k != "quarantine"}
+
+
+def test_compaction_then_more_batches_equals_one_batch(spark, sf_small, one_batch, tmp_path):
+    from cartwheel.sources.store import compact_store
+
+    _, expected = one_batch
+    store = ShopStore(spark, str(tmp_path / "first"), sf_small)
+    messages = ShopTables(sf_small).messages(spark)
+    day = F.to_date("ingest_ts")
+    days = [d for (d,) in messages.select(day).distinct().orderBy(day).collect()]
+    half = len(days) // 2
+    for d in days[:half]:
+        store.merge_batch(messages.where(day == F.lit(d)), day_batch_id(d))
+    compacted = compact_store(store, str(tmp_path / "compacted"))
+    assert not compacted.merge_batch(messages.where(day == F.lit(days[0])), day_batch_id(days[0]))
+    for d in days[half:]:
+        compacted.merge_batch(messages.where(day == F.lit(d)), day_batch_id(d))
+    got = snapshot(compacted)
+    assert {k: v for k, v in got.items() if k != "counter"} == \
+        {k: v for k, v in expected.items() if k != "counter"}
+    assert sorted((r[0], r[1], r[2]) for r in got["counter"]) == \
+        sorted((r[0], r[1], r[2]) for r in expected["counter"])
