@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -224,17 +225,27 @@ class ShopStore:
                 "products": (ingest.first_products, "product_id"),
                 "transactions": (ingest.first_transactions, "transaction_id"),
             }
-            for table, (first_rows, key_column) in firsts.items():
-                self._write_new_rows(key, table, first_rows(classified), key_column, writes, small)
+            # The table writes are independent jobs; submitting them together
+            # lets their small stages share the executors. The commit row is
+            # written only after every one of them has succeeded.
+            _run_together([
+                (lambda t=table, f=first_rows, k=key_column:
+                 self._write_new_rows(key, t, f(classified), k, writes, small))
+                for table, (first_rows, key_column) in firsts.items()
+            ])
             # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
             added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key))
                      for t in ("events", "products", "transactions")}
-            self._write(key, "counter_deltas", ingest.counter_deltas(added["events"]))
-            self._write(key, "quarantine", feed.quarantined(classified).distinct())
-            self._write(key, "ingest_stats", _batch_stats(classified, started))
+            later = [
+                lambda: self._write(key, "counter_deltas", ingest.counter_deltas(added["events"])),
+                lambda: self._write(key, "quarantine", feed.quarantined(classified).distinct()),
+                lambda: self._write(key, "ingest_stats", _batch_stats(classified, started)),
+            ]
             for name, derive in (derived or {}).items():
-                derive(added).write.parquet(f"{self.root}/derived/{name}/{WRITE}={key}")
+                later.append(lambda n=name, d=derive: d(added).write.parquet(
+                    f"{self.root}/derived/{n}/{WRITE}={key}"))
+            _run_together(later)
             self._write_commit(key)
         finally:
             classified.unpersist()
@@ -264,6 +275,19 @@ class ShopStore:
         row.coalesce(1).write.parquet(self._path("_commits", write_key))
 
 
+def _run_together(actions: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions from concurrent driver threads and
+    re-raise the first failure once all have finished."""
+    if len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+    for future in futures:
+        future.result()
+
+
 def _batch_stats(classified: DataFrame, started: dt.datetime) -> DataFrame:
     envelopes = classified.select("partition", "offset", "ingest_ts", "accepted").distinct()
     return envelopes.agg(
