@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,6 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        # One process runs everything, so any folder of this machine is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwheel-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a shared folder for job state "
         "(for example with --conf spark.checkpoint.dir=hdfs:///shop/state)")
