@@ -36,9 +36,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights."""
+    """Leave out or repeat documents until the sources have their weights.
+
+    The numbers of copies grow with the documents, so they are never broadcast.
+    """
     copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "copies")
-    return docs.join(copies, "doc_id").withColumn(
+    return docs.join(copies.hint("merge"), "doc_id").withColumn(
         "copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
