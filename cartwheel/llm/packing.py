@@ -17,7 +17,7 @@ from cartwheel.llm.spans import Texts
 from cartwheel.llm.tables import stored
 from cartwheel.llm.tokens import word_tokens
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 RANKED_TOGETHER = 20_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLAN = "length long, first_rank long, end_rank long, in_each long, first_sequence long, first_offset long"
