@@ -23,24 +23,6 @@ def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return attach_totals(left, right)
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when it arrives in fewer
-    partitions than there are cores (for example one large Parquet row
-    group), so CPU-heavy row work such as JSON parsing runs in parallel.
-
-    Inputs already split at least that finely, as any large table is, are
-    returned unchanged, so this never adds a shuffle at scale. Streaming
-    inputs are left as they are (their micro-batches are static frames and
-    are spread when processed).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def trailing_rows(df: DataFrame, as_of, length: str, ts: str = "ts",
                   date_column: str = "event_date") -> DataFrame:
     """Rows with ts > as_of - length (no upper bound).

@@ -46,7 +46,8 @@ def is_purchase(col: str = "event_type") -> F.Column:
 
 def hour_of(ts: str = "ts") -> F.Column:
     """The clock hour of a TIMESTAMP_NTZ, kept as TIMESTAMP_NTZ."""
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+    day = F.to_date(ts)
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def summary_metrics(events: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS_OF,
@@ -396,7 +397,7 @@ def weekly_cohort_retention(events: DataFrame) -> DataFrame:
     hottest user to one row per active week before the per-user window.
     """
     weeks = events.select(
-        "user_id", F.to_date(F.date_trunc("week", F.col("ts"))).alias("week")).distinct()
+        "user_id", F.date_sub(F.to_date("ts"), F.weekday("ts")).alias("week")).distinct()
     per_user = Window.partitionBy("user_id")
     with_cohort = weeks.select("user_id", "week", F.min("week").over(per_user).alias("cohort_week"))
     cells = with_cohort.groupBy(
@@ -454,6 +455,11 @@ LEFT JOIN v ON d.metric_date = v.metric_date
 """
 
 
+def sketch_key(name: str) -> F.Column:
+    """An id for a sketch, which would leave out an empty text."""
+    return F.concat(F.lit("="), F.col(name))
+
+
 def approx_daily_activity(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per event date: exact events, estimated distinct users and sessions.
 
@@ -466,8 +472,8 @@ def approx_daily_activity(events: DataFrame, lg_k: int = 14) -> DataFrame:
     day = F.to_date("ts").alias("date")
     counts = events.select(day, "event_id").distinct().groupBy("date").agg(F.count(F.lit(1)).alias("events"))
     sketches = events.groupBy(day).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("unique_users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).alias("sessions"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("user_id"), lg_k)).alias("unique_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key("session_id"), lg_k)).alias("sessions"),
     )
     return counts.join(sketches, "date", "inner").select("date", "events", "unique_users", "sessions")
 

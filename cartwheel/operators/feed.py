@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.functions.columns import sanitize_text
-from cartwheel.functions.frames import spread_if_narrow
 
 # A wire timestamp: ISO date and time, optional fraction, optional zone suffix.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?\z"
 ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
+# The wire fields whose JSON type matters: text is not a number here, and a
+# product sent as text is not an object, whatever the text holds.
+WIRE_KINDS = ("event_id DOUBLE, quantity DOUBLE, total_amount DOUBLE, results_count DOUBLE, "
+              "product STRUCT<id: STRING, price: DOUBLE>")
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -61,25 +65,30 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     Adds `_keys` (top-level key names, null unless the text is a JSON object),
     `_object` (true only for a strict JSON object), `_w` (every wire field as
     text), `_p` (the product's fields as text), `_ts` (the parsed timestamp),
-    `_product` (a product is present, neither null nor {}) and
-    `_product_object` (that product is a JSON object). Each text is parsed
-    once per message.
+    `_product` (a product is present, neither null nor {}),
+    `_product_object` (that product is a JSON object) and `_k` (what is a
+    number or an object, see WIRE_KINDS).
     """
     w = F.from_json(F.col("value"), schemas.WIRE_TEXT, STRICT_JSON)
-    parsed = spread_if_narrow(messages).select(
+    # As a member of another object, a text that goes on after its own object
+    # breaks that object or adds keys to it.
+    seal = F.concat(F.lit("k"), F.xxhash64("value").cast("string"))
+    sealed = F.concat(F.lit('{"m":'), F.col("value"), F.lit(',"'), seal, F.lit('":0}'))
+    parsed = messages.select(
         "key", "value", "partition", "offset", "ingest_ts",
-        _once(F.json_object_keys("value").alias("_keys"), w.alias("_w")),
+        _once(F.json_object_keys("value").alias("_keys"), w.alias("_w"),
+              F.from_json("value", WIRE_KINDS).alias("_k"),
+              (F.json_object_keys(sealed) == F.array(F.lit("m"), seal)).alias("_whole")),
     )
-    trimmed = F.btrim(F.col("value"))
     is_object = (
-        F.col("value").isNotNull()
-        & F.col("_keys").isNotNull()
+        F.col("_keys").isNotNull()
         & F.col(f"_w.{schemas.CORRUPT_COLUMN}").isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        & F.col("_whole")
     )
     product_text = F.col("_w.product")
-    present = product_text.isNotNull() & (F.regexp_replace(product_text, r"\s", "") != F.lit("{}"))
+    product_is_object = F.col("_k.product").isNotNull()
+    present = product_text.isNotNull() & ~(
+        product_is_object & (F.regexp_replace(product_text, r"\s", "") == F.lit("{}")))
     return parsed.select(
         "*",
         _once(
@@ -87,7 +96,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
             F.from_json(product_text, schemas.PRODUCT_TEXT).alias("_p"),
             wire_timestamp(F.col("_w.timestamp")).alias("_ts"),
             F.coalesce(present, F.lit(False)).alias("_product"),
-            F.coalesce(present & F.ltrim(product_text).startswith("{"), F.lit(False)).alias("_product_object"),
+            F.coalesce(present & product_is_object, F.lit(False)).alias("_product_object"),
         ),
     )
 
@@ -105,6 +114,21 @@ def _product_is_object() -> Column:
     return F.col("_product_object")
 
 
+def _whole_number(name: str) -> Column:
+    """A wire number as INT; null for text, fractions and what is out of range."""
+    value = F.col(f"_w.{name}").try_cast("decimal(38,9)")
+    return F.when(F.col(f"_k.{name}").isNotNull() & (value == F.floor(value)), value.try_cast("int"))
+
+
+def _money(name: str) -> Column:
+    """A wire number as DECIMAL(10,2); null for text and what is out of range."""
+    return F.when(F.col(f"_k.{name}").isNotNull(), F.col(f"_w.{name}").try_cast("decimal(10,2)"))
+
+
+def _price() -> Column:
+    return F.when(F.col("_k.product.price").isNotNull(), F.col("_p.price").try_cast("decimal(10,2)"))
+
+
 def typed_columns() -> list[Column]:
     """The decoded wire event, typed, from the columns `parse_feed` adds."""
     w = "_w."
@@ -127,14 +151,14 @@ def typed_columns() -> list[Column]:
         product_field("id").alias("product_id"),
         product_field("name").alias("product_name"),
         product_field("category").alias("product_category"),
-        (product_field("price")).try_cast("decimal(10,2)").alias("product_price"),
-        (F.col(w + "quantity")).try_cast("int").alias("quantity"),
-        (F.col(w + "total_amount")).try_cast("decimal(10,2)").alias("total_amount"),
+        F.when(product_object, _price()).alias("product_price"),
+        _whole_number("quantity").alias("quantity"),
+        _money("total_amount").alias("total_amount"),
         F.col(w + "payment_method").alias("payment_method"),
         F.col(w + "ip_address").alias("ip_address"),
         F.col(w + "user_agent").alias("user_agent"),
         F.col(w + "search_query").alias("search_query"),
-        (F.col(w + "results_count")).try_cast("int").alias("results_count"),
+        _whole_number("results_count").alias("results_count"),
         F.col(w + "page_url").alias("page_url"),
         F.col(w + "referrer").alias("referrer"),
         F.from_json(F.col(w + "shipping_address"), schemas.SHIPPING_ADDRESS).alias("shipping_address"),
@@ -177,7 +201,7 @@ def reject_reasons() -> Column:
         (F.col(p + "name").isNull(), "product name missing"),
         (F.col(p + "category").isNull(), "product category missing"),
         (price_text.isNull(), "product price missing"),
-        (price_text.isNotNull() & (price_text).try_cast("decimal(10,2)").isNull(),
+        (price_text.isNotNull() & _price().isNull(),
          "product price out of range"),
         (_too_long(F.col(p + "id"), schemas.WIDTHS["product_id"]), "product id too long"),
         (_too_long(F.col(p + "category"), schemas.WIDTHS["category"]), "product category too long"),
@@ -197,9 +221,9 @@ def reject_reasons() -> Column:
         (_too_long(F.col(w + "event_id"), schemas.PURCHASE_EVENT_ID_MAX),
          "event_id too long for a transaction id"),
         (has_key("quantity") & quantity_text.isNull(), "null quantity"),
-        (quantity_text.isNotNull() & (quantity_text).try_cast("int").isNull(), "quantity out of range"),
+        (quantity_text.isNotNull() & _whole_number("quantity").isNull(), "quantity out of range"),
         (has_key("total_amount") & amount_text.isNull(), "null total_amount"),
-        (amount_text.isNotNull() & (amount_text).try_cast("decimal(10,2)").isNull(),
+        (amount_text.isNotNull() & _money("total_amount").isNull(),
          "total_amount out of range"),
         (_too_long(payment, schemas.WIDTHS["payment_method"]), "payment_method too long"),
         (_has_nul(payment), "NUL in payment_method"),
@@ -243,9 +267,9 @@ def distinct_envelopes(messages: DataFrame) -> DataFrame:
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Typed, flattened wire events, one per distinct message that is a JSON
-    object; nothing is rejected and other messages give no row."""
-    parsed = parse_feed(distinct_envelopes(messages)).where(F.col("_object"))
-    return parsed.select(*typed_columns())
+    object; nothing is rejected and other messages give no row. Repeated
+    envelopes are collapsed on the typed columns, after parsing."""
+    return parse_feed(messages).where(F.col("_object")).select(*typed_columns()).distinct()
 
 
 def validate_events(messages: DataFrame) -> DataFrame:
@@ -289,10 +313,10 @@ def sanitize_columns(messages: DataFrame, max_length: int = 255) -> DataFrame:
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
-    """Event ids carried by two or more distinct envelopes, and how many
+    """Event ids (texts, not numbers) carried by two or more distinct envelopes, and how many
     different texts those envelopes hold (compared by SHA-256 of the text)."""
     parsed = parse_feed(messages)
-    carried = parsed.where(F.col("_object") & F.col("_w.event_id").isNotNull()).select(
+    carried = parsed.where(F.col("_object") & F.col("_w.event_id").isNotNull() & F.col("_k.event_id").isNull()).select(
         "partition", "offset", F.col("_w.event_id").alias("event_id"), "ingest_ts",
         F.sha2(F.col("value"), 256).alias("digest")).distinct()
     per_id = carried.groupBy("event_id").agg(

@@ -26,18 +26,17 @@ def replay_feed_by_day(messages: DataFrame, folder: str) -> str:
     return folder
 
 
-def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                     glob: str | None = None) -> DataFrame:
-    """Subscribe to a folder of feed files from the earliest file, declared schema.
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to feed files from the earliest file, declared schema.
 
-    Files are taken oldest first; every row is delivered as stored.
+    Files are taken oldest first; every row is delivered as stored. `path` is a
+    folder, or a pattern such as `feed.parque[t]`, which also finds a single
+    file (Spark takes a plain path for a folder).
     """
     reader = spark.readStream.schema(schemas.ENVELOPE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder).select(*schemas.ENVELOPE.fieldNames())
+    return reader.parquet(path).select(*schemas.ENVELOPE.fieldNames())
 
 
 def read_kafka_feed(spark: SparkSession, servers: str, topic: str,

@@ -303,8 +303,7 @@ def day_batch_id(day: dt.date) -> str:
     return f"day-{day.isoformat()}"
 
 
-def compact_store(store: ShopStore, folder: str, derived: dict[str, T.StructType] | None = None,
-                  keep_batches: int = 1000) -> ShopStore:
+def compact_store(store: ShopStore, folder: str, derived: dict[str, T.StructType] | None = None) -> ShopStore:
     """Fold a store into a new history and a fresh store over it.
 
     A long-running stream leaves one folder per table per micro-batch and one
@@ -313,10 +312,10 @@ def compact_store(store: ShopStore, folder: str, derived: dict[str, T.StructType
 
     - `history/`: the merged events, products, transactions and counter as
       plain shop tables, the read-only history of the new store;
-    - `store/`: one consolidated write holding the quarantine, the ingest
-      statistics and the named derived tables, plus commit rows for the
-      `keep_batches` most recently committed batches, so a stream restarted
-      on the new store still skips a batch it replays.
+    - `store/`: one consolidated write holding the quarantine and the named
+      derived tables, plus the commit row and the statistics of every batch,
+      so a batch that is replayed on the new store is still skipped and the
+      running totals keep their order.
 
     The old store is left untouched; switch readers and writers to the
     returned store once this returns.
@@ -336,14 +335,11 @@ def compact_store(store: ShopStore, folder: str, derived: dict[str, T.StructType
     compacted = ShopStore(spark, root, history)
     key = f"compacted{SEPARATOR}{uuid.uuid4().hex[:12]}"
     compacted._write(key, "quarantine", store.quarantine(writes))
-    compacted._write(key, "ingest_stats", store.added("ingest_stats", writes).drop("batch_id"))
     for name, schema in (derived or {}).items():
         store.derived(name, schema, writes).drop("batch_id").write.parquet(
             f"{root}/derived/{name}/{WRITE}={key}")
-    commits = store._committed_rows(store._path("_commits"), COMMITS, writes)
-    recent = commits.orderBy(F.col("committed_at").desc()).limit(keep_batches)
-    carried = recent.select(
-        "committed_at", F.concat(F.col("batch_id"), F.lit(f"{SEPARATOR}carried")).alias(WRITE))
-    carried.write.partitionBy(WRITE).parquet(compacted._path("_commits"))
+    for table in ("_commits", "ingest_stats"):
+        carried = store.added(table, writes).withColumn(WRITE, F.concat("batch_id", F.lit(f"{SEPARATOR}carried")))
+        carried.drop("batch_id").repartition(WRITE).write.partitionBy(WRITE).parquet(compacted._path(table))
     compacted._write_commit(key)
     return compacted

@@ -12,14 +12,16 @@ the batch (see `ShopStore.merge_batch`) and reduced when read.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.session import new_work_dir
-from cartwheel.sources import feed_files
 from cartwheel.sources.store import Derivation, ShopStore
 from cartwheel.sources.tables import ShopTables
 
@@ -34,17 +36,20 @@ def start_stream_ingest(source: DataFrame, store: ShopStore, checkpoint: str,
                         trigger: dict | None = None,
                         derived: dict[str, Derivation] | None = None,
                         after_batch=None,
-                        query_name: str | None = None) -> StreamingQuery:
+                        query_name: str | None = None,
+                        read_messages: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start merging a streaming DataFrame of feed envelopes into `store`.
 
     `trigger` defaults to a 5-second processing-time trigger; pass
-    {"availableNow": True} to drain what is there and stop.
+    {"availableNow": True} to drain what is there and stop. When the source
+    only names parts of a stored feed, `read_messages` turns a micro-batch of
+    these names into its messages.
     """
     tag = stream_tag(checkpoint)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         batch_id = f"s{tag}-{epoch_id:012d}"
-        store.merge_batch(batch, batch_id, derived)
+        store.merge_batch(read_messages(batch) if read_messages else batch, batch_id, derived)
         if after_batch is not None:
             after_batch(store, batch_id)
 
@@ -56,46 +61,61 @@ def start_stream_ingest(source: DataFrame, store: ShopStore, checkpoint: str,
     return writer.start()
 
 
-def stop_after_current_batch(query: StreamingQuery, timeout_s: float = 300.0) -> None:
-    """Stop a stream between micro-batches, so the running batch finishes."""
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+def stop_after_current_batch(query: StreamingQuery) -> None:
+    """Stop a stream between micro-batches, however long the running batch takes."""
+    while query.isActive and query.status.get("isTriggerActive"):
         time.sleep(0.2)
     query.stop()
 
 
 class FeedStreamRun:
-    """A streaming ingest of a stored feed table, replayed as daily files.
+    """A streaming ingest of a stored feed table in order of arrival.
 
-    The feed is first written as one folder per ingest day (oldest first),
-    then consumed with at most `files_per_batch` files per micro-batch, so
-    the run spans several micro-batches in arrival order.
+    The stream delivers ingest days, oldest first and at most `days_per_batch`
+    to a micro-batch, which then reads the messages of its days where they lie.
+    A message thus never arrives after a later day's, however the table's rows
+    are spread over files, and each table keeps the rows that one merge of the
+    whole feed would keep.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                 files_per_batch: int = 4):
+                 days_per_batch: int = 4):
         self.spark = spark
         self.tables = ShopTables(tables_dir)
         self.work = work_dir or new_work_dir(spark, "stream")
-        self.feed_dir = f"{self.work}/feed"
+        self.days_dir = f"{self.work}/days"
         self.checkpoint = f"{self.work}/checkpoint"
         self.store = ShopStore(spark, f"{self.work}/store", tables_dir)
-        self.files_per_batch = files_per_batch
+        self.days_per_batch = days_per_batch
         self._staged = False
 
     def stage(self) -> None:
+        """Write one small file per ingest day, in order; an empty feed has one without a day."""
         if not self._staged:
-            feed_files.replay_feed_by_day(self.tables.messages(self.spark), self.feed_dir)
+            days = sorted(r[0] for r in self.tables.messages(self.spark).where("ingest_ts is not null").select(
+                F.to_date("ingest_ts")).distinct().collect())
+            for day in days or [None]:
+                self.spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(self.days_dir)
             self._staged = True
 
     def source(self) -> DataFrame:
         self.stage()
-        return feed_files.read_feed_stream(self.spark, self.feed_dir, self.files_per_batch)
+        return (self.spark.readStream.schema("day date").option("latestFirst", "false")
+                .option("maxFilesPerTrigger", str(self.days_per_batch)).parquet(self.days_dir))
+
+    def messages_of(self, days: DataFrame) -> DataFrame:
+        first, last = days.selectExpr("min(day)", "max(day)").first()
+        messages = self.tables.messages(self.spark)
+        if first is None:
+            return messages.limit(0)
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (first, last + dt.timedelta(days=1)))
+        stamp = lambda t: F.lit(t.isoformat(" ")).cast("timestamp_ntz")
+        return messages.where((F.col("ingest_ts") >= stamp(start)) & (F.col("ingest_ts") < stamp(end)))
 
     def run(self, derived: dict[str, Derivation] | None = None, after_batch=None) -> ShopStore:
         """Consume everything available, then stop."""
         q = start_stream_ingest(self.source(), self.store, self.checkpoint,
-                                {"availableNow": True}, derived, after_batch)
+                                {"availableNow": True}, derived, after_batch, read_messages=self.messages_of)
         q.awaitTermination()
         if q.exception():
             raise q.exception()
@@ -105,7 +125,8 @@ class FeedStreamRun:
                     after_batch=None, timeout_s: float = 600.0) -> ShopStore:
         """Consume `batches` micro-batches, then stop between batches."""
         q = start_stream_ingest(self.source(), self.store, self.checkpoint,
-                                {"processingTime": "0 seconds"}, derived, after_batch)
+                                {"processingTime": "0 seconds"}, derived, after_batch,
+                                read_messages=self.messages_of)
         deadline = time.monotonic() + timeout_s
         try:
             while time.monotonic() < deadline and q.isActive:

@@ -28,10 +28,6 @@ FEED_AS_OF = "2026-12-10 12:00:00"
 REVENUE = "decimal(20,2)"
 
 
-def hour_of(col: str = "ts") -> F.Column:
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
-
-
 # Per-batch contributions, computed from the rows a batch added.
 
 HOURLY_USERS = T.StructType([
@@ -42,7 +38,7 @@ HOURLY_USERS = T.StructType([
 
 def hourly_users_delta(added: dict[str, DataFrame]) -> DataFrame:
     """Per (hour, user) of the batch's new events: events and purchases."""
-    return added["events"].groupBy(hour_of().alias("hour"), "user_id").agg(
+    return added["events"].groupBy(activity.hour_of().alias("hour"), "user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_exactly("event_type", "purchase")).alias("purchases"))
 
@@ -61,7 +57,7 @@ HOURLY_REVENUE = T.StructType([
 
 
 def hourly_revenue_delta(added: dict[str, DataFrame]) -> DataFrame:
-    return added["transactions"].groupBy(hour_of().alias("hour")).agg(
+    return added["transactions"].groupBy(activity.hour_of().alias("hour")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("total_amount").cast(REVENUE).alias("revenue"))
@@ -113,9 +109,9 @@ SKETCH_LG_K = 14
 def hourly_sketch_delta(added: dict[str, DataFrame]) -> DataFrame:
     """Per hour of the batch's new events: exact count and a HyperLogLog
     sketch of users, mergeable across batches at a fixed size."""
-    return added["events"].groupBy(hour_of().alias("hour")).agg(
+    return added["events"].groupBy(activity.hour_of().alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_agg("user_id", SKETCH_LG_K).alias("users_sketch"))
+        F.hll_sketch_agg(activity.sketch_key("user_id"), SKETCH_LG_K).alias("users_sketch"))
 
 
 # Reductions on read.
@@ -291,7 +287,7 @@ def read_event_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     envelope schema; every message is delivered as received (here into a
     Parquet sink, read back once the stream has drained)."""
     work = out_dir or new_work_dir(spark, "feed-copy")
-    source = feed_files.read_feed_stream(spark, tables_dir, glob="event_messages.parquet")
+    source = feed_files.read_feed_stream(spark, f"{tables_dir}/event_messages.parque[t]")
     q = (source.writeStream.format("parquet").option("path", f"{work}/data")
          .option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
@@ -306,7 +302,8 @@ def stream_watermarked_timeline(spark: SparkSession, tables_dir: str, lateness:
     state held is bounded by the lateness allowed."""
     run = FeedStreamRun(spark, tables_dir, out_dir)
     stored_ids = ShopTables(tables_dir).events(spark).select("event_id")
-    classified = feed.classify_feed(run.source())
+    days = feed_files.replay_feed_by_day(run.tables.messages(spark), f"{run.work}/feed")
+    classified = feed.classify_feed(feed_files.read_feed_stream(spark, days, 4))
     accepted = ingest.accepted_events(classified).select(
         "event_id", F.col("ts").cast("timestamp").alias("event_time"))
     fresh = accepted.join(stored_ids, "event_id", "left_anti")

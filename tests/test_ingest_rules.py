@@ -103,23 +103,18 @@ def test_validate_is_presence_only(spark):
 
 
 def test_sanitize_order_of_steps(spark):
-    cases = ["Hello World", "Hello\x00World", "a" * 300, "", "  Hello World  ", None, "\ta\n", "  abcd"]
-    msgs = [event(f"u{i}", user_agent=ua) for i, ua in enumerate(cases)]
-    got = {r.offset: r.user_agent_clean
-           for r in feed.sanitize_columns(envelopes(spark, msgs)).collect()}
-    assert got[0] == "Hello World"
-    assert got[1] == "HelloWorld"
-    assert got[2] == "a" * 255
-    assert got[3] == ""
-    assert got[4] == "Hello World"
-    assert got[5] == ""
-    assert got[6] == "a"
-    short = {r.offset: r.user_agent_clean
-             for r in feed.sanitize_columns(envelopes(spark, msgs), max_length=4).collect()}
-    assert short[7] == "ab"
-    for value in got.values():
-        again = value.strip()
-        assert again == value and "\x00" not in value and len(value) <= 255
+    """NULs go first, then outer white space, then what exceeds the width, then white space at the cut."""
+    cases = {
+        "\r\n Cart/2.1 \x00\t": "Cart/2.1",
+        "\x00": "",
+        "a\x00 b": "a b",
+        "é" * 254 + " tail": "é" * 254,
+        "🛒" * 256: "🛒" * 255,
+        None: "",
+    }
+    msgs = [event(f"u{i}", user_agent=agent) for i, agent in enumerate(cases)]
+    got = feed.sanitize_columns(envelopes(spark, msgs)).orderBy("offset").collect()
+    assert [r.user_agent_clean for r in got] == list(cases.values())
 
 
 def test_decoded_schema_is_declared(spark):

@@ -15,7 +15,7 @@ from tests.oracle import same_rows
 
 @pytest.fixture(scope="module")
 def streamed(spark, odd_dir, tmp_path_factory):
-    run = FeedStreamRun(spark, odd_dir, str(tmp_path_factory.mktemp("running")), files_per_batch=3)
+    run = FeedStreamRun(spark, odd_dir, str(tmp_path_factory.mktemp("running")), days_per_batch=3)
     store = run.run(derived=running.RUNNING_REPORTS)
     assert len(store.committed_batches()) > 1
     return store
@@ -42,7 +42,7 @@ def check(got, expected):
 
 def test_timeline(streamed, batch_new):
     _, events, _, _ = batch_new
-    expected = events.groupBy(running.hour_of().alias("hour")).agg(
+    expected = events.groupBy(activity.hour_of().alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
         F.count_if(F.col("event_type") == "purchase").alias("purchases"))
     check(running.timeline_of(streamed), expected)
@@ -55,7 +55,7 @@ def test_event_type_counts(streamed, batch_new):
 
 def test_hourly_revenue(streamed, batch_new):
     _, _, txs, _ = batch_new
-    expected = txs.groupBy(running.hour_of().alias("hour")).agg(
+    expected = txs.groupBy(activity.hour_of().alias("hour")).agg(
         F.count(F.lit(1)), F.sum("quantity").cast("bigint"), F.sum("total_amount").cast("decimal(20,2)"))
     check(running.hourly_revenue_of(streamed), expected)
 
@@ -99,7 +99,7 @@ def test_daily_metrics_and_counter(streamed, batch_new):
 
 def test_approx_hourly_users_within_five_percent(streamed, batch_new):
     _, events, _, _ = batch_new
-    exact = {r.hour: (r.events, r.users) for r in events.groupBy(running.hour_of().alias("hour")).agg(
+    exact = {r.hour: (r.events, r.users) for r in events.groupBy(activity.hour_of().alias("hour")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")).collect()}
     got = {r.hour: (r.events, r.users) for r in running.approx_hourly_users_of(streamed).collect()}
     assert set(got) == set(exact)

@@ -67,7 +67,7 @@ def test_counter_grows_by_new_events(spark, sf_small, one_batch):
 
 def test_stream_equals_batch(spark, sf_small, one_batch, tmp_path):
     _, expected = one_batch
-    run = FeedStreamRun(spark, sf_small, str(tmp_path), files_per_batch=1)
+    run = FeedStreamRun(spark, sf_small, str(tmp_path), days_per_batch=1)
     store = run.run()
     assert len(store.committed_batches()) > 1
     assert snapshot(store) == expected
@@ -83,10 +83,10 @@ def test_failed_batch_is_redone_on_restart(spark, sf_small, one_batch, tmp_path)
             raise RuntimeError("simulated crash between table writes")
         return added["events"].select("event_id")
 
-    run = FeedStreamRun(spark, sf_small, str(tmp_path), files_per_batch=1)
+    run = FeedStreamRun(spark, sf_small, str(tmp_path), days_per_batch=1)
     with pytest.raises(Exception):
         run.run(derived={"probe": fail_on_second_batch})
-    restarted = FeedStreamRun(spark, sf_small, str(tmp_path), files_per_batch=1)
+    restarted = FeedStreamRun(spark, sf_small, str(tmp_path), days_per_batch=1)
     restarted._staged = True
     store = restarted.run(derived={"probe": lambda added: added["events"].select("event_id")})
     assert snapshot(store) == expected
@@ -95,7 +95,7 @@ def test_failed_batch_is_redone_on_restart(spark, sf_small, one_batch, tmp_path)
 def test_replaying_the_feed_changes_nothing(spark, sf_small, one_batch, tmp_path):
     store, _ = one_batch
     before = snapshot(store)
-    replay = FeedStreamRun(spark, sf_small, str(tmp_path), files_per_batch=2)
+    replay = FeedStreamRun(spark, sf_small, str(tmp_path), days_per_batch=2)
     replay.store = store
     replay.run()
     after = snapshot(store)
