@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.exact_copies import exact_copies
 from cartwheel.llm.languages import identify_languages, learn_languages
+from cartwheel.llm.licences import find_licences
 from cartwheel.llm.main_text import extract_main_text
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_fingerprints import near_duplicate_groups
@@ -39,6 +40,11 @@ def mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, tables_dir, "documents"))
 
 
+def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are the text of a known licence."""
+    return find_licences(read_table(spark, tables_dir, "documents"))
+
+
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document; one in four is held out from learning."""
     docs = read_table(spark, tables_dir, "documents")
