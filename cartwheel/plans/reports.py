@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import activity, feed, ingest, sales, sketches
+from cartwheel.operators import activity, alerts, feed, ingest, journeys, refunds, sales, sketches
 from cartwheel.sources.tables import ShopTables
 
 STORED_AS_OF = "2026-11-30 12:00:00"
@@ -121,6 +121,40 @@ def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.repeat_purchase_rate(t.transactions(spark), t.events(spark))
 
 
+def refund_reversal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per purchase date: revenue, refunds after a change of cart, other refunds and net revenue."""
+    t = _t(tables_dir)
+    return refunds.refund_reversal(t.transactions(spark), t.refunds(spark), t.events(spark))
+
+
+def metric_alerts(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF, days: int = 28, limit: float = 3.0) -> DataFrame:
+    """Clock hours whose events or revenue are far from usual for that hour of day."""
+    t = _t(tables_dir)
+    return alerts.metric_alerts(t.events(spark), t.transactions(spark), as_of, days, limit)
+
+
+# Sessions in the feed.
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products left in carts, with user, units and value, as the base for reminders."""
+    return journeys.abandoned_carts(feed.classify_feed(_t(tables_dir).messages(spark)))
+
+
+def also_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product the ten others that most often occur in the same session."""
+    return journeys.also_viewed(feed.classify_feed(_t(tables_dir).messages(spark)))
+
+
+def referrer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, purchases and revenue per referrer, to see which sites bring buyers."""
+    return journeys.referrer_revenue(feed.classify_feed(_t(tables_dir).messages(spark)))
+
+
+def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each text was searched, found nothing and led to a purchase."""
+    return journeys.search_report(feed.classify_feed(_t(tables_dir).messages(spark)))
+
+
 # Activity over stored events.
 
 def session_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

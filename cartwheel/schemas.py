@@ -56,6 +56,13 @@ TRANSACTIONS = _struct(
     ("ts", TS),
     ("created_at", TS),
 )
+REFUNDS = _struct(
+    ("refund_id", STR),
+    ("transaction_id", STR),
+    ("amount", MONEY),
+    ("ts", TS),
+    ("created_at", TS),
+)
 METRICS = _struct(
     ("metric_name", STR),
     ("metric_value", COUNTER),
@@ -166,6 +173,7 @@ TABLE_SCHEMAS = {
     "shop_events": EVENTS,
     "shop_products": PRODUCTS,
     "shop_transactions": TRANSACTIONS,
+    "shop_refunds": REFUNDS,
     "shop_metrics": METRICS,
     "seed_catalogue": SEED_CATALOGUE,
 }

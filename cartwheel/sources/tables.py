@@ -65,6 +65,9 @@ class ShopTables:
     def transactions(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "shop_transactions")
 
+    def refunds(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark, "shop_refunds")
+
     def metrics(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "shop_metrics")
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-SHOP_TABLES = ("event_messages", "shop_events", "shop_products", "shop_transactions",
+SHOP_TABLES = ("event_messages", "shop_events", "shop_products", "shop_transactions", "shop_refunds",
                "seed_catalogue", "shop_metrics")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import activity, sales
+from cartwheel.operators import activity, alerts, journeys, refunds, sales
 from cartwheel.plans import reports
 from tests.oracle import compare
 
@@ -39,6 +39,12 @@ CASES = [
     ("category_hourly_sales", sales.CATEGORY_HOURLY_SALES_SQL, False),
     ("repeat_purchase_rate", sales.REPEAT_PURCHASE_RATE_SQL, False),
     ("session_conversion", activity.SESSION_CONVERSION_SQL, False),
+    ("refund_reversal", refunds.REFUND_REVERSAL_SQL, False),
+    ("metric_alerts", alerts.METRIC_ALERTS_SQL, False),
+    ("abandoned_carts", journeys.ABANDONED_CARTS_SQL, False),
+    ("also_viewed", journeys.ALSO_VIEWED_SQL, False),
+    ("referrer_revenue", journeys.REFERRER_REVENUE_SQL, False),
+    ("search_report", journeys.SEARCH_REPORT_SQL, False),
 ]
 
 
