@@ -27,7 +27,8 @@ def as_timestamp(value: str | dt.datetime | Column) -> Column:
         return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    # As text, since a Python datetime literal would pass through the machine's time zone.
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
 def in_trailing_window(ts: Column | str, as_of, length: str) -> Column:
@@ -51,8 +52,9 @@ def is_exactly(col: Column | str, value: str) -> Column:
     return F.coalesce(col == F.lit(value), F.lit(False))
 
 
-def round_half_even(col: Column, digits: int = 2) -> Column:
+def round_half_even(col: Column | str, digits: int = 2) -> Column:
     """Round a double to `digits` decimals, ties to even (3.125 -> 3.12)."""
+    col = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
     return F.rint(col.cast("double") * F.lit(scale)) / F.lit(scale)
 

@@ -247,7 +247,11 @@ def classify_feed(messages: DataFrame) -> DataFrame:
     Adds `reasons`, `accepted`, `has_product` (a non-empty product object),
     `quantity_present`, `amount_present`, the raw `value` and `envelope_key`.
     """
-    parsed = parse_feed(messages)
+    return classify_parsed(parse_feed(messages))
+
+
+def classify_parsed(parsed: DataFrame) -> DataFrame:
+    """`classify_feed` on what `parse_feed` gives."""
     return parsed.select(
         *typed_columns(),
         F.col("value"),
@@ -259,6 +263,23 @@ def classify_feed(messages: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.size("reasons") == 0)
 
 
+def repair_products(rejected: DataFrame, products: DataFrame) -> DataFrame:
+    """Rejected messages that the catalogue makes acceptable, classified anew.
+
+    A name, category or price that a message's product lacks is taken from the
+    catalogue's row with its id. Values that are there stay, so a message with
+    any other fault gives no row.
+    """
+    known = products.select(F.col("product_id").alias("_id"), F.struct(
+        F.col("product_name").alias("name"), "category", F.col("price").cast("string").alias("price")).alias("_stored"))
+    found = parse_feed(rejected).join(known, F.col("_p.id") == F.col("_id"))
+    fill = lambda name: F.coalesce(F.col(f"_p.{name}"), F.col(f"_stored.{name}"))
+    price = F.when(F.col("_p.price").isNull(), F.col("_stored.price").cast("double")).otherwise(F.col("_k.product.price"))
+    completed = F.struct(F.col("_p.id").alias("id"), *[fill(x).alias(x) for x in ("name", "category", "price")])
+    return classify_parsed(found.withColumns(
+        {"_k": F.col("_k").withField("product.price", price), "_p": completed})).where("accepted")
+
+
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset); rows equal in those two are copies,
     so dropping duplicate rows is enough (a code-generated hash aggregate)."""

@@ -87,38 +87,31 @@ def first_transactions(classified: DataFrame) -> DataFrame:
     return firsts.select(*schemas.TRANSACTIONS.fieldNames())
 
 
-def not_stored(rows: DataFrame, stored: DataFrame, key: str, broadcast_keys: bool = False) -> DataFrame:
+def not_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows whose key is absent from `stored` (only the key column is read).
 
-    The stored keys that a batch could collide with are found first with a
-    semi join of the (large) stored keys against the batch's (small) keys,
-    then removed with an anti join against that small result. With
-    `broadcast_keys`, the batch's keys are broadcast, so the stored keys are
-    only scanned and probed where they lie, never shuffled; callers set it
-    after checking the batch's size. Otherwise both sides are shuffled.
+    The stored keys that the rows could collide with are found first, with a
+    semi join, and then removed with an anti join against that small result.
+    Spark broadcasts the rows' keys where it knows them to be few, which it
+    does if `rows` are cached, so the stored keys are then only scanned.
     """
-    candidates = rows.select(key)
-    if broadcast_keys:
-        candidates = F.broadcast(candidates)
-    found = stored.select(key).join(candidates, key, "left_semi")
+    found = stored.select(key).join(rows.select(key), key, "left_semi")
     return rows.join(found, key, "left_anti")
 
 
-def ingest_events(classified: DataFrame, stored_events: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+def ingest_events(classified: DataFrame, stored_events: DataFrame) -> DataFrame:
     """New events table rows: first accepted message per event id not yet stored."""
-    return not_stored(first_events(classified), stored_events, "event_id", broadcast_keys)
+    return first_events(classified).join(stored_events.select("event_id"), "event_id", "left_anti")
 
 
-def ingest_products(classified: DataFrame, stored_products: DataFrame,
-                    broadcast_keys: bool = False) -> DataFrame:
+def ingest_products(classified: DataFrame, stored_products: DataFrame) -> DataFrame:
     """New catalogue rows: first accepted product per product id not yet stored."""
-    return not_stored(first_products(classified), stored_products, "product_id", broadcast_keys)
+    return first_products(classified).join(stored_products.select("product_id"), "product_id", "left_anti")
 
 
-def ingest_transactions(classified: DataFrame, stored_transactions: DataFrame,
-                        broadcast_keys: bool = False) -> DataFrame:
+def ingest_transactions(classified: DataFrame, stored_transactions: DataFrame) -> DataFrame:
     """New transaction rows: first accepted purchase per TXN_ id not yet stored."""
-    return not_stored(first_transactions(classified), stored_transactions, "transaction_id", broadcast_keys)
+    return first_transactions(classified).join(stored_transactions.select("transaction_id"), "transaction_id", "left_anti")
 
 
 def counter_deltas(new_events: DataFrame) -> DataFrame:

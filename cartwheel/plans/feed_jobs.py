@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import activity, feed, ingest, sales
+from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
 from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources.store import ShopStore, day_batch_id
 from cartwheel.sources.tables import ShopTables
@@ -79,6 +80,16 @@ def ingest_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out)
 
 
+def recover_rejects(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed, then repair rejected messages whose product lacks
+    details that the catalogue has, and merge those too. Returns the events
+    that this adds; their sales and daily counts are added with them, and the
+    messages leave the quarantine."""
+    store, batch = merge_feed(spark, tables_dir, store_dir)
+    store.recover_rejects(f"recovered-{batch}")
+    return store.batch_rows("events", f"recovered-{batch}")
+
+
 def backfill_feed(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replay the feed one ingest day at a time, oldest first.
 
@@ -214,8 +225,6 @@ def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the feed reports above, appended to the
 # feed rules' classification prefix; used by the tests as an oracle.
 def _accepted_sql(tail: str) -> str:
-    from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
-
     return (CLASSIFIED_FEED_SQL
             + ", accepted AS (SELECT * FROM classified WHERE NOT coalesce(rejected, false))\n" + tail)
 
@@ -323,3 +332,26 @@ SELECT product_id, page_views, purchases,
             ELSE round_even(purchases::DOUBLE / page_views * 100 * 100, 0) / 100 END AS conversion_rate
 FROM per_product
 """)
+
+# Completes the products of rejected messages from the catalogue and applies the feed rules again.
+RECOVER_REJECTS_SQL = f"""
+WITH judged AS ({CLASSIFIED_FEED_SQL} SELECT * FROM classified),
+catalogue AS (
+  SELECT product_id AS id, product_name AS name, category, price FROM shop_products
+  UNION ALL
+  (SELECT DISTINCT ON (product_id) product_id, product_name, product_category, product_price
+   FROM judged WHERE has_product AND NOT coalesce(rejected, false)
+     AND product_id NOT IN (SELECT product_id FROM shop_products)
+   ORDER BY product_id, ingest_ts, partition, "offset")),
+event_messages AS (
+  SELECT j.key, j.partition, j."offset", j.ingest_ts, json_merge_patch(j.value::JSON, json_object('product',
+           json_merge_patch(CASE WHEN j.product_name IS NULL THEN json_object('name', c.name) ELSE '{{}}'::JSON END,
+                            CASE WHEN j.product_category IS NULL THEN json_object('category', c.category) ELSE '{{}}'::JSON END,
+                            CASE WHEN j.price_text IS NULL THEN json_object('price', c.price) ELSE '{{}}'::JSON END)))::VARCHAR AS value
+  FROM judged j JOIN catalogue c ON j.product_id = c.id WHERE coalesce(j.rejected, false) AND j.has_product),
+repaired AS ({CLASSIFIED_FEED_SQL} SELECT * FROM classified WHERE NOT coalesce(rejected, false))
+SELECT DISTINCT ON (event_id) event_id, event_type, ts, user_id, session_id, ingest_ts AS created_at FROM repaired
+WHERE event_id NOT IN (SELECT event_id FROM shop_events)
+  AND event_id NOT IN (SELECT event_id FROM judged WHERE NOT coalesce(rejected, false))
+ORDER BY event_id, ingest_ts, partition, "offset"
+"""

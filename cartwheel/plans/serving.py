@@ -7,10 +7,12 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import round_half_even
 from cartwheel.operators import activity, sales
 from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources import feed_files
@@ -25,7 +27,12 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop_metrics, sales_by_category, top_products and daily_metrics. Returns
     the sales_by_category view queried through SQL.
     """
-    tables = read_tables(spark, tables_dir)
+    register_tables(read_tables(spark, tables_dir))
+    return spark.sql("SELECT * FROM sales_by_category")
+
+
+def register_tables(tables: dict[str, DataFrame]) -> None:
+    """Register the four tables, stored or merged, and the reports on them."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     sales.sales_by_category(tables["shop_transactions"], tables["shop_products"]) \
@@ -33,7 +40,6 @@ def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales.top_products(tables["shop_transactions"], tables["shop_products"]) \
         .createOrReplaceTempView("top_products")
     activity.daily_metrics(tables["shop_events"]).createOrReplaceTempView("daily_metrics")
-    return spark.sql("SELECT * FROM sales_by_category")
 
 
 def as_records(panel: str, df: DataFrame) -> DataFrame:
@@ -119,6 +125,26 @@ def dashboard_panels(events: DataFrame, products: DataFrame, transactions: DataF
     return out
 
 
+def dashboard_values(events: DataFrame, products: DataFrame, transactions: DataFrame, as_of) -> DataFrame:
+    """Every number on the dashboard at one as_of: panel, item, metric, value."""
+    top = sales.top_products(transactions, products).select(
+        F.col("product_id").alias("item"), F.col("total_sales").alias("sales"), F.col("total_quantity").alias("quantity"),
+        round_half_even("total_revenue").alias("revenue"))
+    panels = {
+        "summary": activity.summary_metrics(events, transactions, as_of).withColumn("item", F.lit("")),
+        "timeline": activity.hourly_timeline(events, as_of).withColumn(
+            "item", F.date_format("hour", "yyyy-MM-dd HH:mm:ss")).drop("hour"),
+        "top_products": top,
+        "categories": sales.category_metrics(transactions, products).withColumnRenamed("category", "item"),
+        "event_types": activity.event_type_distribution(events, as_of).withColumnRenamed("type", "item"),
+    }
+    values = [
+        rows.select(F.lit(panel).alias("panel"), "item", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in rows.columns if c != "item"])))
+        for panel, rows in panels.items()]
+    return reduce(DataFrame.unionByName, values)
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF,
                       out_dir: str | None = None) -> DataFrame:
     """One dashboard refresh: every panel at one as_of, published as JSON."""
@@ -146,7 +172,11 @@ def analysis_report(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF) ->
     user behaviour, conversion funnel and rate, revenue by hour and totals,
     category performance, and cohort retention."""
     t = ShopTables(tables_dir)
-    events, products, transactions = t.events(spark), t.products(spark), t.transactions(spark)
+    return analysis_panels(t.events(spark), t.products(spark), t.transactions(spark), as_of)
+
+
+def analysis_panels(events: DataFrame, products: DataFrame, transactions: DataFrame, as_of) -> DataFrame:
+    """The reports of `analysis_report` over stored or merged tables."""
     parts = [
         as_records("user_behavior", activity.user_behavior(events, as_of)),
         as_records("conversion_funnel", activity.conversion_funnel(events, as_of)),

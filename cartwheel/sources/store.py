@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from cartwheel import schemas
+from cartwheel.functions.columns import as_timestamp
 from cartwheel.operators import feed, ingest
 from cartwheel.sources.tables import ShopTables
 
@@ -50,6 +51,8 @@ COUNTER_DELTAS = T.StructType([
     T.StructField("metric_date", schemas.DATE),
     T.StructField("metric_value", schemas.COUNTER),
 ])
+RECOVERED = T.StructType([T.StructField("partition", schemas.INT), T.StructField("offset", schemas.LONG)])
+MESSAGE = ["partition", "offset"]
 
 TABLES = {
     "events": schemas.EVENTS,
@@ -57,14 +60,16 @@ TABLES = {
     "transactions": schemas.TRANSACTIONS,
     "counter_deltas": COUNTER_DELTAS,
     "quarantine": schemas.QUARANTINE,
+    "recovered": RECOVERED,
     "ingest_stats": STATS,
     "_commits": COMMITS,
 }
 HISTORY = {"events": "shop_events", "products": "shop_products", "transactions": "shop_transactions"}
 
-# A batch adding at most this many candidate keys to a table has them
-# broadcast to the scan of that table's stored keys (a few tens of MB of ids).
-MAX_BROADCAST_KEYS = 1_000_000
+# What the merge needs of a classified message.
+KEPT = ["partition", "offset", "ingest_ts", "envelope_key", "value", "reasons", "accepted", "event_id", "event_type", "ts",
+        "user_id", "session_id", "has_product", "product_id", "product_name", "product_category", "product_price",
+        "quantity", "quantity_present", "total_amount", "amount_present", "payment_method"]
 
 
 def _with_write(schema: T.StructType) -> T.StructType:
@@ -173,7 +178,9 @@ class ShopStore:
         return ingest.merge_counter(self.base.metrics(self.spark), deltas)
 
     def quarantine(self, writes: list[str] | None = None) -> DataFrame:
-        return self.added("quarantine", writes).drop("batch_id")
+        """Rejected messages that were not recovered since, once each."""
+        writes = self.committed_writes() if writes is None else writes
+        return self.added("quarantine", writes).drop("batch_id").join(self.added("recovered", writes), MESSAGE, "left_anti")
 
     def ingest_stats(self, writes: list[str] | None = None) -> DataFrame:
         """Per committed batch: received, accepted, success %, running received
@@ -203,23 +210,40 @@ class ShopStore:
 
         Acceptance is decided once per message; each table then keeps the
         first accepted row per key among keys not in any committed batch or
-        the history. The attempt's folders are written first and its commit
-        row last. `derived` adds per-batch tables computed from the rows this
-        batch added (for example running report contributions); they are
-        written before the commit too, so they become visible with the batch.
+        the history, and the quarantine each rejected message it lacks. The
+        attempt's folders are written first and its commit row last. `derived`
+        adds per-batch tables computed from the rows this batch added (for
+        example running report contributions); they are written before the
+        commit too, so they become visible with the batch.
+        """
+        started = _now()
+        return self._merge(lambda writes: feed.classify_feed(messages), batch_id, derived, {
+            "quarantine": lambda classified, writes: feed.quarantined(classified).distinct().join(
+                self.added("quarantine", writes), MESSAGE, "left_anti"),
+            "ingest_stats": lambda classified, writes: _batch_stats(classified, started),
+        })
+
+    def recover_rejects(self, batch_id: str, derived: dict[str, Derivation] | None = None) -> bool:
+        """Merge the quarantined messages whose product the catalogue completes.
+
+        They leave the quarantine with the batch's commit. The ingest
+        statistics have counted them already and stay as they are.
         """
+        return self._merge(
+            lambda writes: feed.repair_products(self.quarantine(writes), self.products(writes)), batch_id, derived,
+            {"recovered": lambda classified, writes: classified.select(*MESSAGE).distinct()})
+
+    def _merge(self, classify: Callable[[list[str]], DataFrame], batch_id: str, derived: dict[str, Derivation] | None,
+               others: dict[str, Callable[[DataFrame, list[str]], DataFrame]]) -> bool:
         if SEPARATOR in batch_id:
             raise ValueError(f"batch ids may not contain {SEPARATOR!r}")
         writes = self.committed_writes()
         if batch_id in {batch_of(k) for k in writes}:
             return False
         key = f"{batch_id}{SEPARATOR}{uuid.uuid4().hex[:12]}"
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        classified = feed.classify_feed(messages).persist()
+        # Accepted messages go on without their text.
+        classified = classify(writes).withColumn("value", F.when(~F.col("accepted"), F.col("value"))).select(*KEPT).persist()
         try:
-            # Accepted messages bound every table's candidate keys: one count
-            # decides whether the keys are broadcast to the stored-key scans.
-            small = classified.where(F.col("accepted")).count() <= MAX_BROADCAST_KEYS
             firsts = {
                 "events": (ingest.first_events, "event_id"),
                 "products": (ingest.first_products, "product_id"),
@@ -230,18 +254,15 @@ class ShopStore:
             # written only after every one of them has succeeded.
             _run_together([
                 (lambda t=table, f=first_rows, k=key_column:
-                 self._write_new_rows(key, t, f(classified), k, writes, small))
+                 self._write_new_rows(key, t, f(classified), k, writes))
                 for table, (first_rows, key_column) in firsts.items()
             ])
             # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
-            added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key))
-                     for t in ("events", "products", "transactions")}
-            later = [
-                lambda: self._write(key, "counter_deltas", ingest.counter_deltas(added["events"])),
-                lambda: self._write(key, "quarantine", feed.quarantined(classified).distinct()),
-                lambda: self._write(key, "ingest_stats", _batch_stats(classified, started)),
-            ]
+            added = {t: self.spark.read.schema(TABLES[t]).parquet(self._path(t, key)) for t in firsts}
+            later = [lambda: self._write(key, "counter_deltas", ingest.counter_deltas(added["events"]))]
+            for table, rows in others.items():
+                later.append(lambda t=table, r=rows: self._write(key, t, r(classified, writes)))
             for name, derive in (derived or {}).items():
                 later.append(lambda n=name, d=derive: d(added).write.parquet(
                     f"{self.root}/derived/{n}/{WRITE}={key}"))
@@ -251,19 +272,16 @@ class ShopStore:
             classified.unpersist()
         return True
 
-    def _write_new_rows(self, write_key: str, table: str, firsts: DataFrame, key: str,
-                        writes: list[str], small: bool) -> None:
+    def _write_new_rows(self, write_key: str, table: str, firsts: DataFrame, key: str, writes: list[str]) -> None:
         """Write the first rows whose key is not stored yet.
 
-        The first rows (one per key) are cached so the key check and the
-        write share one aggregation; when they are few enough (`small`), their
-        keys are broadcast to the scan of the stored keys, which then is never
-        shuffled. Larger batches fall back to a shuffled join.
+        The first rows (one per key) are cached before the key check is
+        planned, so Spark knows their size when it chooses how to join.
         """
         firsts = firsts.persist()
         try:
-            new = ingest.not_stored(firsts, self.stored_keys(table, key, writes), key, small)
-            self._write(write_key, table, new)
+            firsts.count()
+            self._write(write_key, table, ingest.not_stored(firsts, self.stored_keys(table, key, writes), key))
         finally:
             firsts.unpersist()
 
@@ -271,10 +289,15 @@ class ShopStore:
         rows.select(*TABLES[table].fieldNames()).write.parquet(self._path(table, write_key))
 
     def _write_commit(self, write_key: str) -> None:
-        row = self.spark.range(1).select(F.current_timestamp().cast("timestamp_ntz").alias("committed_at"))
+        row = self.spark.range(1).select(as_timestamp(_now()).alias("committed_at"))
         row.coalesce(1).write.parquet(self._path("_commits", write_key))
 
 
+def _now() -> dt.datetime:
+    """The UTC time, whatever the session's zone."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _run_together(actions: list[Callable[[], None]]) -> None:
     """Run independent Spark actions from concurrent driver threads and
     re-raise the first failure once all have finished."""
@@ -295,7 +318,7 @@ def _batch_stats(classified: DataFrame, started: dt.datetime) -> DataFrame:
         F.count_if("accepted").alias("accepted"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
-        F.lit(started).cast("timestamp_ntz").alias("started_at"),
+        as_timestamp(started).alias("started_at"),
     ).where(F.col("received") > 0)
 
 
@@ -329,12 +352,13 @@ def compact_store(store: ShopStore, folder: str, derived: dict[str, T.StructType
     store.transactions(writes).write.parquet(f"{history}/shop_transactions.parquet")
     store.counter(writes).select(
         "metric_name", "metric_value", "metric_date",
-        F.current_timestamp().cast("timestamp_ntz").alias("created_at"),
+        as_timestamp(_now()).alias("created_at"),
     ).write.parquet(f"{history}/shop_metrics.parquet")
 
     compacted = ShopStore(spark, root, history)
     key = f"compacted{SEPARATOR}{uuid.uuid4().hex[:12]}"
-    compacted._write(key, "quarantine", store.quarantine(writes))
+    for table in ("quarantine", "recovered"):
+        compacted._write(key, table, store.added(table, writes))
     for name, schema in (derived or {}).items():
         store.derived(name, schema, writes).drop("batch_id").write.parquet(
             f"{root}/derived/{name}/{WRITE}={key}")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from cartwheel import schemas
 from cartwheel.functions.columns import is_exactly
 from cartwheel.operators import activity, feed, ingest, sales
+from cartwheel.plans import serving
 from cartwheel.plans.serving import as_records
 from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources import feed_files
@@ -185,11 +186,16 @@ def realtime_of(store: ShopStore) -> DataFrame:
         F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def _product_totals(store: ShopStore) -> DataFrame:
-    """Per product: stored history plus every batch's new sales."""
-    history = sales.per_product(store.base.transactions(store.spark)).select(
+def history_totals(store: ShopStore) -> DataFrame:
+    """Per product: sales, units and revenue of the stored history, which no batch changes."""
+    return sales.per_product(store.base.transactions(store.spark)).select(
         "product_id", "sales", F.col("quantity").cast("bigint").alias("quantity"),
         F.col("revenue").cast(REVENUE).alias("revenue"))
+
+
+def _product_totals(store: ShopStore, history: DataFrame | None = None) -> DataFrame:
+    """Per product: stored history plus every batch's new sales."""
+    history = history_totals(store) if history is None else history
     deltas = store.derived("product_sales", PRODUCT_SALES).drop("batch_id")
     return history.unionByName(deltas).groupBy("product_id").agg(
         F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity"),
@@ -206,9 +212,9 @@ def sales_of(store: ShopStore) -> DataFrame:
         F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def top_products_of(store: ShopStore, limit: int = 10) -> DataFrame:
+def top_products_of(store: ShopStore, limit: int = 10, history: DataFrame | None = None) -> DataFrame:
     catalogue = store.products().select("product_id", "product_name", "category")
-    joined = _product_totals(store).join(catalogue, "product_id")
+    joined = _product_totals(store, history).join(catalogue, "product_id")
     return joined.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(limit).select(
         "product_id", "product_name", "category",
         F.col("sales").alias("total_sales"), F.col("quantity").alias("total_quantity"),
@@ -282,6 +288,34 @@ def stream_snapshot(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF) -> D
     return spark.read.schema("panel STRING, record STRING").json(snapshots[-1])
 
 
+def live_dashboard(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Ingest the feed as a stream and keep the dashboard current over what is merged.
+
+    Every micro-batch writes the hourly timeline and the top products anew,
+    each to a folder of its own. Once the feed is drained, all panels and the
+    analysis reports are published as JSON at one as_of, and the session's SQL
+    views read the merged tables. Returns the numbers of all panels.
+    """
+    out_dir = out_dir or new_work_dir(spark, "live-dashboard")
+    run = FeedStreamRun(spark, tables_dir)
+    totals = f"{out_dir}/history-totals"
+    history_totals(run.store).write.parquet(totals)
+
+    def refresh(store: ShopStore, batch_id: str) -> None:
+        folder = fresh_folder(spark, out_dir, batch_id)
+        activity.hourly_timeline(store.events(), as_of).write.parquet(f"{folder}/timeline")
+        top_products_of(store, history=spark.read.parquet(totals)).write.parquet(f"{folder}/top_products")
+
+    store = run.run({"product_sales": product_sales_delta}, refresh)
+    events, products, transactions = store.events(), store.products(), store.transactions()
+    serving.register_tables({"shop_events": events, "shop_products": products, "shop_transactions": transactions,
+                             "shop_metrics": store.counter()})
+    published = fresh_folder(spark, out_dir, "published")
+    serving.dashboard_panels(events, products, transactions, as_of).write.partitionBy("panel").json(f"{published}/dashboard")
+    serving.analysis_panels(events, products, transactions, as_of).write.partitionBy("panel").json(f"{published}/analysis")
+    return serving.dashboard_values(events, products, transactions, as_of)
+
+
 def read_event_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Subscribe to the raw feed from the earliest position with the declared
     envelope schema; every message is delivered as received (here into a

@@ -20,6 +20,7 @@ CASES = [
     ("merged_summary_metrics", feed_jobs.merged_summary_metrics, feed_jobs.MERGED_SUMMARY_METRICS_SQL),
     ("backfill_feed", feed_jobs.backfill_feed, feed_jobs.BACKFILL_FEED_SQL),
     ("product_conversion", feed_jobs.product_conversion, feed_jobs.PRODUCT_CONVERSION_SQL),
+    ("recover_rejects", feed_jobs.recover_rejects, feed_jobs.RECOVER_REJECTS_SQL),
 ]
 
 

@@ -36,8 +36,7 @@ def test_rerun_adds_nothing(spark, sf_small, one_batch):
         assert store.batch_rows(table, "again").count() == 0
     assert not store.merge_batch(ShopTables(sf_small).messages(spark), "whole")
     after = snapshot(store)
-    assert {k: v for k, v in after.items() if k != "quarantine"} == \
-        {k: v for k, v in before.items() if k != "quarantine"}
+    assert after == before
 
 
 def test_day_slices_equal_one_batch(spark, sf_small, one_batch, tmp_path):
@@ -99,8 +98,7 @@ def test_replaying_the_feed_changes_nothing(spark, sf_small, one_batch, tmp_path
     replay.store = store
     replay.run()
     after = snapshot(store)
-    assert {k: v for k, v in after.items() if k != "quarantine"} == \
-        {k: v for k, v in before.items() if k != "quarantine"}
+    assert after == before
 
 
 def test_compaction_then_more_batches_equals_one_batch(spark, sf_small, one_batch, tmp_path):
