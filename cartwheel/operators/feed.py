@@ -24,7 +24,8 @@ ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 # The wire fields whose JSON type matters: text is not a number here, and a
 # product sent as text is not an object, whatever the text holds.
-WIRE_KINDS = ("event_id DOUBLE, quantity DOUBLE, total_amount DOUBLE, results_count DOUBLE, "
+# A mismatch is slow to parse, so only fields that rarely have another type are here.
+WIRE_KINDS = ("quantity DOUBLE, total_amount DOUBLE, results_count DOUBLE, "
               "product STRUCT<id: STRING, price: DOUBLE>")
 
 STRICT_JSON = {
@@ -88,7 +89,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     product_text = F.col("_w.product")
     product_is_object = F.col("_k.product").isNotNull()
     present = product_text.isNotNull() & ~(
-        product_is_object & (F.regexp_replace(product_text, r"\s", "") == F.lit("{}")))
+        product_is_object & (F.size(F.json_object_keys(product_text)) == 0))
     return parsed.select(
         "*",
         _once(
@@ -101,6 +102,11 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     )
 
 
+def is_text(name: str) -> Column:
+    """The wire field is a JSON text, not a number or anything else."""
+    return F.coalesce(F.schema_of_variant(F.from_json("value", f"{name} VARIANT")[name]) == "STRING", F.lit(False))
+
+
 def has_key(name: str) -> Column:
     return F.coalesce(F.array_contains(F.col("_keys"), F.lit(name)), F.lit(False))
 
@@ -337,7 +343,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Event ids (texts, not numbers) carried by two or more distinct envelopes, and how many
     different texts those envelopes hold (compared by SHA-256 of the text)."""
     parsed = parse_feed(messages)
-    carried = parsed.where(F.col("_object") & F.col("_w.event_id").isNotNull() & F.col("_k.event_id").isNull()).select(
+    carried = parsed.where(F.col("_object") & is_text("event_id")).select(
         "partition", "offset", F.col("_w.event_id").alias("event_id"), "ingest_ts",
         F.sha2(F.col("value"), 256).alias("digest")).distinct()
     per_id = carried.groupBy("event_id").agg(

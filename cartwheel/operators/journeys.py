@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import WHITESPACE_CHARS, is_exactly
 from cartwheel.operators import ingest
-from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
+from cartwheel.operators.feed import CLASSIFIED_FEED_SQL, is_text
 
 
 def feed_events(classified: DataFrame, *columns: str | Column) -> DataFrame:
@@ -79,12 +79,10 @@ def referrer_revenue(classified: DataFrame) -> DataFrame:
 def search_report(classified: DataFrame) -> DataFrame:
     """Per search text, whatever its case and white space: searches, those
     that found nothing and those that a purchase followed in their session."""
-    asked = F.from_json("value", "search_query VARIANT")["search_query"]
-    is_text = F.coalesce(F.schema_of_variant(asked) == "STRING", F.lit(False))
     single = F.regexp_replace(F.lower("search_query"), f"[{WHITESPACE_CHARS}]+", " ")
     is_search = is_exactly("event_type", "search")
     rows = feed_events(classified, "event_type", "ts", "session_id", "results_count",
-                       F.when(is_search & is_text, F.btrim(single)).alias("query")).where(
+                       F.when(is_search & is_text("search_query"), F.btrim(single)).alias("query")).where(
         is_search | is_exactly("event_type", "purchase"))
     bought = F.max(F.when(~is_search, F.col("ts"))).over(Window.partitionBy("session_id"))
     return rows.withColumn("bought", bought).where(is_search & (F.col("query") != "")).groupBy("query").agg(

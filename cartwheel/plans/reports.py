@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import activity, alerts, feed, ingest, journeys, refunds, sales, sketches
+from cartwheel.operators import activity, alerts, feed, ingest, journeys, recommend, refunds, sales, sketches
 from cartwheel.sources.tables import ShopTables
 
 STORED_AS_OF = "2026-11-30 12:00:00"
@@ -133,6 +133,12 @@ def metric_alerts(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF, days
     return alerts.metric_alerts(t.events(spark), t.transactions(spark), as_of, days, limit)
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten catalogue products for each buyer that they have not bought yet."""
+    t = _t(tables_dir)
+    return recommend.recommend_products(t.transactions(spark), t.events(spark), t.products(spark))
+
+
 # Sessions in the feed.
 
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
