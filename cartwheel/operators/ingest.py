@@ -185,8 +185,10 @@ def check_integrity(events: DataFrame, products: DataFrame, transactions: DataFr
         )
 
     def dangling(fk: str, parent: DataFrame, check: str) -> DataFrame:
+        # Each id is looked up once, however many transactions share it.
         rows = transactions.where(F.col(fk).isNotNull()).select("transaction_id", fk)
-        missing = rows.join(parent.select(fk), fk, "left_anti")
+        unknown = rows.select(fk).distinct().join(parent.select(fk), fk, "left_anti")
+        missing = rows.join(unknown, fk, "left_semi")
         return (
             missing.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(check).alias("check"), F.lit("shop_transactions").alias("table_name"),

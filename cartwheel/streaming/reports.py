@@ -10,6 +10,8 @@ HyperLogLog sketch where an estimate is enough.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,6 +195,24 @@ def history_totals(store: ShopStore) -> DataFrame:
         F.col("revenue").cast(REVENUE).alias("revenue"))
 
 
+def written_history_totals(store: ShopStore) -> DataFrame:
+    """`history_totals` computed once, for reports that every micro-batch renews."""
+    out = fresh_folder(store.spark, store.root, "history-totals")
+    history_totals(store).write.parquet(out)
+    return store.spark.read.parquet(out)
+
+
+def renewing(results: dict[str, Callable[[ShopStore], DataFrame]], out_dir: str | None = None):
+    """A callback that writes each result anew after every micro-batch, to
+    <folder of the batch>/<name> below `out_dir` or the store's results."""
+    def write(store: ShopStore, batch_id: str) -> None:
+        folder = fresh_folder(store.spark, out_dir or f"{store.root}/results", batch_id)
+        for name, result in results.items():
+            result(store).write.parquet(f"{folder}/{name}")
+
+    return write
+
+
 def _product_totals(store: ShopStore, history: DataFrame | None = None) -> DataFrame:
     """Per product: stored history plus every batch's new sales."""
     history = history_totals(store) if history is None else history
@@ -202,10 +222,10 @@ def _product_totals(store: ShopStore, history: DataFrame | None = None) -> DataF
         F.sum("revenue").cast(REVENUE).alias("revenue"))
 
 
-def sales_of(store: ShopStore) -> DataFrame:
+def sales_of(store: ShopStore, history: DataFrame | None = None) -> DataFrame:
     """Category sales over stored and new transactions, against the catalogue
     as grown by the feed (products first seen in the feed count)."""
-    joined = _product_totals(store).join(store.products().select("product_id", "category"), "product_id")
+    joined = _product_totals(store, history).join(store.products().select("product_id", "category"), "product_id")
     return joined.groupBy("category").agg(
         F.sum("sales").alias("transactions"),
         F.sum("quantity").cast("bigint").alias("quantity"),
@@ -231,8 +251,9 @@ def approx_hourly_users_of(store: ShopStore) -> DataFrame:
 
 
 def stream_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per clock hour of newly ingested events: events, exact users, purchases."""
-    return timeline_of(_run(spark, tables_dir, {"hourly_users": hourly_users_delta}))
+    """Per clock hour of newly ingested events: events, exact users, purchases.
+    Every micro-batch renews the results table."""
+    return timeline_of(_run(spark, tables_dir, {"hourly_users": hourly_users_delta}, renewing({"timeline": timeline_of})))
 
 
 def stream_event_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,9 +272,13 @@ def stream_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Category sales kept current over stored and newly ingested sales; the
-    top products are kept alongside from the same per-product totals."""
-    return sales_of(_run(spark, tables_dir, {"product_sales": product_sales_delta}))
+    """Category sales over stored and newly ingested sales. Every micro-batch
+    renews them and the top products, both from the same totals per product."""
+    run = FeedStreamRun(spark, tables_dir)
+    history = written_history_totals(run.store)
+    current = lambda store: sales_of(store, history)
+    return current(run.run({"product_sales": product_sales_delta}, renewing(
+        {"sales": current, "top_products": lambda store: top_products_of(store, history=history)})))
 
 
 def stream_top_products(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
@@ -298,15 +323,10 @@ def live_dashboard(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF, out_d
     """
     out_dir = out_dir or new_work_dir(spark, "live-dashboard")
     run = FeedStreamRun(spark, tables_dir)
-    totals = f"{out_dir}/history-totals"
-    history_totals(run.store).write.parquet(totals)
-
-    def refresh(store: ShopStore, batch_id: str) -> None:
-        folder = fresh_folder(spark, out_dir, batch_id)
-        activity.hourly_timeline(store.events(), as_of).write.parquet(f"{folder}/timeline")
-        top_products_of(store, history=spark.read.parquet(totals)).write.parquet(f"{folder}/top_products")
-
-    store = run.run({"product_sales": product_sales_delta}, refresh)
+    history = written_history_totals(run.store)
+    store = run.run({"product_sales": product_sales_delta}, renewing({
+        "timeline": lambda store: activity.hourly_timeline(store.events(), as_of),
+        "top_products": lambda store: top_products_of(store, history=history)}, out_dir))
     events, products, transactions = store.events(), store.products(), store.transactions()
     serving.register_tables({"shop_events": events, "shop_products": products, "shop_transactions": transactions,
                              "shop_metrics": store.counter()})

@@ -103,7 +103,7 @@ def test_validate_is_presence_only(spark):
 
 
 def test_sanitize_order_of_steps(spark):
-    """NULs go first, then outer white space, then what exceeds the width, then white space at the cut."""
+    """NULs go first, then what exceeds the width, then outer white space, also at the cut."""
     cases = {
         "\r\n Cart/2.1 \x00\t": "Cart/2.1",
         "\x00": "",
