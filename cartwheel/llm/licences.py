@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spellings that licences use for the same word.
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "organisation": "organization",
-             "favour": "favor", "non infringement": "noninfringement", "copyright owner": "copyright holder"}
-
-WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
-DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
-IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
-OF THIS SOFTWARE."""
-KNOWN = {
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.\n""" + WARRANTY,
-    "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted.\n""" + WARRANTY,
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
-whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
-ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-}
+             "favour": "favor", "non infringement": "noninfringement", "copyright owner": "copyright holder", "https": "http"}
+
+# A first line that only names the licence, such as "The MIT License (MIT)".
+TITLE = r"\A\s*+[^\v]{0,40}licen[cs]e( \([^\v()]{1,20}\))?[ \t]*+(?=\v)"
+COPYRIGHT_LINE = r"(?m)^[^\w\v]*(copyright\h*(\(c\)|[©\d\[{<])|\(c\)\h*(copyright|\d)|©|all rights reserved)[^\v]*"
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+
+def known_licences() -> dict[str, str]:
+    """The texts in the folder licence_texts by SPDX name."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8")
+            for f in files("cartwheel.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")}
 
 
 def canonical(text: Column) -> Column:
-    """The words of `text` in lower case and common spelling, without copyright lines."""
-    out = F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))),
-                           r"(?m)^\W*(copyright\s*(\(c\)|©|\d)|\(c\)|©|all rights reserved).*$", " ")
+    """The words of `text` in lower case and common spelling, without title and
+    copyright lines. Words of one character are left out, as they mostly number
+    the terms, which some copies do with bullets."""
+    out = F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), TITLE, "")
+    out = F.regexp_replace(out, COPYRIGHT_LINE, " ")
     out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    out = F.regexp_replace(out, r"(?<= )[\p{L}\p{N}] ", "")
     for spelling, common in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {spelling} "), F.lit(f" {common} "))
     return F.btrim(out)
@@ -45,9 +40,13 @@ def find_licences(docs: DataFrame, known: dict[str, str] | None = None) -> DataF
     """Per row of `docs`: doc_id, digest of its canonical text and licence, the
     name of the known licence that its whole text is, or null.
 
-    Null and empty texts are no licence. Other columns are ignored.
+    `known` has texts by name, by default those of known_licences. LAST_TERM and
+    what follows it, such as advice on how to apply the licence, may be missing. Null and empty texts are no licence. Other columns are ignored.
     """
-    names = docs.sparkSession.createDataFrame(list((KNOWN if known is None else known).items()), "licence string, text string")
+    names = docs.sparkSession.createDataFrame(
+        list((known_licences() if known is None else known).items()), "licence string, text string")
+    terms = F.substring_index("text", LAST_TERM, 1)
+    names = names.select("licence", F.explode(F.array("text", terms, F.concat(terms, F.lit(LAST_TERM)))).alias("text"))
     digest = F.sha2(canonical(F.col("text")), 256).alias("digest")
     names = names.where(canonical(F.col("text")) != "").groupBy(digest).agg(F.min("licence").alias("licence"))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), digest).join(names, "digest", "left").select(
