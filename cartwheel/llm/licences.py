@@ -14,6 +14,8 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "subli
 # A first line that only names the licence, such as "The MIT License (MIT)".
 TITLE = r"\A\s*+[^\v]{0,40}licen[cs]e( \([^\v()]{1,20}\))?[ \t]*+(?=\v)"
 COPYRIGHT_LINE = r"(?m)^[^\w\v]*(copyright\h*(\(c\)|[©\d\[{<])|\(c\)\h*(copyright|\d)|©|all rights reserved)[^\v]*"
+# Where a licence forbids advertising with the owner's name, which differs from copy to copy.
+OWNER = r"(?<=neither the name of )([^ ]+ ){1,15}?(?=nor )"
 LAST_TERM = "END OF TERMS AND CONDITIONS"
 
 
@@ -33,7 +35,7 @@ def canonical(text: Column) -> Column:
     out = F.regexp_replace(out, r"(?<= )[\p{L}\p{N}] ", "")
     for spelling, common in SPELLINGS.items():
         out = F.replace(out, F.lit(f" {spelling} "), F.lit(f" {common} "))
-    return F.btrim(out)
+    return F.btrim(F.regexp_replace(out, OWNER, "the copyright holder "))
 
 
 def find_licences(docs: DataFrame, known: dict[str, str] | None = None) -> DataFrame:

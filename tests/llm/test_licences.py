@@ -32,8 +32,9 @@ def test_titles_owners_bullets_and_missing_advice(spark):
     assert found(spark, [
         "The MIT License (MIT)\n\nCopyright © 2020 Someone\n\n" + known["MIT"],
         "BSD 3-Clause License\n\n(c) 2020 Someone\nAll rights reserved.\n\n" + bullets,
+        bullets.replace("name of the copyright holder nor", "name of Someone & Sons, Inc. nor"),
         known["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone"),
         known["Apache-2.0"].split(LAST_TERM)[0] + LAST_TERM,
         known["Apache-2.0"].split(LAST_TERM)[0],
         "MIT License\n", "\n" * 200_000 + "a " * 200_000, known["MIT"].replace("free of charge", "for a small charge"),
-    ]) == ["MIT", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "Apache-2.0", None, None, None]
+    ]) == ["MIT", "BSD-3-Clause", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "Apache-2.0", None, None, None]
