@@ -67,7 +67,7 @@ def questions(block: int, n_buckets: int, names: np.ndarray, docs: np.ndarray |
     whether a smaller doc_id elsewhere has it, and all 64 bits are sent beside
     those that the bucket implies. `kept` comes back unchanged with the answers.
     """
-    edges = np.searchsorted(names, np.arange(n_buckets, dtype=np.uint64) * np.uint64(2**64 // n_buckets))
+    edges = np.searchsorted(names, np.array([b * 2**64 // n_buckets for b in range(n_buckets)], np.uint64))
     edges = np.append(edges, len(names))
     rows = [(block, b, names[i:j].astype(np.uint32 if docs is None else np.uint64).tobytes(),
              b"" if docs is None else docs[i:j].tobytes())

@@ -76,6 +76,13 @@ def test_bytes(spark, docs, length):
     assert sorted(map(repr, want)) == sorted(repr((*tuple(r)[:4], bytes(r.kept))) for r in got)
 
 
+def test_all_in_one_block(spark):
+    passage = " ".join(map(str, range(100, 170)))
+    small = frame(spark, [(1, passage), (2, "x " + passage), (3, "other")])
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_words(small).collect()) == [(1, 0), (2, 70), (3, 0)]
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_bytes(small).collect()) == [(1, 0), (2, 279), (3, 0)]
+
+
 def test_no_documents(spark):
     empty = frame(spark, [])
     assert remove_repeated_words(empty).count() == remove_repeated_bytes(empty).count() == 0
