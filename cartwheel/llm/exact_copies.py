@@ -28,20 +28,30 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     in group_size and share one verdict. A null doc_id is kept only where no
     copy has an id. Other columns are ignored.
     """
-    names = _names(*_numbered_blocks(docs, block_bytes))
+    names = _names(*_numbered_blocks(docs, block_bytes, F.monotonically_increasing_id()))
     groups = stored(names.groupBy("n_bytes", "name").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "copies")
     return names.join(groups, ["n_bytes", "name"]).select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256")
 
 
+def spare_copies(docs: DataFrame, key: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The column `key`, which differs between all rows, of all rows of `docs` but one of each text.
+
+    The row with the largest doc_id stays; one without an id only where no copy has one.
+    """
+    names = _names(*_numbered_blocks(docs, block_bytes, F.col(key)))
+    groups = stored(names.groupBy("n_bytes", "name").agg(F.max(F.struct("doc_id", "row")).alias("keep")), "copies")
+    return names.join(groups, ["n_bytes", "name"]).where(F.col("row") != F.col("keep.row")).select(F.col("row").alias(key))
+
+
 def mark(block: Column, attempt: int) -> Column:
     """A short stand-in for a block, with which its number finds its way back."""
     return F.struct(*[F.xxhash64(F.lit(2 * attempt + i), block).alias(f"h{i}") for i in range(2)])
 
 
-def _numbered_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' rows with the marks of their blocks, and the number of each mark.
+def _numbered_blocks(docs: DataFrame, block_bytes: int, row: Column) -> tuple[DataFrame, DataFrame]:
+    """The documents' rows, told apart by `row`, with the marks of their blocks, and the number of each mark.
 
     The distinct blocks are compared in full. Should two of them share a mark,
     all blocks are marked anew, so a mark never stands for two blocks.
@@ -56,7 +66,7 @@ def _numbered_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, Data
         if numbers.where("count > 1").isEmpty():
             break
     rows = stored(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
         F.sha2(body, 256).alias("text_sha256"), F.octet_length(body).alias("n_bytes"),
         F.transform(blocks, lambda b: mark(b, attempt)).alias("marks")), "block-marks")
     return rows, numbers.select("mark", "name")

@@ -34,13 +34,14 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(over_half.ravel(), bitorder="little").view(np.uint64)[0])
 
 
-def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and its fingerprint as a signed 64-bit integer."""
+def with_fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", key_type: str = "long") -> DataFrame:
+    """doc_id, `key` if it is another column, and the fingerprint as a signed 64-bit integer."""
+    columns = {"doc_id": "long", key: key_type}
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in tables:
             found = np.array([fingerprint(x.as_py(), shingle) for x in t["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([t["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(t[c] for c in columns), pa.array(found.view(np.int64))], [*columns, "fingerprint"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        batches, "doc_id long, fingerprint long")
+    return docs.selectExpr(*(f"cast({c} as {kind}) {c}" for c, kind in columns.items()), "cast(text as string) text").mapInArrow(
+        batches, ", ".join(f"{c} {kind}" for c, kind in columns.items()) + ", fingerprint long")

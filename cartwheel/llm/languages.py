@@ -57,14 +57,15 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     return LanguageModel([r.lang for r in found], np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, key: str | None = None) -> DataFrame:
     """Per row of `docs`: doc_id, lang_pred and score, the probability of that
     language among those learnt.
 
     A null text or one without a letter is UNKNOWN with score 0, as is every
-    text where no language was learnt. Whole texts are read; other columns are
-    ignored.
+    text where no language was learnt. Whole texts are read. The string column
+    `key` is returned too; others are ignored.
     """
+    keys = [key] if key else []
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(text: str | None) -> tuple[str, float]:
@@ -81,8 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for t in tables:
             found = [score(x.as_py()) for x in t["text"]]
             yield pa.RecordBatch.from_arrays([
-                t["doc_id"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+                t["doc_id"], pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
+                *(t[k] for k in keys)], ["doc_id", "lang_pred", "score", *keys])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(
-        batches, "doc_id long, lang_pred string, score double")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", *keys).mapInArrow(
+        batches, ", ".join(["doc_id long, lang_pred string, score double", *(f"{k} string" for k in keys)]))

@@ -35,7 +35,8 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
         F.least(most * F.col("source_size").cast("double"), F.col("weight") * F.col("rate")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
+                key: str | None = None) -> DataFrame:
     """Per row of `docs`: doc_id, size (its words), source_size, target (of its
     source), taken (the words that the mix takes, copies counted) and copies.
 
@@ -49,23 +50,25 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     less than one document.
 
     The draws depend on the doc_id, so reruns agree. A null text has size 0 and
-    a null source is a source of its own. Other columns are ignored.
+    a null source is a source of its own. The column `key` is returned too;
+    others are ignored.
     """
+    keys = [key] if key else []
     sized = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")), "sizes")
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), *keys), "sizes")
     targets = stored(source_targets(sized, weights, most), "targets")
     due = F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))
     rows = sized.join(targets.withColumnRenamed("source", "of"), F.expr("source <=> of")).withColumn(
         "due", F.when(F.col("source_size") > 0, due).otherwise(0.0)).select(
         "doc_id", "source", "size", "source_size", "target", "n_docs",
-        F.floor("due").alias("copies"), (F.col("due") - F.floor("due")).alias("share"))
+        F.floor("due").alias("copies"), (F.col("due") - F.floor("due")).alias("share"), *keys)
     open_rows = rows.where("share > 0 and size > 0")
     settled = [rows.where("not (share > 0 and size > 0)").drop("n_docs", "share")]
     most_docs = targets.agg(F.max("n_docs")).first()[0] or 0
     groups = GROUP
     while True:
-        rounded = stored(_settle(open_rows, groups), "rounding")
+        rounded = stored(_settle(open_rows, groups, keys), "rounding")
         settled.append(rounded.select(F.explode("settled").alias("x")).select("x.*"))
         open_rows = rounded.select("open.*")
         if groups >= most_docs:
@@ -75,13 +78,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
-    return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", *keys)
 
 
-def _settle(rows: DataFrame, per_group: int) -> DataFrame:
+def _settle(rows: DataFrame, per_group: int, keys: list[str]) -> DataFrame:
     """One step of the reduction: groups of documents, each with those settled and one still open."""
     group = F.pmod(F.xxhash64("doc_id", F.lit(per_group)), F.ceil(F.col("n_docs") / per_group))
-    doc = F.struct("size", "doc_id", "source", "source_size", "target", "n_docs", "copies", "share")
+    doc = F.struct("size", "doc_id", "source", "source_size", "target", "n_docs", "copies", "share", *keys)
     docs = F.sort_array(F.collect_list(doc), asc=False)
     steps = F.aggregate(
         F.slice("docs", 2, F.greatest(F.size("docs") - 1, F.lit(0))),

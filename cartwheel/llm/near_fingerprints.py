@@ -32,14 +32,29 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     lacks ids. Other columns are ignored.
     """
     prints = stored(with_fingerprints(docs, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
+    return _with_least(prints, F.col("doc_id"), max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("least").alias("component_id"))
+
+
+def spare_near_copies(docs: DataFrame, key: str, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """The string column `key`, which differs between all rows, of all rows of `docs` but one of each group of near copies.
+
+    The row with the smallest doc_id stays; one without an id only where the whole group lacks ids.
+    """
+    prints = stored(with_fingerprints(docs, shingle, key, "string"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("key"))
+    return _with_least(prints, order, max_bits).where(F.col(key) != F.col("least.key")).select(key)
+
+
+def _with_least(prints: DataFrame, value: Column, max_bits: int) -> DataFrame:
+    """`prints` with the least `value` among all rows that links of at most `max_bits` differing bits reach."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(value).alias("least"))
     roots = components(near_pairs(distinct.select("fingerprint"), max_bits))
     rooted = stored(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
                     .withColumn("root", F.coalesce("root", "fingerprint")), "roots")
-    named = stored(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "components")
-    found = stored(rooted.join(named, "root").select("fingerprint", "component_id"), "memberships")
-    return prints.join(found, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    named = stored(rooted.groupBy("root").agg(F.min("least").alias("least")), "components")
+    found = stored(rooted.drop("least").join(named, "root").select("fingerprint", "least"), "memberships")
+    return prints.join(found, "fingerprint")
 
 
 def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:

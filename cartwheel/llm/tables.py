@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 import tempfile
 from functools import lru_cache
@@ -9,6 +10,7 @@ from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import cartwheel
 from cartwheel.session import new_work_dir
@@ -35,3 +37,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """`rows` with row_key, a string that differs between all rows and stays the same each time they are read.
+
+    It names a row's place in its file. Rows that are not a Parquet table just
+    as it was read are stored first.
+    """
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    if not re.fullmatch(r"Relation \S*\[.*\] parquet\s*", plan):
+        rows = stored(rows, "rows")
+    return rows.withColumn("row_key", F.concat_ws(
+        " ", F.col("_metadata.row_index").cast("string"), F.xxhash64("_metadata.file_path").cast("string")))

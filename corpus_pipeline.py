@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, tables_dir) and works on all that the
 one before it kept. All but the last return the columns of `docs`; the last
-returns the place of each piece of a document in the training sequences.
+returns the place of each piece of a document in the training sequences. Rows
+are told apart by their place in storage, so a doc_id may be null or repeated.
 """
 
 from __future__ import annotations
@@ -10,38 +11,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.exact_copies import exact_copies
+from cartwheel.llm.exact_copies import spare_copies
 from cartwheel.llm.jobs import tokenizer_file
 from cartwheel.llm.languages import UNKNOWN, identify_languages, learn_languages
 from cartwheel.llm.mixing import mix_sources
-from cartwheel.llm.near_fingerprints import near_duplicate_groups
+from cartwheel.llm.near_fingerprints import spare_near_copies
 from cartwheel.llm.packing import pack
-from cartwheel.llm.tables import read_table, stored
+from cartwheel.llm.tables import read_table, stored, with_row_keys
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised."""
-    found = identify_languages(docs, learn_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    model, keyed = learn_languages(docs), with_row_keys(docs)
+    return _without(keyed, identify_languages(keyed, model, "row_key").where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without(docs, exact_copies(docs).where("not kept"))
+    keyed = with_row_keys(docs)
+    return _without(keyed, spare_copies(keyed, "row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    keyed = with_row_keys(docs)
+    return _without(keyed, spare_near_copies(keyed, "row_key"))
 
 
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out or repeat documents until the sources have their weights.
 
     The numbers of copies grow with the documents, so they are never broadcast.
+    Draws depend on id and text, so documents without an id are drawn one by one.
     """
-    copies = stored(mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "copies")
-    return docs.join(copies.hint("merge"), "doc_id").withColumn(
+    keyed = with_row_keys(docs)
+    drawn = mix_sources(keyed.withColumn("doc_id", F.xxhash64("doc_id", "text")), key="row_key")
+    copies = stored(drawn.where("copies > 0").select("row_key", "copies"), "copies")
+    return keyed.join(copies.hint("merge"), "row_key").withColumn(
         "copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
@@ -66,6 +72,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, tables_dir)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """`docs` without the ids of `dropped`; rows without an id stay."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `keyed` whose keys are not in `dropped`, without their keys."""
+    return keyed.join(stored(dropped.select("row_key"), "dropped"), "row_key", "left_anti").drop("row_key")
