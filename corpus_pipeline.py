@@ -21,8 +21,14 @@ from cartwheel.llm.tables import read_table, stored, with_row_keys
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised."""
-    model, keyed = learn_languages(docs), with_row_keys(docs)
+    """Drop documents in which no language is recognised.
+
+    Where no document says its language, those with a letter stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    keyed = with_row_keys(docs)
     return _without(keyed, identify_languages(keyed, model, "row_key").where(F.col("lang_pred") == UNKNOWN))
 
 

@@ -18,9 +18,10 @@ def run_stage(request, spark):
     return run
 
 
-def test_only_texts_without_letters_go(run_stage):
+@pytest.mark.parametrize("lang", ["en", None])
+def test_only_texts_without_letters_go(run_stage, lang):
     docs = [(1, "some words"), (1, "123"), (None, "more words"), (None, "?"), (2, None)]
-    assert run_stage(corpus_pipeline.keep_known_languages, docs) == [(1, "some words"), (None, "more words")]
+    assert run_stage(corpus_pipeline.keep_known_languages, docs, lang) == [(1, "some words"), (None, "more words")]
 
 
 @pytest.mark.parametrize("stage, kept_id", [(corpus_pipeline.drop_exact_copies, 7), (corpus_pipeline.drop_near_copies, 3)])
