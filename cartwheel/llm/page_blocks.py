@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -17,6 +18,22 @@ AROUND_NAMES = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " header login masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related replies"
     " search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+"""Tags that leave an open head open."""
+P_ENDS = (frozenset(["p"]), frozenset("td th caption button object table".split()))
+ITEM_PASSES = frozenset("address div p".split())
+ENDS = {
+    **dict.fromkeys(
+        "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+        " header hr main menu nav ol p pre section table ul".split(), [P_ENDS]),
+    **{tag: [(ended, (BLOCKS | SKIPPED) - ITEM_PASSES - ended), P_ENDS] for tag, ended in (
+        ("li", frozenset(["li"])), ("dt", frozenset(["dt", "dd"])), ("dd", frozenset(["dt", "dd"])))},
+    "option": [(frozenset(["option"]), frozenset(["select"]))],
+    **{tag: [(frozenset(ended.split()), frozenset(["table"]))] for tag, ended in (
+        ("td", "td th"), ("th", "td th"), ("tr", "caption tr td th"), ("thead", "caption thead tbody tfoot tr td th"),
+        ("tbody", "caption thead tbody tfoot tr td th"), ("tfoot", "caption thead tbody tfoot tr td th"))},
+}
+"""By tag: open elements that it ends where their end tags are left out, and those past which it ends none."""
 SPACE = re.compile(r"\s+")
 
 
@@ -38,6 +55,7 @@ class _Cutter(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, bool]] = []  # tag, around, inside
+        self.count: Counter[str] = Counter()  # of open tags
         self.text: list[str] = []
         self.links: list[str] = []
         self.in_link = self.skipped = 0
@@ -45,20 +63,21 @@ class _Cutter(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_block()
+        self.imply_ends(tag)
         if tag == "br":
             self.text.append(" ")
         elif tag == "a":
             self.in_link = 1
         elif tag in SKIPPED:
             self.skipped += 1
-            self.open.append((tag, *self.state()))
+            self.push(tag, *self.state())
         elif tag in BLOCKS and tag not in EMPTY:
             around, inside = self.state()
             names = re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
             hidden = any(k == "hidden" for k, _ in attrs)
             around |= tag in AROUND or tag == "header" and not inside or hidden or (
                 tag not in ("html", "body", "article", "main") and not AROUND_NAMES.isdisjoint(names))
-            self.open.append((tag, around, inside or tag in ("article", "main") or "main" in names))
+            self.push(tag, around, inside or tag in ("article", "main") or "main" in names)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -68,11 +87,37 @@ class _Cutter(HTMLParser):
         if tag in BLOCKS or tag in SKIPPED:
             for i in range(len(self.open) - 1, -1, -1):
                 if self.open[i][0] == tag:
-                    self.skipped -= sum(x[0] in SKIPPED for x in self.open[i:])
-                    del self.open[i:]
+                    self.close_from(i)
                     break
 
+    def imply_ends(self, tag):
+        """Close what the start of `tag` ends: a head, or elements like a paragraph or list item."""
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_from(len(self.open) - 1)
+        for ended, around in ENDS.get(tag, ()):
+            if any(self.count[x] for x in ended):
+                first = None
+                for i in range(len(self.open) - 1, -1, -1):
+                    if self.open[i][0] in around:
+                        break
+                    if self.open[i][0] in ended:
+                        first = i
+                if first is not None:
+                    self.close_from(first)
+
+    def push(self, tag, *state):
+        self.open.append((tag, *state))
+        self.count[tag] += 1
+
+    def close_from(self, i):
+        for tag, *_ in self.open[i:]:
+            self.skipped -= tag in SKIPPED
+            self.count[tag] -= 1
+        del self.open[i:]
+
     def handle_data(self, data):
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_from(len(self.open) - 1)
         if not self.skipped:
             self.text.append(data)
             if self.in_link:

@@ -53,3 +53,13 @@ def test_marks_and_links():
     assert [(b.text, b.words, b.link_density, b.around, b.inside) for b in found] == [
         ("a b c", 3, 2 / 3, False, True), ("d", 1, 0.0, True, False)]
     assert main_text("<article><style>p{}</style><p>x</p><form>y</form></article>", default_tree()) == "x"
+
+
+def test_end_tags_left_out():
+    text = lambda html: [(b.text, b.around) for b in page_blocks(html)]
+    assert text("<html><head><title>x</title><meta name=a><body><p>one<p>two") == [("one", False), ("two", False)]
+    assert text("<head><title>x</title>one") == [("one", False)]
+    assert text('<p class="share">a<p>b<div>c</div>') == [("a", True), ("b", False), ("c", False)]
+    assert text('<ul><li class="ad">a<ul><li>b</ul><li>c</ul>') == [("a", True), ("b", True), ("c", False)]
+    assert text('<dl><dt class="ad">a<dd>b</dl><table><tr class="ad"><td>c<tr><td class="ad">d<td>e</table>') == [
+        ("a", True), ("b", False), ("c", True), ("d", True), ("e", False)]
