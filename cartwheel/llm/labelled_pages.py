@@ -75,4 +75,14 @@ PAGES = """\
 -<div class="share">Share</div>
 -<div class="popup">Wait! Before you leave, have a look at our clocks for children, which are on sale until the end of the month.</div>
 -<div>Terms</div>
+
+-<div class="content no-sidebar"><nav>Home</nav>
++<article><h1>How to sharpen a plane</h1>
++<p>Lay the iron flat on a wet stone and draw it back and forth until the whole edge shines and a thin burr can be felt.</p>
++<p>Turn it over.</p></article>
+-<div class="sidebar">Stones, irons and planes from our own shop</div></div>
+
+-<div class="page with-sidebar"><div class="sidebar">Tides and winds for the week</div>
++<div><p>The ferry to the outer islands sails twice a day in summer and once in winter, unless the wind is stronger than eight.</p>
++<p>Tickets are sold on board, and bicycles travel free as long as there is room for them on the lower deck behind the cars.</p></div></div>
 """

@@ -54,7 +54,9 @@ class _Cutter(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, around, inside
+        self.open: list[tuple[str, bool, bool, int]] = []  # tag, around, inside, the last of `named` that holds it
+        self.named: list[int] = [0]  # by element with one of AROUND_NAMES the next such one around it; 0 is the page
+        self.holders: list[int] = []  # by block
         self.count: Counter[str] = Counter()  # of open tags
         self.text: list[str] = []
         self.links: list[str] = []
@@ -72,12 +74,14 @@ class _Cutter(HTMLParser):
             self.skipped += 1
             self.push(tag, *self.state())
         elif tag in BLOCKS and tag not in EMPTY:
-            around, inside = self.state()
+            around, inside, named = self.state()
             names = re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
             hidden = any(k == "hidden" for k, _ in attrs)
-            around |= tag in AROUND or tag == "header" and not inside or hidden or (
-                tag not in ("html", "body", "article", "main") and not AROUND_NAMES.isdisjoint(names))
-            self.push(tag, around, inside or tag in ("article", "main") or "main" in names)
+            around |= tag in AROUND or tag == "header" and not inside or hidden
+            if tag not in ("html", "body", "article", "main") and not AROUND_NAMES.isdisjoint(names):
+                self.named.append(named)
+                named = len(self.named) - 1
+            self.push(tag, around, inside or tag in ("article", "main") or "main" in names, named)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -123,16 +127,36 @@ class _Cutter(HTMLParser):
             if self.in_link:
                 self.links.append(data)
 
-    def state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def state(self) -> tuple[bool, bool, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0)
 
     def end_block(self):
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
             words = text.count(" ") + 1
-            self.blocks.append(Block(text, words, min(1.0, len(" ".join(self.links).split()) / words), *self.state()))
+            around, inside, named = self.state()
+            self.blocks.append(Block(text, words, min(1.0, len(" ".join(self.links).split()) / words), around, inside))
+            self.holders.append(named)
         self.text, self.links = [], []
 
+    def mark_named(self):
+        """Mark what stands in elements named like a menu or sidebar.
+
+        One that holds most of the page's article or main part, or most of a
+        page without these, is a wrapper like "no-sidebar" and marks nothing.
+        """
+        some_inside = any(b.inside for b in self.blocks)
+        held = [0] * len(self.named)
+        for block, named in zip(self.blocks, self.holders):
+            held[named] += block.words * (block.inside or not some_inside)
+        for i in range(len(held) - 1, 0, -1):
+            held[self.named[i]] += held[i]
+        around = [False]
+        for i in range(1, len(held)):
+            around.append(around[self.named[i]] or 2 * held[i] <= held[0])
+        for block, named in zip(self.blocks, self.holders):
+            block.around |= around[named]
+
 
 def page_blocks(html: str | None) -> list[Block]:
     """The page's texts in order, white space made single; scripts, styles and the like are no text."""
@@ -140,6 +164,7 @@ def page_blocks(html: str | None) -> list[Block]:
     cutter.feed(html or "")
     cutter.close()
     cutter.end_block()
+    cutter.mark_named()
     return cutter.blocks
 
 

@@ -56,10 +56,19 @@ def test_marks_and_links():
 
 
 def test_end_tags_left_out():
-    text = lambda html: [(b.text, b.around) for b in page_blocks(html)]
+    rest = "<div>the rest of the page, which is longer than all that stands before it</div>"
+    text = lambda html: [(b.text, b.around) for b in page_blocks(html + rest)][:-1]
     assert text("<html><head><title>x</title><meta name=a><body><p>one<p>two") == [("one", False), ("two", False)]
     assert text("<head><title>x</title>one") == [("one", False)]
     assert text('<p class="share">a<p>b<div>c</div>') == [("a", True), ("b", False), ("c", False)]
     assert text('<ul><li class="ad">a<ul><li>b</ul><li>c</ul>') == [("a", True), ("b", True), ("c", False)]
     assert text('<dl><dt class="ad">a<dd>b</dl><table><tr class="ad"><td>c<tr><td class="ad">d<td>e</table>') == [
         ("a", True), ("b", False), ("c", True), ("d", True), ("e", False)]
+
+
+def test_wrappers_named_after_a_sidebar():
+    page = ('<div class="content {}"><div class="sidebar">other news</div>'
+            "<article><p>Snow fell on the pass all night, and the first bus could only leave at noon.</p><p>It was full.</p></article></div>")
+    for name in ("no-sidebar", "with-sidebar"):
+        assert [b.around for b in page_blocks(page.format(name))] == [True, False, False]
+        assert main_text(page.format(name), default_tree()).count("\n") == 1
