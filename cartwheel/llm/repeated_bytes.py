@@ -59,7 +59,7 @@ class _Parse:
         """For each start in `at` the least trigger hash within the match.
 
         Equal matches have equal anchors. Gives the distinct anchors, how many
-        runs of starts have each, and the anchor of each start.
+        runs of adjacent starts have each, and the anchor of each start.
         """
         width = self.length - min(TRIGGER, self.length) + 1
         least, reach = self.triggers, 1
@@ -68,7 +68,7 @@ class _Parse:
             least = np.minimum(least[:-step], least[step:])
             reach += step
         least = least[at]
-        new = np.append(True, least[1:] != least[:-1])[:len(least)]
+        new = np.append(True, (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1))[:len(least)]
         names, which, count = np.unique(mixed(least[new]), return_inverse=True, return_counts=True)
         return names, count, which[np.cumsum(new) - 1]
 

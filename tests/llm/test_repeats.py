@@ -83,6 +83,12 @@ def test_all_in_one_block(spark):
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_bytes(small).collect()) == [(1, 0), (2, 279), (3, 0)]
 
 
+def test_short_neighbours(spark):
+    passage = " ".join(map(str, range(100, 113)))[:50]
+    got = remove_repeated_bytes(frame(spark, [(1, passage), (2, passage + "x")])).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 50)]
+
+
 def test_no_documents(spark):
     empty = frame(spark, [])
     assert remove_repeated_words(empty).count() == remove_repeated_bytes(empty).count() == 0
