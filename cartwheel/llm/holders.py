@@ -28,14 +28,14 @@ ANSWERED_DDL = "block int, bucket int, flags binary"
 
 
 class Blocks:
-    """Documents dealt into blocks by the hash of their id."""
+    """Documents dealt into blocks by the hash of their id and text, so ids may be null or repeated."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         self.n_blocks = size // block_bytes + 1
         self.n_buckets = self.n_blocks // 2 + 1
         self.rows = docs.select(
-            F.pmod(F.xxhash64("doc_id"), F.lit(self.n_blocks)).cast("int").alias("block"),
+            F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.n_blocks)).cast("int").alias("block"),
             F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def ask(self, questions: Callable[[int, pa.Table], pa.Table]) -> DataFrame:

@@ -89,6 +89,12 @@ def test_short_neighbours(spark):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (2, 50)]
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_equal_ids_fall_into_many_blocks(spark, doc_id):
+    rows = holders.Blocks(frame(spark, [(doc_id, f"text {i}") for i in range(100)]), 100).rows
+    assert rows.select("block").distinct().count() > 3
+
+
 def test_no_documents(spark):
     empty = frame(spark, [])
     assert remove_repeated_words(empty).count() == remove_repeated_bytes(empty).count() == 0
