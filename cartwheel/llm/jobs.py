@@ -18,9 +18,11 @@ from cartwheel.llm.main_text import extract_main_text
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_fingerprints import near_duplicate_groups
 from cartwheel.llm.near_vectors import near_vectors
+from cartwheel.llm.nearest import nearest_vectors
 from cartwheel.llm.packing import pack
 from cartwheel.llm.repeated_bytes import remove_repeated_bytes
 from cartwheel.llm.repeated_words import remove_repeated_words
+from cartwheel.llm.resampling import resample
 from cartwheel.llm.tables import read_table
 
 
@@ -90,3 +92,13 @@ def tokenizer_file() -> str:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of each document in training sequences of 4096 tokens."""
     return pack(read_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def resample_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th embedding among all others."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
