@@ -6,6 +6,7 @@ from cartwheel.functions.columns import (
     exact_ratio,
     in_trailing_window,
     is_exactly,
+    micros,
     percent,
     round_half_even,
     sanitize_text,
@@ -17,6 +18,7 @@ __all__ = [
     "exact_ratio",
     "in_trailing_window",
     "is_exactly",
+    "micros",
     "percent",
     "round_half_even",
     "sanitize_text",

@@ -31,6 +31,14 @@ def as_timestamp(value: str | dt.datetime | Column) -> Column:
     return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
+def micros(ts: str) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, whatever the session's zone."""
+    since = F.col(ts) - F.lit("1970-01-01").cast("timestamp_ntz")
+    part = lambda unit: F.extract(F.lit(unit), since)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
 def in_trailing_window(ts: Column | str, as_of, length: str) -> Column:
     """ts > as_of - length, with no upper bound: later rows still count.
 

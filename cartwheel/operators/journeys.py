@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import WHITESPACE_CHARS, is_exactly
+from cartwheel.functions.columns import WHITESPACE_CHARS, as_timestamp, is_exactly
 from cartwheel.operators import ingest
+from cartwheel.operators.asof import join_as_of
 from cartwheel.operators.feed import CLASSIFIED_FEED_SQL, is_text
 
 
@@ -39,6 +40,27 @@ def abandoned_carts(classified: DataFrame) -> DataFrame:
                         (F.col("units").cast("decimal(18,0)") * price).cast("decimal(20,2)").alias("value"), "last_added")
 
 
+def cart_outcomes(steps: DataFrame, as_of, limit_hours: int = 24) -> DataFrame:
+    """What became of each product put into a cart: bought, removed, expired or, until then, open.
+
+    `steps` has event_id, event_type, ts, user_id, session_id, product_id (null
+    without a product) and the order of arrival; the first of each event id
+    counts. The next purchase or removal of that product in its session decides,
+    if it comes within `limit_hours`; at one moment a purchase wins.
+    """
+    events = ingest.first_per_key(steps, "event_id", ["event_type", "ts", "user_id", "session_id", "product_id"]).where("product_id is not null")
+    bought = is_exactly("event_type", "purchase")
+    closing = events.where(bought | is_exactly("event_type", "remove_from_cart")).select(
+        "session_id", "product_id", "ts", F.struct(bought.alias("bought"), F.col("ts").alias("closed_at")).alias("fact"))
+    carts = events.where(is_exactly("event_type", "add_to_cart")).select("event_id", "user_id", "session_id", "product_id", "ts")
+    ends = F.col("ts") + F.make_dt_interval(hours=F.lit(limit_hours))
+    closed = F.col("fact.closed_at") <= ends
+    return join_as_of(carts, closing, ["session_id", "product_id"], following=True, or_equal=True).select(
+        *carts.columns, F.when(closed & F.col("fact.bought"), "bought").when(closed, "removed").when(
+            ends < as_timestamp(as_of), "expired").otherwise("open").alias("outcome"),
+        F.when(closed, F.col("fact.closed_at")).alias("closed_at"))
+
+
 def also_viewed(classified: DataFrame, limit: int = 10) -> DataFrame:
     """Per product the `limit` others that occur in most of its sessions, and
     the share of its sessions that have them. Each pair is counted once and
@@ -108,6 +130,17 @@ carts AS (SELECT session_id, product_id, arg_max(user_id, (ts, event_id)) AS use
 SELECT session_id, product_id, user_id, units, price, (units * price)::DECIMAL(20,2) AS value, last_added FROM carts
 """
 
+CART_OUTCOMES_SQL = _FEED_EVENTS_SQL + """
+, closings AS (SELECT a.event_id, min((b.ts, b.event_type <> 'purchase')) AS closing
+               FROM feed_events a JOIN feed_events b ON b.session_id = a.session_id AND b.product_id = a.product_id
+               WHERE a.event_type = 'add_to_cart' AND a.has_product AND b.has_product AND b.event_type IN ('remove_from_cart', 'purchase')
+                 AND b.ts BETWEEN a.ts AND a.ts + INTERVAL 24 HOURS GROUP BY a.event_id)
+SELECT a.event_id, user_id, session_id, product_id, ts,
+       CASE WHEN closing IS NULL THEN CASE WHEN ts + INTERVAL 24 HOURS < TIMESTAMP '2026-12-10 12:00:00' THEN 'expired' ELSE 'open' END
+            WHEN closing[2] THEN 'removed' ELSE 'bought' END AS outcome, closing[1] AS closed_at
+FROM feed_events a LEFT JOIN closings USING (event_id) WHERE event_type = 'add_to_cart' AND has_product
+"""
+
 ALSO_VIEWED_SQL = _FEED_EVENTS_SQL + """
 , seen AS (SELECT DISTINCT session_id, product_id FROM feed_events WHERE has_product),
 pairs AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS sessions_together

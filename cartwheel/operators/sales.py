@@ -267,6 +267,31 @@ FROM t GROUP BY ts::DATE
 """
 
 
+def sales_totals(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales by date, category and payment method with every subtotal and the grand total.
+
+    all_dates, all_categories and all_methods tell a total from a missing value.
+    Sales are added up per product before the catalogue join and per finest
+    group before the subtotals, so only those few rows are multiplied.
+    """
+    totals = [F.sum(name).alias(name) for name in ("transactions", "quantity", "revenue")]
+    levels = {"date": "all_dates", "category": "all_categories", "payment_method": "all_methods"}
+    daily = distinct_sales_rows(transactions, "product_id", "ts", "payment_method", "quantity", "total_amount").groupBy(
+        "product_id", F.to_date("ts").alias("date"), "payment_method").agg(
+        F.count("*").alias("transactions"), F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("revenue"))
+    finest = daily.join(products.select("product_id", "category"), "product_id").groupBy(*levels).agg(*totals)
+    return finest.cube(*levels).agg(*((F.grouping(name) == 1).alias(flag) for name, flag in levels.items()), *totals).select(
+        *levels.values(), *levels, "transactions", "quantity", F.col("revenue").cast(REVENUE).alias("revenue"))
+
+
+SALES_TOTALS_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) *, ts::DATE AS date FROM shop_transactions)
+SELECT grouping(date) = 1 AS all_dates, grouping(category) = 1 AS all_categories, grouping(payment_method) = 1 AS all_methods,
+       date, category, payment_method, count(*) AS transactions, sum(quantity)::BIGINT AS quantity, sum(total_amount)::DECIMAL(20,2) AS revenue
+FROM t JOIN shop_products USING (product_id) GROUP BY CUBE (date, category, payment_method)
+"""
+
+
 def payment_method_mix(transactions: DataFrame) -> DataFrame:
     """Per payment method (null is its own row): count, revenue and share."""
     m = distinct_sales_rows(transactions, "payment_method", "total_amount").groupBy("payment_method").agg(

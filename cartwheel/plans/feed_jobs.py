@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import activity, feed, ingest, sales
+from cartwheel.operators import activity, feed, ingest, prices, sales
 from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
 from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources.store import ShopStore, day_batch_id
@@ -80,6 +80,15 @@ def ingest_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out)
 
 
+def price_at_sale(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed, then compare each sale with the price last shown before it."""
+    store, _ = merge_feed(spark, tables_dir, store_dir)
+    shown = prices.prices_shown(feed.classify_feed(ShopTables(tables_dir).messages(spark)))
+    out = fresh_folder(spark, store.root, "prices-shown")
+    shown.write.parquet(out)
+    return prices.price_at_sale(store.transactions(), spark.read.parquet(out), ShopTables(tables_dir).products(spark))
+
+
 def recover_rejects(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the feed, then repair rejected messages whose product lacks
     details that the catalogue has, and merge those too. Returns the events

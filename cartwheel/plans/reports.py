@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import activity, alerts, feed, ingest, journeys, recommend, refunds, sales, sketches
+from cartwheel.operators import activity, alerts, audiences, feed, ingest, journeys, recommend, refunds, sales, sketches
 from cartwheel.sources.tables import ShopTables
 
 STORED_AS_OF = "2026-11-30 12:00:00"
@@ -267,6 +267,28 @@ def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.check_integrity(t.events(spark), t.products(spark), t.transactions(spark))
 
 
+def ordered_funnel(spark: SparkSession, tables_dir: str, limit_hours: int = 24) -> DataFrame:
+    """Per date: sessions that viewed, then filled a cart, then bought, in that order."""
+    return audiences.ordered_funnel(_t(tables_dir).events(spark), limit_hours)
+
+
+def active_users(spark: SparkSession, tables_dir: str, as_of=STORED_AS_OF) -> DataFrame:
+    """Daily, weekly and monthly active users per date."""
+    return audiences.active_users(_t(tables_dir).events(spark), as_of)
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated users that buyers of categories and visitors of weeks share."""
+    t = _t(tables_dir)
+    return audiences.audience_overlap(t.events(spark), t.transactions(spark), t.products(spark))
+
+
+def sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by date, category and payment method with all subtotals."""
+    t = _t(tables_dir)
+    return sales.sales_totals(t.transactions(spark), t.products(spark))
+
+
 # The raw feed, message by message.
 
 def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:

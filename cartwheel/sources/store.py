@@ -32,7 +32,8 @@ from cartwheel.functions.columns import as_timestamp
 from cartwheel.operators import feed, ingest
 from cartwheel.sources.tables import ShopTables
 
-# A derived per-batch table: receives the rows the batch added, per table.
+# A derived per-batch table: receives the rows the batch added, per table, and
+# its checked messages under "messages".
 Derivation = Callable[[dict[str, DataFrame]], DataFrame]
 
 WRITE = "write"
@@ -264,7 +265,7 @@ class ShopStore:
             for table, rows in others.items():
                 later.append(lambda t=table, r=rows: self._write(key, t, r(classified, writes)))
             for name, derive in (derived or {}).items():
-                later.append(lambda n=name, d=derive: d(added).write.parquet(
+                later.append(lambda n=name, d=derive: d(added | {"messages": classified}).write.parquet(
                     f"{self.root}/derived/{n}/{WRITE}={key}"))
             _run_together(later)
             self._write_commit(key)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions.columns import is_exactly
-from cartwheel.operators import activity, feed, ingest, sales
+from cartwheel.operators import activity, feed, ingest, journeys, sales
 from cartwheel.plans import serving
 from cartwheel.plans.serving import as_records
 from cartwheel.session import fresh_folder, new_work_dir
@@ -117,6 +117,18 @@ def hourly_sketch_delta(added: dict[str, DataFrame]) -> DataFrame:
         F.hll_sketch_agg(activity.sketch_key("user_id"), SKETCH_LG_K).alias("users_sketch"))
 
 
+CART_STEPS = T.StructType([
+    *(schemas.EVENTS[name] for name in ("event_id", "event_type", "ts", "user_id", "session_id")),
+    T.StructField("product_id", schemas.STR), *(schemas.ENVELOPE[name] for name in ingest.ARRIVAL_ORDER),
+])
+
+
+def cart_steps_delta(added: dict[str, DataFrame]) -> DataFrame:
+    """The first accepted message of each event id of the batch, whatever its type, stored before or not."""
+    steps = ingest.accepted_events(added["messages"]).withColumn("product_id", F.when(F.col("has_product"), F.col("product_id")))
+    return ingest.first_per_key(steps, "event_id", [name for name in CART_STEPS.names if name != "event_id"]).select(CART_STEPS.names)
+
+
 # Reductions on read.
 
 def _run(spark: SparkSession, tables_dir: str, derived=None, after_batch=None,
@@ -296,6 +308,14 @@ def stream_approx_hourly_users(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_hourly_users_of(_run(spark, tables_dir, {"hourly_sketch": hourly_sketch_delta}))
 
 
+def stream_cart_outcomes(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF, limit_hours: int = 24,
+                         work_dir: str | None = None) -> DataFrame:
+    """What became of each product put into a cart. Every micro-batch renews
+    the outcomes, which late events can still change."""
+    outcomes = lambda store: journeys.cart_outcomes(store.derived("cart_steps", CART_STEPS), as_of, limit_hours)
+    return outcomes(_run(spark, tables_dir, {"cart_steps": cart_steps_delta}, renewing({"cart_outcomes": outcomes}), work_dir))
+
+
 def stream_snapshot(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF) -> DataFrame:
     """After every micro-batch, publish the summary and event-type mix at
     one as_of as JSON; returns the last snapshot."""

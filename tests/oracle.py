@@ -8,16 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-SHOP_TABLES = ("event_messages", "shop_events", "shop_products", "shop_transactions", "shop_refunds",
-               "seed_catalogue", "shop_metrics")
-
-
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in SHOP_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(tables_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

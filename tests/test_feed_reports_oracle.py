@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import feed, ingest
+from cartwheel.operators import feed, ingest, journeys, prices
 from cartwheel.plans import feed_jobs, reports
+from cartwheel.streaming import reports as streams
 from tests.oracle import compare
 
 CASES = [
@@ -20,6 +21,8 @@ CASES = [
     ("merged_summary_metrics", feed_jobs.merged_summary_metrics, feed_jobs.MERGED_SUMMARY_METRICS_SQL),
     ("backfill_feed", feed_jobs.backfill_feed, feed_jobs.BACKFILL_FEED_SQL),
     ("product_conversion", feed_jobs.product_conversion, feed_jobs.PRODUCT_CONVERSION_SQL),
+    ("price_at_sale", feed_jobs.price_at_sale, prices.PRICE_AT_SALE_SQL),
+    ("stream_cart_outcomes", streams.stream_cart_outcomes, journeys.CART_OUTCOMES_SQL),
     ("recover_rejects", feed_jobs.recover_rejects, feed_jobs.RECOVER_REJECTS_SQL),
 ]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import activity, alerts, journeys, refunds, sales
+from cartwheel.operators import activity, alerts, audiences, journeys, refunds, sales
 from cartwheel.plans import reports
 from tests.oracle import compare
 
@@ -45,6 +45,9 @@ CASES = [
     ("also_viewed", journeys.ALSO_VIEWED_SQL, False),
     ("referrer_revenue", journeys.REFERRER_REVENUE_SQL, False),
     ("search_report", journeys.SEARCH_REPORT_SQL, False),
+    ("ordered_funnel", audiences.ORDERED_FUNNEL_SQL, False),
+    ("active_users", audiences.ACTIVE_USERS_SQL, False),
+    ("sales_totals", sales.SALES_TOTALS_SQL, False),
 ]
 
 
