@@ -1,11 +1,11 @@
 """Decoding and checking the raw feed.
 
 A feed message is an envelope (key, value, partition, offset, ingest_ts)
-around the UTF-8 JSON text of one shop event. Decoding is a single
-`from_json` pass that reads every wire field as text, plus one
-`json_object_keys` pass that tells an absent key from an explicit null.
-Typed values come from `try_cast`, so a malformed field that is never stored
-cannot reject the event, and a malformed stored field is caught by a rule.
+around the UTF-8 JSON text of one shop event. The text is parsed once, with
+every wire field as a VARIANT: it tells an absent key from an explicit null and
+a number from a text that looks like one. Typed values come from `try_cast`, so
+a malformed field that is never stored cannot reject the event, and a malformed
+stored field is caught by a rule.
 
 Everything here is a narrow, row-local projection: no shuffle, no Python.
 """
@@ -22,12 +22,6 @@ from cartwheel.functions.columns import sanitize_text
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?\z"
 ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
-# The wire fields whose JSON type matters: text is not a number here, and a
-# product sent as text is not an object, whatever the text holds.
-# A mismatch is slow to parse, so only fields that rarely have another type are here.
-WIRE_KINDS = ("quantity DOUBLE, total_amount DOUBLE, results_count DOUBLE, "
-              "product STRUCT<id: STRING, price: DOUBLE>")
-
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,8 +29,11 @@ STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
 }
+# Fields of which only the text matters; the others tell null from absent, or a number from a text.
+PLAIN_TEXTS = ("ip_address", "user_agent", "search_query", "payment_method", "page_url", "referrer")
+WIRE_EVENT = "ARRAY<STRUCT<" + ", ".join(
+    f"`{name}`: {'STRING' if name in PLAIN_TEXTS else 'VARIANT'}" for name in schemas.WIRE_FIELDS) + ", _seal: STRING>>"
 
 NUL = "\x00"
 
@@ -60,46 +57,35 @@ def _once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def parse_objects(messages: DataFrame) -> DataFrame:
+    """Attach `_object`, true only for a strict JSON object, and `_e`, the
+    object's wire fields, null where their keys are absent."""
+    # As the first of two members of a list, a text that goes on after its own
+    # object breaks the list or changes its length or its last member.
+    seal = F.xxhash64("value").cast("string")
+    listed = F.concat(F.lit("["), F.col("value"), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = messages.select("key", "value", "partition", "offset", "ingest_ts",
+                             _once(F.from_json(listed, WIRE_EVENT, STRICT_JSON).alias("_list"), seal.alias("_seal")))
+    first, last = (F.get("_list", F.lit(i)) for i in (0, 1))
+    whole = F.coalesce((F.size("_list") == 2) & (last["_seal"] == F.col("_seal")) & first.isNotNull(), F.lit(False))
+    return parsed.select("key", "value", "partition", "offset", "ingest_ts", whole.alias("_object"), F.when(whole, first).alias("_e"))
+
+
 def parse_feed(messages: DataFrame) -> DataFrame:
-    """Attach the parsed wire text to each envelope.
-
-    Adds `_keys` (top-level key names, null unless the text is a JSON object),
-    `_object` (true only for a strict JSON object), `_w` (every wire field as
-    text), `_p` (the product's fields as text), `_ts` (the parsed timestamp),
-    `_product` (a product is present, neither null nor {}),
-    `_product_object` (that product is a JSON object) and `_k` (what is a
-    number or an object, see WIRE_KINDS).
+    """Attach the parsed wire event to each envelope.
+
+    Adds to `parse_objects` `_w` (every field as text), `_n` (those that are
+    numbers, typed), `_p` (the product's fields, null unless it is a JSON
+    object), `_price` (its price), `_ts` (the parsed timestamp) and `_product`
+    (a product is present, neither null nor {}).
     """
-    w = F.from_json(F.col("value"), schemas.WIRE_TEXT, STRICT_JSON)
-    # As a member of another object, a text that goes on after its own object
-    # breaks that object or adds keys to it.
-    seal = F.concat(F.lit("k"), F.xxhash64("value").cast("string"))
-    sealed = F.concat(F.lit('{"m":'), F.col("value"), F.lit(',"'), seal, F.lit('":0}'))
-    parsed = messages.select(
-        "key", "value", "partition", "offset", "ingest_ts",
-        _once(F.json_object_keys("value").alias("_keys"), w.alias("_w"),
-              F.from_json("value", WIRE_KINDS).alias("_k"),
-              (F.json_object_keys(sealed) == F.array(F.lit("m"), seal)).alias("_whole")),
-    )
-    is_object = (
-        F.col("_keys").isNotNull()
-        & F.col(f"_w.{schemas.CORRUPT_COLUMN}").isNull()
-        & F.col("_whole")
-    )
-    product_text = F.col("_w.product")
-    product_is_object = F.col("_k.product").isNotNull()
-    present = product_text.isNotNull() & ~(
-        product_is_object & (F.size(F.json_object_keys(product_text)) == 0))
-    return parsed.select(
-        "*",
-        _once(
-            F.coalesce(is_object, F.lit(False)).alias("_object"),
-            F.from_json(product_text, schemas.PRODUCT_TEXT).alias("_p"),
-            wire_timestamp(F.col("_w.timestamp")).alias("_ts"),
-            F.coalesce(present, F.lit(False)).alias("_product"),
-            F.coalesce(present & product_is_object, F.lit(False)).alias("_product_object"),
-        ),
-    )
+    texts = F.struct(*[F.col(f"_e.{name}").cast("string").alias(name) for name in schemas.WIRE_FIELDS])
+    product = F.try_variant_get("_e.product", "$", "STRUCT<id: STRING, name: STRING, category: STRING, price: VARIANT>")
+    empty = F.col("_p").isNotNull() & (F.col("_w.product") == "{}")
+    numbers = F.struct(_whole_number("quantity"), _money(F.col("_e.total_amount")).alias("total_amount"), _whole_number("results_count"))
+    return parse_objects(messages).select(
+        "*", _once(texts.alias("_w"), numbers.alias("_n"), product.alias("_p"), wire_timestamp(F.col("_e.timestamp").cast("string")).alias("_ts"))).select(
+        "*", _once(_money(F.col("_p.price")).alias("_price"), (F.col("_w.product").isNotNull() & ~empty).alias("_product")))
 
 
 def is_text(name: str) -> Column:
@@ -108,7 +94,7 @@ def is_text(name: str) -> Column:
 
 
 def has_key(name: str) -> Column:
-    return F.coalesce(F.array_contains(F.col("_keys"), F.lit(name)), F.lit(False))
+    return F.col(f"_e.{name}").isNotNull()
 
 
 def _product_present() -> Column:
@@ -117,22 +103,23 @@ def _product_present() -> Column:
 
 
 def _product_is_object() -> Column:
-    return F.col("_product_object")
+    return F.col("_product") & F.col("_p").isNotNull()
 
 
-def _whole_number(name: str) -> Column:
-    """A wire number as INT; null for text, fractions and what is out of range."""
-    value = F.col(f"_w.{name}").try_cast("decimal(38,9)")
-    return F.when(F.col(f"_k.{name}").isNotNull() & (value == F.floor(value)), value.try_cast("int"))
+def _number(value: Column, kind: str) -> Column:
+    """A JSON number as `kind`; null for text and what is out of range."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.cast("string").try_cast(kind))
 
 
-def _money(name: str) -> Column:
-    """A wire number as DECIMAL(10,2); null for text and what is out of range."""
-    return F.when(F.col(f"_k.{name}").isNotNull(), F.col(f"_w.{name}").try_cast("decimal(10,2)"))
+def _whole_number(name: str) -> Column:
+    """A wire number as INT; null for text, fractions and what is out of range."""
+    value = _number(F.col(f"_e.{name}"), "decimal(38,9)")
+    return F.when(value == F.floor(value), value.try_cast("int")).alias(name)
 
 
-def _price() -> Column:
-    return F.when(F.col("_k.product.price").isNotNull(), F.col("_p.price").try_cast("decimal(10,2)"))
+def _money(value: Column) -> Column:
+    """A JSON number as DECIMAL(10,2); null for text and what is out of range."""
+    return _number(value, "decimal(10,2)")
 
 
 def typed_columns() -> list[Column]:
@@ -157,28 +144,20 @@ def typed_columns() -> list[Column]:
         product_field("id").alias("product_id"),
         product_field("name").alias("product_name"),
         product_field("category").alias("product_category"),
-        F.when(product_object, _price()).alias("product_price"),
-        _whole_number("quantity").alias("quantity"),
-        _money("total_amount").alias("total_amount"),
+        F.when(product_object, F.col("_price")).alias("product_price"),
+        F.col("_n.quantity").alias("quantity"),
+        F.col("_n.total_amount").alias("total_amount"),
         F.col(w + "payment_method").alias("payment_method"),
         F.col(w + "ip_address").alias("ip_address"),
         F.col(w + "user_agent").alias("user_agent"),
         F.col(w + "search_query").alias("search_query"),
-        _whole_number("results_count").alias("results_count"),
+        F.col("_n.results_count").alias("results_count"),
         F.col(w + "page_url").alias("page_url"),
         F.col(w + "referrer").alias("referrer"),
-        F.from_json(F.col(w + "shipping_address"), schemas.SHIPPING_ADDRESS).alias("shipping_address"),
+        F.try_variant_get("_e.shipping_address", "$", schemas.SHIPPING_ADDRESS.simpleString()).alias("shipping_address"),
     ]
 
 
-def _too_long(col: Column, width: int) -> Column:
-    return F.length(col) > F.lit(width)
-
-
-def _has_nul(col: Column) -> Column:
-    return F.contains(col, F.lit(NUL))
-
-
 def reject_reasons() -> Column:
     """Every rule a parsed message breaks, as an array of short codes.
 
@@ -194,27 +173,17 @@ def reject_reasons() -> Column:
         checks.append((has_key(name) & F.col(w + name).isNull(), f"null {name}"))
     ts_text = F.col(w + "timestamp")
     checks.append((ts_text.isNotNull() & F.col("_ts").isNull(), "bad timestamp"))
-    for name in ("event_id", "event_type", "user_id", "session_id"):
-        checks.append((_too_long(F.col(w + name), schemas.WIDTHS[name]), f"{name} too long"))
-        checks.append((_has_nul(F.col(w + name)), f"NUL in {name}"))
-
     product = _product_present()
     p = "_p."
-    price_text = F.col(p + "price")
+    price_text = F.col(p + "price").cast("string")
     product_rules = [
         (~_product_is_object(), "product not an object"),
         (F.col(p + "id").isNull(), "product id missing"),
         (F.col(p + "name").isNull(), "product name missing"),
         (F.col(p + "category").isNull(), "product category missing"),
         (price_text.isNull(), "product price missing"),
-        (price_text.isNotNull() & _price().isNull(),
+        (price_text.isNotNull() & F.col("_price").isNull(),
          "product price out of range"),
-        (_too_long(F.col(p + "id"), schemas.WIDTHS["product_id"]), "product id too long"),
-        (_too_long(F.col(p + "category"), schemas.WIDTHS["category"]), "product category too long"),
-        (_too_long(F.col(p + "name"), schemas.WIDTHS["product_name"]), "product name too long"),
-        (_has_nul(F.col(p + "id")), "NUL in product id"),
-        (_has_nul(F.col(p + "name")), "NUL in product name"),
-        (_has_nul(F.col(p + "category")), "NUL in product category"),
     ]
     for cond, reason in product_rules:
         checks.append((product & cond, reason))
@@ -222,22 +191,31 @@ def reject_reasons() -> Column:
     purchase = (F.col(w + "event_type") == F.lit("purchase")) & product
     quantity_text = F.col(w + "quantity")
     amount_text = F.col(w + "total_amount")
-    payment = F.col(w + "payment_method")
     purchase_rules = [
-        (_too_long(F.col(w + "event_id"), schemas.PURCHASE_EVENT_ID_MAX),
-         "event_id too long for a transaction id"),
         (has_key("quantity") & quantity_text.isNull(), "null quantity"),
-        (quantity_text.isNotNull() & _whole_number("quantity").isNull(), "quantity out of range"),
+        (quantity_text.isNotNull() & F.col("_n.quantity").isNull(), "quantity out of range"),
         (has_key("total_amount") & amount_text.isNull(), "null total_amount"),
-        (amount_text.isNotNull() & _money("total_amount").isNull(),
+        (amount_text.isNotNull() & F.col("_n.total_amount").isNull(),
          "total_amount out of range"),
-        (_too_long(payment, schemas.WIDTHS["payment_method"]), "payment_method too long"),
-        (_has_nul(payment), "NUL in payment_method"),
     ]
     for cond, reason in purchase_rules:
         checks.append((purchase & cond, reason))
 
-    rules = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
+    # The stored texts are checked as a list, which keeps the generated code small enough to be compiled.
+    def stored(name: str, text: Column, width: int | Column, only_if: Column | None = None) -> Column:
+        text = text if only_if is None else F.when(only_if, text)
+        return F.struct(F.lit(name).alias("name"), text.alias("text"), (width if isinstance(width, Column) else F.lit(width)).alias("width"))
+
+    id_width = F.when(purchase, schemas.PURCHASE_EVENT_ID_MAX).otherwise(schemas.WIDTHS["event_id"])
+    texts = F.array(
+        stored("event_id", F.col(w + "event_id"), id_width),
+        *[stored(name, F.col(w + name), schemas.WIDTHS[name]) for name in ("event_type", "user_id", "session_id")],
+        *[stored(f"product {name}", F.col(p + name), schemas.WIDTHS[width], product)
+          for name, width in (("id", "product_id"), ("name", "product_name"), ("category", "category"))],
+        stored("payment_method", F.col(w + "payment_method"), schemas.WIDTHS["payment_method"], purchase))
+    named = lambda wrong, reason: F.transform(F.filter(texts, wrong), lambda x: F.concat(x["name"], F.lit(reason)))
+    rules = F.concat(F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks])),
+                     named(lambda x: F.length(x["text"]) > x["width"], " too long"), named(lambda x: F.contains(x["text"], F.lit(NUL)), " holds NUL"))
     return (
         F.when(F.col("value").isNull(), F.array(F.lit("value is null")))
         .when(~F.col("_object"), F.array(F.lit("not a JSON object")))
@@ -262,7 +240,7 @@ def classify_parsed(parsed: DataFrame) -> DataFrame:
         *typed_columns(),
         F.col("value"),
         F.col("key").alias("envelope_key"),
-        reject_reasons().alias("reasons"),
+        _once(reject_reasons().alias("reasons")),
         _product_is_object().alias("has_product"),
         has_key("quantity").alias("quantity_present"),
         has_key("total_amount").alias("amount_present"),
@@ -279,11 +257,12 @@ def repair_products(rejected: DataFrame, products: DataFrame) -> DataFrame:
     known = products.select(F.col("product_id").alias("_id"), F.struct(
         F.col("product_name").alias("name"), "category", F.col("price").cast("string").alias("price")).alias("_stored"))
     found = parse_feed(rejected).join(known, F.col("_p.id") == F.col("_id"))
-    fill = lambda name: F.coalesce(F.col(f"_p.{name}"), F.col(f"_stored.{name}"))
-    price = F.when(F.col("_p.price").isNull(), F.col("_stored.price").cast("double")).otherwise(F.col("_k.product.price"))
-    completed = F.struct(F.col("_p.id").alias("id"), *[fill(x).alias(x) for x in ("name", "category", "price")])
-    return classify_parsed(found.withColumns(
-        {"_k": F.col("_k").withField("product.price", price), "_p": completed})).where("accepted")
+    fill = lambda name: F.coalesce(F.col(f"_p.{name}"), F.col(f"_stored.{name}")).alias(name)
+    lacks_price = F.col("_p.price").cast("string").isNull()
+    price = F.when(lacks_price, F.parse_json("_stored.price")).otherwise(F.col("_p.price"))
+    completed = F.struct(F.col("_p.id").alias("id"), fill("name"), fill("category"), price.alias("price"))
+    known_price = F.when(lacks_price, F.col("_stored.price").cast("decimal(10,2)")).otherwise(F.col("_price"))
+    return classify_parsed(found.withColumns({"_p": completed, "_price": known_price})).where("accepted")
 
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
@@ -307,7 +286,7 @@ def validate_events(messages: DataFrame) -> DataFrame:
     they are collapsed after parsing, on the narrow result, which keeps the
     raw text out of the shuffle.
     """
-    parsed = parse_feed(messages)
+    parsed = parse_objects(messages)
     missing = F.array_compact(
         F.array(*[F.when(~has_key(k), F.lit(k)) for k in schemas.REQUIRED_KEYS]))
     return parsed.select(
@@ -333,18 +312,18 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 def sanitize_columns(messages: DataFrame, max_length: int = 255) -> DataFrame:
     """Clean each message's user_agent for storage (see `sanitize_text`)."""
-    parsed = parse_feed(messages).where(F.col("_object"))
+    parsed = parse_objects(messages).where(F.col("_object"))
     return parsed.select(
         "partition", "offset",
-        sanitize_text(F.col("_w.user_agent"), max_length).alias("user_agent_clean")).distinct()
+        sanitize_text(F.col("_e.user_agent"), max_length).alias("user_agent_clean")).distinct()
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Event ids (texts, not numbers) carried by two or more distinct envelopes, and how many
     different texts those envelopes hold (compared by SHA-256 of the text)."""
-    parsed = parse_feed(messages)
-    carried = parsed.where(F.col("_object") & is_text("event_id")).select(
-        "partition", "offset", F.col("_w.event_id").alias("event_id"), "ingest_ts",
+    parsed = parse_objects(messages)
+    carried = parsed.where(F.col("_object") & (F.schema_of_variant("_e.event_id") == "STRING")).select(
+        "partition", "offset", F.col("_e.event_id").cast("string").alias("event_id"), "ingest_ts",
         F.sha2(F.col("value"), 256).alias("digest")).distinct()
     per_id = carried.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("deliveries"),

@@ -84,10 +84,8 @@ SHIPPING_ADDRESS = _struct(
     ("country", STR),
 )
 
-# The wire event as it is first parsed: every leaf is read as text so that a
-# bad value in a field that is never stored cannot reject the message, and so
-# that absent, null and malformed values can be told apart afterwards.
-WIRE_TEXT_FIELDS = (
+# The keys of a wire event.
+WIRE_FIELDS = (
     "event_id",
     "event_type",
     "timestamp",
@@ -105,9 +103,6 @@ WIRE_TEXT_FIELDS = (
     "page_url",
     "referrer",
 )
-CORRUPT_COLUMN = "_unparsed"
-WIRE_TEXT = _struct(*[(name, STR) for name in WIRE_TEXT_FIELDS], (CORRUPT_COLUMN, STR))
-PRODUCT_TEXT = _struct(("id", STR), ("name", STR), ("category", STR), ("price", STR))
 
 # The decoded, flattened wire event (one row per distinct envelope).
 DECODED = _struct(
