@@ -2,7 +2,7 @@
 
 Each job takes a SparkSession and the folder holding the shop tables (one
 Parquet dataset per table, named as in `cartwheel.schemas.TABLE_SCHEMAS`),
-reads what it needs with declared schemas, and returns a lazy DataFrame.
+reads what it needs with declared schemas, and returns a DataFrame.
 Nothing is collected; callers decide whether to show, write or stream it.
 """
 
@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel import schemas
 from cartwheel.operators import activity, alerts, audiences, feed, ingest, journeys, recommend, refunds, sales, sketches
+from cartwheel.session import fresh_folder
 from cartwheel.sources.tables import ShopTables
 
 STORED_AS_OF = "2026-11-30 12:00:00"
@@ -302,9 +304,12 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.validate_events(_t(tables_dir).messages(spark))
 
 
-def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct message ingest must reject, with its reasons."""
-    return feed.quarantine_events(_t(tables_dir).messages(spark))
+def quarantine_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every distinct message that ingest must reject, with its reasons,
+    to a quarantine table and return it."""
+    out = fresh_folder(spark, out_dir, "quarantine")
+    feed.quarantine_events(_t(tables_dir).messages(spark)).write.parquet(out)
+    return spark.read.schema(schemas.QUARANTINE).parquet(out)
 
 
 def sanitize_columns(spark: SparkSession, tables_dir: str, max_length: int = 255) -> DataFrame:

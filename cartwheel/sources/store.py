@@ -25,12 +25,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from cartwheel import schemas
 from cartwheel.functions.columns import as_timestamp
 from cartwheel.operators import feed, ingest
-from cartwheel.sources.tables import ShopTables
+from cartwheel.sources.tables import ShopTables, read_or_empty
 
 # A derived per-batch table: receives the rows the batch added, per table, and
 # its checked messages under "messages".
@@ -96,13 +95,8 @@ class ShopStore:
         return path if write_key is None else f"{path}/{WRITE}={write_key}"
 
     def _scan(self, path: str, schema: T.StructType) -> DataFrame:
-        """Read a write-partitioned folder; a folder not written yet is empty."""
-        try:
-            return self.spark.read.schema(_with_write(schema)).parquet(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], _with_write(schema))
+        """Read a write-partitioned folder."""
+        return read_or_empty(self.spark, path, _with_write(schema))
 
     def committed_writes(self) -> list[str]:
         """The committed attempt of every committed batch, as write keys.

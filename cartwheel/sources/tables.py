@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from cartwheel import schemas
 
@@ -41,6 +42,16 @@ def read_declared(spark: SparkSession, path: str, declared: T.StructType,
     return spark.read.schema(declared).parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read Parquet at `path`; a folder not written yet is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """Locations of the shop tables: one Parquet dataset per table in a folder."""

@@ -12,18 +12,19 @@ the batch (see `ShopStore.merge_batch`) and reduced when read.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import time
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwheel.functions.columns import as_timestamp
 from cartwheel.session import new_work_dir
 from cartwheel.sources.store import Derivation, ShopStore
-from cartwheel.sources.tables import ShopTables
+from cartwheel.sources.tables import ShopTables, read_or_empty
 
 
 def stream_tag(checkpoint: str) -> str:
@@ -68,14 +69,23 @@ def stop_after_current_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
+SLICE = "day DATE, partition INT, first BIGINT, last BIGINT, since TIMESTAMP_NTZ, until TIMESTAMP_NTZ"
+
+
 class FeedStreamRun:
     """A streaming ingest of a stored feed table in order of arrival.
 
-    The stream delivers ingest days, oldest first and at most `days_per_batch`
-    to a micro-batch, which then reads the messages of its days where they lie.
-    A message thus never arrives after a later day's, however the table's rows
-    are spread over files, and each table keeps the rows that one merge of the
-    whole feed would keep.
+    The stream's source is a list of arrivals below the work folder: one small
+    file per ingest day, with the offsets that arrived that day in each
+    partition of the feed. A micro-batch takes at most `days_per_batch` of them,
+    oldest first, and reads their messages where they lie. A message thus never
+    arrives after a later day's, however the table's rows are spread over
+    files, and each table keeps the rows that one merge of the whole feed would
+    keep.
+
+    The list is also the stream's position. Listing again, after a restart or
+    while the stream runs, adds only what lies beyond it, so nothing is taken
+    twice and messages that are added later, on whatever day, are taken too.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -83,34 +93,45 @@ class FeedStreamRun:
         self.spark = spark
         self.tables = ShopTables(tables_dir)
         self.work = work_dir or new_work_dir(spark, "stream")
-        self.days_dir = f"{self.work}/days"
+        self.arrivals_dir = f"{self.work}/arrivals"
         self.checkpoint = f"{self.work}/checkpoint"
         self.store = ShopStore(spark, f"{self.work}/store", tables_dir)
         self.days_per_batch = days_per_batch
-        self._staged = False
 
-    def stage(self) -> None:
-        """Write one small file per ingest day, in order; an empty feed has one without a day."""
-        if not self._staged:
-            days = sorted(r[0] for r in self.tables.messages(self.spark).where("ingest_ts is not null").select(
-                F.to_date("ingest_ts")).distinct().collect())
-            for day in days or [None]:
-                self.spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").parquet(self.days_dir)
-            self._staged = True
+    def list_arrivals(self) -> int:
+        """List what has arrived since the last time; returns the number of ingest days listed.
+
+        A day is one file that appears as a whole, so a listing that was cut off
+        is taken up where it ended. An empty feed is listed as a day without rows.
+        """
+        listed = read_or_empty(self.spark, self.arrivals_dir, SLICE)
+        position = listed.groupBy("partition").agg(F.max("last").alias("taken"))  # one row per partition of the feed
+        messages = self.tables.messages(self.spark).select("partition", "offset", "ingest_ts")
+        new = messages.join(F.broadcast(position), "partition", "left").where("taken is null or offset > taken").groupBy(
+            F.to_date("ingest_ts").alias("day"), "partition").agg(
+            F.min("offset").alias("first"), F.max("offset").alias("last"),
+            F.min("ingest_ts").alias("since"), F.max("ingest_ts").alias("until"))
+        slices = sorted(map(tuple, new.collect()))  # one row per day and partition
+        days = [list(rows) for _, rows in groupby(slices, key=lambda row: row[0])]
+        for rows in days or ([[]] if listed.isEmpty() else []):
+            self.spark.createDataFrame(rows, SLICE).coalesce(1).write.mode("append").parquet(self.arrivals_dir)
+        return len(days)
 
     def source(self) -> DataFrame:
-        self.stage()
-        return (self.spark.readStream.schema("day date").option("latestFirst", "false")
-                .option("maxFilesPerTrigger", str(self.days_per_batch)).parquet(self.days_dir))
+        self.list_arrivals()
+        return (self.spark.readStream.schema(SLICE).option("latestFirst", "false")
+                .option("maxFilesPerTrigger", str(self.days_per_batch)).parquet(self.arrivals_dir))
 
-    def messages_of(self, days: DataFrame) -> DataFrame:
-        first, last = days.selectExpr("min(day)", "max(day)").first()
+    def messages_of(self, slices: DataFrame) -> DataFrame:
+        """The messages that a few rows of the list stand for; the time bounds reach the scan."""
         messages = self.tables.messages(self.spark)
-        if first is None:
+        since, until = slices.selectExpr("min(since)", "max(until)").first()
+        if since is None:
             return messages.limit(0)
-        start, end = (dt.datetime.combine(d, dt.time()) for d in (first, last + dt.timedelta(days=1)))
-        stamp = lambda t: F.lit(t.isoformat(" ")).cast("timestamp_ntz")
-        return messages.where((F.col("ingest_ts") >= stamp(start)) & (F.col("ingest_ts") < stamp(end)))
+        wanted = slices.select(F.col("partition").alias("_partition"), "first", "last")
+        arrived = messages.where((F.col("ingest_ts") >= as_timestamp(since)) & (F.col("ingest_ts") <= as_timestamp(until)))
+        return arrived.join(F.broadcast(wanted), (F.col("partition") == F.col("_partition")) & F.col("offset").between(F.col("first"), F.col("last")),
+                            "left_semi")
 
     def run(self, derived: dict[str, Derivation] | None = None, after_batch=None) -> ShopStore:
         """Consume everything available, then stop."""
@@ -137,3 +158,18 @@ class FeedStreamRun:
         finally:
             stop_after_current_batch(q)
         return self.store
+
+    def follow(self, stop: Callable[[], bool], every_seconds: float = 5.0, derived: dict[str, Derivation] | None = None,
+               after_batch=None) -> ShopStore:
+        """Keep merging what arrives, looking every few seconds, until `stop()` holds; then finish the running batch."""
+        q = start_stream_ingest(self.source(), self.store, self.checkpoint, {"processingTime": f"{every_seconds} seconds"},
+                                derived, after_batch, read_messages=self.messages_of)
+        try:
+            while q.isActive and not stop():
+                time.sleep(every_seconds)
+                self.list_arrivals()
+        finally:
+            stop_after_current_batch(q)
+        if q.exception():
+            raise q.exception()
+        return self.store

@@ -147,9 +147,7 @@ def stream_resume(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     it from the same checkpoint and drain the rest; returns merged events."""
     run = FeedStreamRun(spark, tables_dir, work_dir)
     run.run_batches(first_batches)
-    restarted = FeedStreamRun(spark, tables_dir, run.work)
-    restarted._staged = True
-    return restarted.run().events()
+    return FeedStreamRun(spark, tables_dir, run.work).run().events()
 
 
 def stream_daily_counter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,6 @@ def test_failed_batch_is_redone_on_restart(spark, sf_small, one_batch, tmp_path)
     with pytest.raises(Exception):
         run.run(derived={"probe": fail_on_second_batch})
     restarted = FeedStreamRun(spark, sf_small, str(tmp_path), days_per_batch=1)
-    restarted._staged = True
     store = restarted.run(derived={"probe": lambda added: added["events"].select("event_id")})
     assert snapshot(store) == expected
 
