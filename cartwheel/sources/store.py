@@ -4,6 +4,7 @@ Layout below `root` (a folder in the cluster's shared storage):
 
     <table>/write=<batch id>~<attempt>/part-*.parquet   rows one attempt added
     _commits/write=<batch id>~<attempt>/part-*.parquet  one row per committed attempt
+    _keys/                                              an index of the stored keys
 
 The stored history (a folder of shop tables) is the read-only base; every
 ingest batch writes its rows for each table into folders of its own and then
@@ -21,14 +22,16 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions.columns import as_timestamp
 from cartwheel.operators import feed, ingest
+from cartwheel.sources.key_index import KeyIndex
 from cartwheel.sources.tables import ShopTables, read_or_empty
 
 # A derived per-batch table: receives the rows the batch added, per table, and
@@ -64,6 +67,9 @@ TABLES = {
     "ingest_stats": STATS,
     "_commits": COMMITS,
 }
+KEYS = {"events": "event_id", "products": "product_id", "transactions": "transaction_id"}
+# So many batches are looked through in full before their keys are indexed.
+INDEX_AFTER = 16
 HISTORY = {"events": "shop_events", "products": "shop_products", "transactions": "shop_transactions"}
 
 # What the merge needs of a classified message.
@@ -72,6 +78,10 @@ KEPT = ["partition", "offset", "ingest_ts", "envelope_key", "value", "reasons",
         "quantity", "quantity_present", "total_amount", "amount_present", "payment_method"]
 
 
+def _not_indexed(writes: list[str], runs: list[Row]) -> list[str]:
+    return sorted(set(writes).difference(*(run.writes for run in runs)))
+
+
 def _with_write(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(WRITE, T.StringType())])
 
@@ -87,6 +97,7 @@ class ShopStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = ShopTables(base_dir)
+        self.index = KeyIndex(spark, f"{self.root}/_keys")
 
     # Layout and commits.
 
@@ -147,14 +158,34 @@ class ShopStore:
 
     # Merged tables: distinct history plus committed additions.
 
-    def stored_keys(self, table: str, key: str, writes: list[str] | None = None) -> DataFrame:
+    def stored_keys(self, table: str, key: str, writes: list[str] | None = None, near: DataFrame | None = None) -> DataFrame:
         """Every stored value of a table's key (history and committed batches).
 
-        Only the key column is scanned; repeats are harmless to the anti join
-        that consumes it, so nothing is deduplicated here.
+        With `near`, a few keys in a column of that name, only indexed keys that
+        could equal one of them are read, and what is not indexed yet in full.
+        Repeats are harmless to the anti join that consumes it, so nothing is
+        deduplicated here.
         """
-        base = self.base.read(self.spark, HISTORY[table], verify=False).select(key)
-        return base.unionByName(self.added(table, writes).select(key))
+        writes = self.committed_writes() if writes is None else writes
+        runs = [] if near is None else self.index.runs(table)
+        found = [self.index.near(run, near.select(key)) for run in runs]
+        if not any(run.history for run in runs):
+            found.append(self.base.read(self.spark, HISTORY[table], verify=False).select(key))
+        found.append(self.added(table, _not_indexed(writes, runs)).select(key))
+        return reduce(DataFrame.unionByName, found)
+
+    def index_keys(self, least: int = 1) -> None:
+        """Index the stored keys of all batches since the last time, if there are at least `least`, and the history once."""
+        writes = self.committed_writes()
+        for table, key in KEYS.items():
+            runs = self.index.runs(table)
+            new = _not_indexed(writes, runs)
+            if len(new) >= least:
+                keys = self.added(table, new).select(key)
+                history = not any(run.history for run in runs)
+                if history:
+                    keys = keys.unionByName(self.base.read(self.spark, HISTORY[table], verify=False).select(key))
+                self.index.add(table, keys, new, history)
 
     def events(self, writes: list[str] | None = None) -> DataFrame:
         base = self.base.events(self.spark).distinct()
@@ -239,18 +270,13 @@ class ShopStore:
         # Accepted messages go on without their text.
         classified = classify(writes).withColumn("value", F.when(~F.col("accepted"), F.col("value"))).select(*KEPT).persist()
         try:
-            firsts = {
-                "events": (ingest.first_events, "event_id"),
-                "products": (ingest.first_products, "product_id"),
-                "transactions": (ingest.first_transactions, "transaction_id"),
-            }
+            firsts = {"events": ingest.first_events, "products": ingest.first_products, "transactions": ingest.first_transactions}
             # The table writes are independent jobs; submitting them together
             # lets their small stages share the executors. The commit row is
             # written only after every one of them has succeeded.
             _run_together([
-                (lambda t=table, f=first_rows, k=key_column:
-                 self._write_new_rows(key, t, f(classified), k, writes))
-                for table, (first_rows, key_column) in firsts.items()
+                (lambda t=table, f=first_rows: self._write_new_rows(key, t, f(classified), KEYS[t], writes))
+                for table, first_rows in firsts.items()
             ])
             # Later outputs read the attempt's written rows back: no recomputation
             # of the anti joins, and a lost executor re-reads files, not lineage.
@@ -265,6 +291,7 @@ class ShopStore:
             self._write_commit(key)
         finally:
             classified.unpersist()
+        self.index_keys(INDEX_AFTER)
         return True
 
     def _write_new_rows(self, write_key: str, table: str, firsts: DataFrame, key: str, writes: list[str]) -> None:
@@ -276,7 +303,7 @@ class ShopStore:
         firsts = firsts.persist()
         try:
             firsts.count()
-            self._write(write_key, table, ingest.not_stored(firsts, self.stored_keys(table, key, writes), key))
+            self._write(write_key, table, ingest.not_stored(firsts, self.stored_keys(table, key, writes, firsts), key))
         finally:
             firsts.unpersist()
 
