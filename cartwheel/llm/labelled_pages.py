@@ -85,4 +85,56 @@ PAGES = """\
 -<div class="page with-sidebar"><div class="sidebar">Tides and winds for the week</div>
 +<div><p>The ferry to the outer islands sails twice a day in summer and once in winter, unless the wind is stronger than eight.</p>
 +<p>Tickets are sold on board, and bicycles travel free as long as there is room for them on the lower deck behind the cars.</p></div></div>
+
+-<div class="top"><a href="/">Harbour News</a></div>
++<div class="story"><h1>New crane for the old harbour</h1>
++<p>By our reporter</p>
++<p>It arrived at dawn.</p>
++<p>The crane is sixty metres high.</p>
++<p>Three tugs pulled it in.</p>
++<p>Fishermen had waited since four in the morning to see it pass the lighthouse, and some had brought their children.</p>
++<p>"It looks like a giraffe," said one of them.</p>
++<h2>What it costs</h2>
++<p>Nine million.</p>
++<p>The town pays half of it, and the rest comes from a fund for ports that lost their ferries when the bridge was built.</p>
++<p>Work starts in May.</p></div>
+-<div class="comments"><p>I remember the old crane very well, since my father drove it for thirty years and took me up there once in a while.</p>
+-<p>Nine million for a crane that will stand still for most of the year is too much, if you ask anybody who lives here.</p>
+-<p>Can one visit it, and is there a lift, or does one have to climb all the stairs to the cabin at the top?</p></div>
+-<div><a href="/legal">Legal</a></div>
+
+-<div><a href="/">Home</a> <a href="/recipes">Recipes</a></div>
++<h1>Soup from leftover bread</h1>
++<p>Cheap, quick and warm.</p>
++<ul><li>Bread</li>
++<li>Two onions</li>
++<li>A litre of stock</li></ul>
++<p>Cut the onions into thin rings and fry them slowly in butter until they are brown, which takes about half an hour.</p>
++<p>Add the stock.</p>
++<p>Put the bread in.</p>
++<p>Let it stand for ten minutes before you serve it with cheese, parsley and a little nutmeg in deep plates.</p>
+-<div class="sidebar"><p>We cook with the seasons and buy from farms that we can reach by bicycle, which is why there are no lemons here.</p>
+-<p>Our book has ninety soups, forty stews and a chapter about the right pot, and it costs less than a dinner for two.</p>
+-<p>Write to us if a recipe does not work in your kitchen, and we will cook it again with you on the telephone.</p></div>
+-<div><a href="/soups">More soups</a></div>
+-<div>Contact</div>
+
+-<nav><a href="/">Front page</a></nav>
++<article><h1>Why the river turned green</h1>
++<p>It is algae.</p>
++<p>They grow when the water is warm and still, and this July was the driest since people began to write down the rain.</p>
++<p>Dogs should not drink it.</p></article>
+-<article class="comment"><p>We saw the same thing at the upper lake last year, and it was gone again within a week after the first storm.</p></article>
+-<article class="comment"><p>Our dog drank from it on Sunday and was ill for two days, so please take this seriously and keep yours on a lead.</p></article>
+-<article class="comment"><p>The farms upstream spread too much dung, everybody knows it and nobody in the council wants to talk about it.</p></article>
+
+-<div><a href="/">Club</a></div>
+-<div><a href="/dates">Dates</a></div>
++<div><h2>Summer party</h2>
++<p>It rained.</p>
++<p>We danced anyway.</p>
++<p>The band played under the roof of the boat house until two, and the last guests went home by boat at sunrise.</p>
++<p>Thank you all!</p></div>
+-<div>Members only</div>
+-<div><a href="/join">Join us</a></div>
 """

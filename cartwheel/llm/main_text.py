@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,12 @@ from cartwheel.llm.page_blocks import features, page_blocks
 Tree = float | tuple[int, float, "Tree", "Tree"]
 
 
-def labelled_blocks(pages: str = PAGES) -> tuple[np.ndarray, np.ndarray]:
+def without_marks(pages: str) -> str:
+    """The same pages where none says which part is its article."""
+    return re.sub(r"(</?)(article|main)\b", r"\1div", pages)
+
+
+def labelled_blocks(pages: str) -> tuple[np.ndarray, np.ndarray]:
     """Features and label (1 for main text) of each block of the labelled pages."""
     rows, labels = [], []
     for page in pages.strip("\n").split("\n\n"):
@@ -28,7 +34,7 @@ def labelled_blocks(pages: str = PAGES) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows), np.array(labels, float)
 
 
-def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Tree:
+def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 4) -> Tree:
     """Split where the Gini impurity falls most: (feature, threshold, tree at or below it, tree above)."""
     share = labels.mean()
     if not depth or share in (0, 1):
@@ -47,9 +53,19 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Tree:
     return feature, float(threshold), grow_tree(rows[low], labels[low], depth - 1), grow_tree(rows[~low], labels[~low], depth - 1)
 
 
-@lru_cache(maxsize=1)
-def default_tree() -> Tree:
-    return grow_tree(*labelled_blocks())
+def learn_tree(pages: str = PAGES) -> Tree:
+    """A tree whose root asks whether a page marks its article.
+
+    Where one does, the marks say most. For the others the same pages are learnt
+    without these marks, so that words and link density of neighbours decide.
+    """
+    pages = pages.strip("\n")
+    rows, labels = labelled_blocks(f"{pages}\n\n{without_marks(pages)}")
+    marked = rows[:, 0] == 1
+    return 0, 0.5, grow_tree(rows[~marked], labels[~marked]), grow_tree(rows[marked], labels[marked])
+
+
+default_tree = lru_cache(maxsize=1)(learn_tree)
 
 
 def is_main(tree: Tree, row: tuple[float, ...]) -> bool:

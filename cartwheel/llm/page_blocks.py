@@ -18,6 +18,8 @@ AROUND_NAMES = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer"
     " header login masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related replies"
     " search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
+NOT_AROUND = frozenset("no non with without has hide".split())
+"""Before one of AROUND_NAMES in a name: the element only says whether the page has such a part."""
 IN_HEAD = frozenset("base link meta noscript script style template title".split())
 """Tags that leave an open head open."""
 P_ENDS = (frozenset(["p"]), frozenset("td th caption button object table".split()))
@@ -47,7 +49,7 @@ class Block:
     inside: bool
     """Whether the page marks it as part of an article or its main part."""
 
-    own = property(lambda self: (self.words, self.link_density))
+    own = property(lambda self: (min(self.words, 40), self.link_density))
 
 
 class _Cutter(HTMLParser):
@@ -56,6 +58,7 @@ class _Cutter(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, bool, int]] = []  # tag, around, inside, the last of `named` that holds it
         self.named: list[int] = [0]  # by element with one of AROUND_NAMES the next such one around it; 0 is the page
+        self.wrappers: set[int] = {0}  # those of them that hold the page's main part
         self.holders: list[int] = []  # by block
         self.count: Counter[str] = Counter()  # of open tags
         self.text: list[str] = []
@@ -75,13 +78,18 @@ class _Cutter(HTMLParser):
             self.push(tag, *self.state())
         elif tag in BLOCKS and tag not in EMPTY:
             around, inside, named = self.state()
-            names = re.split(r"[\s_-]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
+            names = [re.split("[_-]+", x) for k, v in attrs if k in ("class", "id", "role") for x in (v or "").lower().split()]
             hidden = any(k == "hidden" for k, _ in attrs)
             around |= tag in AROUND or tag == "header" and not inside or hidden
-            if tag not in ("html", "body", "article", "main") and not AROUND_NAMES.isdisjoint(names):
+            if tag not in ("html", "body", "main") and any(map(names_surroundings, names)):
                 self.named.append(named)
                 named = len(self.named) - 1
-            self.push(tag, around, inside or tag in ("article", "main") or "main" in names, named)
+            if tag == "main" or tag == "h1" and inside and not around:
+                held = named if tag == "main" else self.article()
+                while held not in self.wrappers:
+                    self.wrappers.add(held)
+                    held = self.named[held]
+            self.push(tag, around, inside or tag in ("article", "main") or any("main" in x for x in names), named)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -127,6 +135,13 @@ class _Cutter(HTMLParser):
             if self.in_link:
                 self.links.append(data)
 
+    def article(self) -> int:
+        """What is named like surroundings around the innermost open article."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] == "article":
+                return self.open[i - 1][3]
+        return 0
+
     def state(self) -> tuple[bool, bool, int]:
         return self.open[-1][1:] if self.open else (False, False, 0)
 
@@ -140,24 +155,23 @@ class _Cutter(HTMLParser):
         self.text, self.links = [], []
 
     def mark_named(self):
-        """Mark what stands in elements named like a menu or sidebar.
+        """Mark what stands in elements named like a menu, sidebar or comments.
 
-        One that holds most of the page's article or main part, or most of a
-        page without these, is a wrapper like "no-sidebar" and marks nothing.
+        One that holds the page's main part, or an article with the page's
+        headline, is a wrapper and marks nothing.
         """
-        some_inside = any(b.inside for b in self.blocks)
-        held = [0] * len(self.named)
-        for block, named in zip(self.blocks, self.holders):
-            held[named] += block.words * (block.inside or not some_inside)
-        for i in range(len(held) - 1, 0, -1):
-            held[self.named[i]] += held[i]
         around = [False]
-        for i in range(1, len(held)):
-            around.append(around[self.named[i]] or 2 * held[i] <= held[0])
+        for i, outer in enumerate(self.named[1:], 1):
+            around.append(around[outer] or i not in self.wrappers)
         for block, named in zip(self.blocks, self.holders):
             block.around |= around[named]
 
 
+def names_surroundings(parts: list[str]) -> bool:
+    """Whether a class, id or role, cut at its hyphens, is that of a menu, sidebar or the like."""
+    return any(part in AROUND_NAMES and before not in NOT_AROUND for before, part in zip(["", *parts], parts))
+
+
 def page_blocks(html: str | None) -> list[Block]:
     """The page's texts in order, white space made single; scripts, styles and the like are no text."""
     cutter = _Cutter()
@@ -169,7 +183,17 @@ def page_blocks(html: str | None) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Words and link density of each block and its neighbours, and how the page marks it."""
+    """For each block: whether its page marks an article; whether it is marked as surroundings; whether it is inside
+    an article; words and link density of itself and of its neighbours up to two away.
+
+    Neighbours are those that are not surroundings, as these are put between the parts of a text.
+    """
+    marked = any(b.inside for b in blocks)
     edge = (0, 0.0)
-    own = [edge, *(b.own for b in blocks), edge]
-    return [(*own[i], *own[i - 1], *own[i + 1], float(b.around), float(b.inside)) for i, b in enumerate(blocks, 1)]
+    own = [edge, edge, *(b.own for b in blocks if not b.around), edge, edge]
+    found, at = [], 2
+    for b in blocks:
+        near = [edge] * 4 if b.around else [own[at + i] for i in (-2, -1, 1, 2)]
+        at += not b.around
+        found.append((float(marked), float(b.around), float(b.inside), *b.own, *(x for pair in near for x in pair)))
+    return found

@@ -3,24 +3,55 @@
 import html
 import re
 
-import numpy as np
+import pytest
 
 from cartwheel.llm.labelled_pages import PAGES
-from cartwheel.llm.main_text import default_tree, extract_main_text, grow_tree, is_main, labelled_blocks, main_text
+from cartwheel.llm.main_text import default_tree, extract_main_text, is_main, labelled_blocks, learn_tree, main_text, without_marks
 from cartwheel.llm.page_blocks import page_blocks
 from cartwheel.llm.tables import read_table
 
 
-def test_blocks_of_pages_left_out_of_training():
+@pytest.mark.parametrize("marked", [True, False])
+def test_blocks_of_pages_left_out_of_training(marked):
+    """Accuracy on pages that mark their article, and on the same ones without these marks."""
     pages, right, total = PAGES.strip("\n").split("\n\n"), 0, 0
-    for left_out in range(len(pages)):
-        tree = grow_tree(*labelled_blocks("\n\n".join(p for i, p in enumerate(pages) if i != left_out)))
-        rows, labels = labelled_blocks(pages[left_out])
+    for left_out, page in enumerate(pages):
+        if marked and page == without_marks(page):
+            continue
+        tree = learn_tree("\n\n".join(p for i, p in enumerate(pages) if i != left_out))
+        rows, labels = labelled_blocks(page if marked else without_marks(page))
         right += sum(is_main(tree, r) == bool(x) for r, x in zip(rows, labels))
         total += len(labels)
-    assert right / total > 0.85
-    rows, labels = labelled_blocks()
-    assert np.mean([is_main(default_tree(), r) == bool(x) for r, x in zip(rows, labels)]) > 0.97
+    assert right / total > (0.98 if marked else 0.85)
+
+
+def used(tree):
+    return {tree[0]} | used(tree[2]) | used(tree[3]) if isinstance(tree, tuple) else set()
+
+
+def test_neighbours_decide_too():
+    assert used(default_tree()) & set(range(5, 13))
+
+
+COMMENTS = ["I have read this twice and still think that the writer has never been there, since the station lies on the other side.",
+            "We went there last summer with three children and a dog, and all of us would go again if the train were not so slow.",
+            "Does anybody know whether the path along the lake is open again, or do we have to take the road through the wood?"] * 2
+STORY = ["A day at the lake", "The water was cold.", "We stayed until the evening, when the wind turned and the boats came back one after the other."]
+
+
+@pytest.mark.parametrize("article, around", [
+    ("<article>{}<div class='comments'>{}</div></article>", "<p>{}</p>"),
+    ("<article>{}</article><section id='comments'>{}</section>", "<article><p>{}</p></article>"),
+    ("<article>{}</article>{}", "<article class='comment'><p>{}</p></article>"),
+    ("<div class='post'>{}</div><div class='comments'>{}</div>", "<p>{}</p>"),
+    ("<div class='page with-comments'><div>{}</div><div class='comment-list'>{}</div></div>", "<div>{}</div>"),
+    ("<div>{}</div><div class='sidebar'>{}</div>", "<p>{}</p>"),
+    ("<div class='sidebar-left'><main>{}</main><aside>{}</aside></div>", "<p>{}</p>"),
+])
+def test_surroundings_longer_than_the_text(article, around):
+    story = f"<h1>{STORY[0]}</h1>" + "".join(f"<p>{x}</p>" for x in STORY[1:])
+    page = "<body><nav><a>Home</a></nav>" + article.format(story, "".join(around.format(x) for x in COMMENTS))
+    assert main_text(page, default_tree()) == "\n".join(STORY)
 
 
 def test_corpus(spark, sf_mid):
