@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import new_work_dir
+
 _KEY = "_one"
 
 
@@ -39,3 +41,21 @@ def trailing_rows(df: DataFrame, as_of, length: str, ts: str = "ts",
         cutoff = as_timestamp(as_of) - F.expr(f"INTERVAL {length}")
         cond = cond & (F.col(date_column) >= F.to_date(cutoff))
     return df.where(cond)
+
+
+def ranked(rows: DataFrame, order: list) -> DataFrame:
+    """`rows` with rank, their place from 1 in `order`; no task sees more than its share of them.
+
+    Rows are sorted over all tasks and stored; each then adds its place within
+    its task's part to the sizes of the parts before. Rows that `order` cannot
+    tell apart are spread too and ranked in any order.
+    """
+    place, path = F.monotonically_increasing_id(), new_work_dir(rows.sparkSession, "ranking")
+    rows.withColumn("_row", place).orderBy(*order, "_row").drop("_row").withColumn("_place", place).write.parquet(path)
+    placed = rows.sparkSession.read.parquet(path)
+    # monotonically_increasing_id counts from 0 in each part, below the number of the part in the upper bits.
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").count().withColumn("_before", F.coalesce(
+        F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))  # one row per part
+    return placed.join(F.broadcast(sizes.drop("count")), "_part").withColumn(
+        "rank", F.col("_place") - F.shiftleft("_part", 33) + F.col("_before") + 1).drop("_part", "_place", "_before")

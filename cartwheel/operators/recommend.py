@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.frames import ranked
+
 ANONYMOUS = ("guest",)
 
 
@@ -34,28 +36,28 @@ def related_products(bought: DataFrame, limit: int) -> DataFrame:
 
 
 def recommend_products(transactions: DataFrame, events: DataFrame, products: DataFrame, limit: int = 10,
-                       related: int = 50, best_sellers: int = 1000) -> DataFrame:
-    """Per buyer up to `limit` catalogue products that they have not bought: user_id, position, product_id, score.
-
-    First come products related to their purchases (the `related` closest of
-    each count), by the sum of their scores; these are above 0. Where they do
-    not suffice, the `best_sellers` products with the most buyers follow, with
-    score 0. A buyer looks at as many best sellers as they need past their own
-    purchases, so the work grows with the purchases and not with buyers times
-    products.
+                       related: int = 50) -> DataFrame:
+    """Per buyer the `limit` catalogue products to offer, none that they have bought: user_id, position, product_id, score.
+
+    First come products related to their purchases, by the sum of their scores;
+    these are above 0. A purchase speaks for its `related` closest neighbours,
+    as is usual for this model. Where they do not suffice, the rest of the
+    catalogue follows with score 0, most buyers first and unsold products last,
+    so a buyer gets fewer only if the catalogue has no more that they lack. A
+    buyer looks no further down than past their own purchases, so the work grows
+    with the purchases and not with buyers times products.
     """
     bought = purchases(transactions, events)
     owned = bought.select("user_id", "product_id").distinct()
     catalogue = products.select("product_id").distinct()
     close = owned.join(related_products(bought, related), "product_id").groupBy("user_id", F.col("related_id").alias("product_id")).agg(
         F.sum("score").alias("score")).join(catalogue, "product_id", "left_semi")
-    top = bought.groupBy("product_id").agg(F.count("*").alias("buyers")).join(catalogue, "product_id", "left_semi").orderBy(
-        F.desc("buyers"), "product_id").limit(best_sellers).withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")))
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    by_buyers = ranked(catalogue.join(buyers, "product_id", "left").fillna(0, ["buyers"]), [F.desc("buyers"), "product_id"])
     popular = owned.groupBy("user_id").agg(F.count("*").alias("n")).select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.least(F.col("n") + limit, F.lit(best_sellers)).cast("int"))).alias("rank")).join(
-        top, "rank").select("user_id", "product_id", F.lit(0.0).alias("score"), "rank")
-    wanted = close.withColumn("rank", F.lit(0)).unionByName(popular).groupBy("user_id", "product_id").agg(
+        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + limit)).alias("rank")).join(by_buyers, "rank").select(
+        "user_id", "product_id", F.lit(0.0).alias("score"), "rank")
+    wanted = close.withColumn("rank", F.lit(0).cast("long")).unionByName(popular).groupBy("user_id", "product_id").agg(
         F.max("score").alias("score"), F.max("rank").alias("rank")).join(owned, ["user_id", "product_id"], "left_anti")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), F.when(F.col("score") == 0, F.col("rank")), "product_id")
     return wanted.withColumn("position", F.row_number().over(best)).where(F.col("position") <= limit).select(

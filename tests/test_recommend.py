@@ -35,5 +35,14 @@ def test_anonymous_sessions_are_different_people(spark):
     assert found == {"u": ["cup", "bike"]}
 
 
-def test_no_sales(spark):
-    assert suggested(spark, [("u", "s", "gone")], "tea") == {}
+def test_every_buyer_gets_all_that_the_catalogue_has(spark):
+    catalogue = " ".join(f"p{i:03d}" for i in range(130))
+    sales = [("much", f"s{i}", f"p{i:03d}") for i in range(115)] + [("all", "s", f"p{i:03d}") for i in range(127)] + [("one", "s", "p129")]
+    found = suggested(spark, sales, catalogue)
+    assert {user: len(products) for user, products in found.items()} == {"much": 10, "all": 3, "one": 10}
+    assert found["all"] == ["p129", "p127", "p128"]
+
+
+def test_unsold_products_and_no_sales(spark):
+    assert suggested(spark, [("u", "s", "gone")], "tea") == {"u": ["tea"]}
+    assert suggested(spark, [], "tea") == {}
