@@ -49,19 +49,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     left, which is rounded to the nearest. So a source misses its target by
     less than one document.
 
-    The draws depend on the doc_id, so reruns agree. A null text has size 0 and
-    a null source is a source of its own. The column `key` is returned too;
+    The draws depend on the doc_id, or on the text of rows without one, so
+    reruns agree. A null text has size 0 and a null source is a source of its own. The column `key` is returned too;
     others are ignored.
     """
     keys = [key] if key else []
     sized = stored(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("seed"), F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"), *keys), "sizes")
     targets = stored(source_targets(sized, weights, most), "targets")
     due = F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))
     rows = sized.join(targets.withColumnRenamed("source", "of"), F.expr("source <=> of")).withColumn(
         "due", F.when(F.col("source_size") > 0, due).otherwise(0.0)).select(
-        "doc_id", "source", "size", "source_size", "target", "n_docs",
+        "doc_id", "seed", "source", "size", "source_size", "target", "n_docs",
         F.floor("due").alias("copies"), (F.col("due") - F.floor("due")).alias("share"), *keys)
     open_rows = rows.where("share > 0 and size > 0")
     settled = [rows.where("not (share > 0 and size > 0)").drop("n_docs", "share")]
@@ -83,8 +83,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
 def _settle(rows: DataFrame, per_group: int, keys: list[str]) -> DataFrame:
     """One step of the reduction: groups of documents, each with those settled and one still open."""
-    group = F.pmod(F.xxhash64("doc_id", F.lit(per_group)), F.ceil(F.col("n_docs") / per_group))
-    doc = F.struct("size", "doc_id", "source", "source_size", "target", "n_docs", "copies", "share", *keys)
+    group = F.pmod(F.xxhash64("seed", F.lit(per_group)), F.ceil(F.col("n_docs") / per_group))
+    doc = F.struct("size", "seed", "doc_id", "source", "source_size", "target", "n_docs", "copies", "share", *keys)
     docs = F.sort_array(F.collect_list(doc), asc=False)
     steps = F.aggregate(
         F.slice("docs", 2, F.greatest(F.size("docs") - 1, F.lit(0))),
@@ -100,7 +100,7 @@ def _duel(a: Column, b: Column) -> Column:
     has = lambda x: x["share"] * x["size"]
     lacks = lambda x: (1 - x["share"]) * x["size"]
     to_a, to_b = F.least(lacks(a), has(b)), F.least(has(a), lacks(b))
-    draw = F.pmod(F.xxhash64(a["doc_id"], b["doc_id"], F.lit("draw")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    draw = F.pmod(F.xxhash64(a["seed"], b["seed"], F.lit("draw")), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return F.when(draw * (to_a + to_b) < to_b, F.when(
         lacks(a) <= has(b), _step(b, a, F.lit(1), b["share"] - lacks(a) / b["size"])).otherwise(
         _step(a, b, F.lit(0), a["share"] + has(b) / a["size"]))).otherwise(F.when(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import shutil
 import tempfile
 from functools import lru_cache
@@ -39,14 +38,20 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_row_keys(rows: DataFrame) -> DataFrame:
-    """`rows` with row_key, a string that differs between all rows and stays the same each time they are read.
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, with as many underscores as it takes to differ from all columns of `rows`."""
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
+def with_row_keys(rows: DataFrame, name: str = "row_key") -> DataFrame:
+    """`rows` with the column `name`, a string that differs between all rows and stays the same each time they are read.
 
     It names a row's place in its file. Rows that are not a Parquet table just
     as it was read are stored first.
     """
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    if not re.fullmatch(r"Relation \S*\[.*\] parquet\s*", plan):
+    if rows._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
         rows = stored(rows, "rows")
-    return rows.withColumn("row_key", F.concat_ws(
+    return rows.withColumn(name, F.concat_ws(
         " ", F.col("_metadata.row_index").cast("string"), F.xxhash64("_metadata.file_path").cast("string")))

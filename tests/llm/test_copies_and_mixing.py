@@ -82,3 +82,12 @@ def test_copies_are_due_to_all_alike(spark):
     got = mixing.mix_sources(docs, weights=(3, 1)).where("doc_id >= 3000").groupBy(F.expr("size > 10").alias("long")).agg(
         F.avg(F.col("taken") / F.col("size")).alias("copies")).collect()
     assert [r.copies for r in got] == [pytest.approx(0.5, abs=0.04)] * 2
+
+
+def test_rows_without_ids_are_dealt_apart(spark, monkeypatch):
+    groups = []
+    settle = mixing._settle
+    monkeypatch.setattr(mixing, "_settle", lambda *args: groups.append(settle(*args)) or groups[-1])
+    docs = spark.range(3000).selectExpr("cast(null as long) doc_id", "if(id < 1500, 'a', 'b') source", "concat('w ', id) text")
+    assert mixing.mix_sources(docs, weights=(3, 1)).count() == 3000
+    assert groups[0].agg(F.max(F.size("settled"))).first()[0] < 3 * mixing.GROUP
