@@ -17,31 +17,39 @@ from cartwheel.llm.languages import UNKNOWN, identify_languages, learn_languages
 from cartwheel.llm.mixing import mix_sources
 from cartwheel.llm.near_fingerprints import spare_near_copies
 from cartwheel.llm.packing import pack
-from cartwheel.llm.tables import read_table, stored, with_row_keys
+from cartwheel.llm.tables import read_table, stored, unused_name, with_row_keys
+
+LEAST_FIT = -1.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised.
+    """Drop documents in none of the languages that the labelled ones are in, and label those that lack a language.
 
-    Where no document says its language, those with a letter stay.
+    A text goes if it has no letter or if its average n-gram is rarer in its
+    likeliest language than by chance, by more than a factor of e. Where no
+    document says its language, all texts with a letter stay.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    keyed = with_row_keys(docs)
-    return _without(keyed, identify_languages(keyed, model, "row_key").where(F.col("lang_pred") == UNKNOWN))
+    keyed, key = _keyed(docs)
+    found = stored(identify_languages(keyed, model, key), "languages")
+    kept = _without(keyed, key, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("fit") < LEAST_FIT)), docs.columns + [key])
+    lang = unused_name(keyed, "lang_pred")
+    new = found.join(keyed.where("lang is null").select(key), key).select(key, F.col("lang_pred").alias(lang))
+    return kept.join(stored(new, "new-languages"), key, "left").withColumn("lang", F.coalesce("lang", lang)).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    keyed = with_row_keys(docs)
-    return _without(keyed, spare_copies(keyed, "row_key"))
+    keyed, key = _keyed(docs)
+    return _without(keyed, key, spare_copies(keyed, key), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    keyed = with_row_keys(docs)
-    return _without(keyed, spare_near_copies(keyed, "row_key"))
+    keyed, key = _keyed(docs)
+    return _without(keyed, key, spare_near_copies(keyed, key), docs.columns)
 
 
 def repeat_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,11 +58,12 @@ def repeat_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     The numbers of copies grow with the documents, so they are never broadcast.
     Draws depend on id and text, so documents without an id are drawn one by one.
     """
-    keyed = with_row_keys(docs)
-    drawn = mix_sources(keyed.withColumn("doc_id", F.xxhash64("doc_id", "text")), key="row_key")
-    copies = stored(drawn.where("copies > 0").select("row_key", "copies"), "copies")
-    return keyed.join(copies.hint("merge"), "row_key").withColumn(
-        "copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    keyed, key = _keyed(docs)
+    drawn = mix_sources(keyed.select(key, "source", "text", F.xxhash64("doc_id", "text").alias("doc_id")), key=key)
+    times = unused_name(keyed, "times")
+    copies = stored(drawn.where("copies > 0").select(key, F.col("copies").alias(times)), "copies")
+    return keyed.join(copies.hint("merge"), key).withColumn(
+        times, F.explode(F.sequence(F.lit(1).cast("long"), times))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -78,6 +87,12 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, tables_dir)
 
 
-def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `keyed` whose keys are not in `dropped`, without their keys."""
-    return keyed.join(stored(dropped.select("row_key"), "dropped"), "row_key", "left_anti").drop("row_key")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a key that differs between all rows, and the name of its column."""
+    name = unused_name(docs, "row_key")
+    return with_row_keys(docs, name), name
+
+
+def _without(keyed: DataFrame, key: str, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    """`columns` of the rows of `keyed` whose keys are not in `dropped`."""
+    return keyed.join(stored(dropped.select(key), "dropped"), key, "left_anti").select(columns)
