@@ -103,7 +103,7 @@ def test_extract_articles(spark, sf_small):
 def test_scan_licences(spark, tmp_path):
     folder = os.path.join(os.path.dirname(jobs.__file__), "licence_texts")
     texts = {name.removesuffix(".txt"): open(os.path.join(folder, name), encoding="utf-8").read() for name in sorted(os.listdir(folder))}
-    rows = [(i, text.upper().replace("\n", "  ")) for i, text in enumerate(texts.values())] + [(900, "A poem about a licence."), (901, None)]
+    rows = [(i, text.upper().replace(" ", "  ")) for i, text in enumerate(texts.values())] + [(900, "A poem about a licence."), (901, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.licence for r in jobs.scan_licences(spark, str(tmp_path)).collect()}
     assert got == dict(enumerate(texts)) | {900: None, 901: None}
