@@ -12,6 +12,8 @@ every per-user aggregate is partially aggregated before its shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,9 +68,13 @@ def summary_metrics(events: DataFrame, transactions: DataFrame, as_of=DEFAULT_AS
                    F.lit(0)).alias("revenue_24h"),
         F.count_distinct("product_id").alias("unique_products"),
     )
-    both = side_by_side(ev, tx)
+    return headline_figures(ev, tx)
+
+
+def headline_figures(*totals: DataFrame) -> DataFrame:
+    """The summary's columns, rounded, from one-row aggregates that hold them between them."""
     rate = F.coalesce(percent(F.col("total_transactions"), F.col("total_events")), F.lit(0.0))
-    return both.select(
+    return reduce(side_by_side, totals).select(
         "total_events", "events_24h", "total_transactions",
         round_half_even(F.col("total_revenue")).alias("total_revenue"),
         round_half_even(F.col("revenue_24h")).alias("revenue_24h"),

@@ -23,6 +23,7 @@ from cartwheel.plans import serving
 from cartwheel.plans.serving import as_records
 from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources import feed_files
+from cartwheel.sources.running_totals import RunningTotals
 from cartwheel.sources.store import ShopStore
 from cartwheel.sources.tables import ShopTables
 from cartwheel.streaming.ingest_stream import FeedStreamRun, stream_tag
@@ -316,13 +317,15 @@ def stream_cart_outcomes(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF,
 
 def stream_snapshot(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF) -> DataFrame:
     """After every micro-batch, publish the summary and event-type mix at
-    one as_of as JSON; returns the last snapshot."""
+    one as_of as JSON; returns the last snapshot. The summary comes from
+    running totals, so a batch does not read all rows before it."""
     snapshots: list[str] = []
 
     def publish(store: ShopStore, batch_id: str) -> None:
-        events, transactions = store.events(), store.transactions()
-        panels = as_records("summary", activity.summary_metrics(events, transactions, as_of)).unionByName(
-            as_records("event_types", activity.event_type_distribution(events, as_of)))
+        totals = RunningTotals(store)
+        totals.update()
+        panels = as_records("summary", totals.summary_metrics(as_of)).unionByName(
+            as_records("event_types", activity.event_type_distribution(store.events(), as_of)))
         out = fresh_folder(spark, f"{store.root}/snapshots", batch_id)
         panels.write.json(out)
         snapshots.append(out)
