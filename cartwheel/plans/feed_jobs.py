@@ -9,16 +9,17 @@ per key. Reports on new rows read them back from the store.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators import activity, feed, ingest, prices, sales
+from cartwheel.operators import activity, customers, feed, ingest, ledger, prices, sales
 from cartwheel.operators.feed import CLASSIFIED_FEED_SQL
 from cartwheel.session import fresh_folder, new_work_dir
 from cartwheel.sources.store import ShopStore, day_batch_id
-from cartwheel.sources.tables import ShopTables
+from cartwheel.sources.tables import ShopTables, read_or_empty
 
 FEED_AS_OF = "2026-12-10 12:00:00"
 
@@ -231,6 +232,51 @@ def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy(F.col("conversion_rate").desc_nulls_last(), F.col("product_id").asc())
 
 
+def regional_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue in the feed per delivery country and state."""
+    return ledger.regional_sales(feed.classify_feed(ShopTables(tables_dir).messages(spark)))
+
+
+def customer_identities(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed, then group the user ids that belong to one customer."""
+    store, _ = merge_feed(spark, tables_dir, store_dir)
+    return customers.customer_identities(store.events())
+
+
+def anonymised_feed(spark: SparkSession, tables_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write a copy of the feed's events without personal data to a folder of its own.
+
+    Copies made with one `secret` have the same tokens; by default each has its own.
+    """
+    events = customers.anonymised_events(feed.classify_feed(ShopTables(tables_dir).messages(spark)), secret or secrets.token_hex(32))
+    out = fresh_folder(spark, out_dir, "anonymised-feed")
+    events.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def revenue_ledger(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the feed, then bring the store's revenue ledger up to date.
+
+    Each run writes the ledger as a new version and then names it in a list, of
+    which the last entry counts. The newest booking date of a version is still
+    open, since more may be stored on that day; all earlier ones are closed and
+    taken over by the next version as they are.
+    """
+    store, _ = merge_feed(spark, tables_dir, store_dir)
+    rows = ledger.bookings(store.transactions(), ShopTables(tables_dir).refunds(spark))
+    versions = f"{store.root}/ledger-versions"
+    last = read_or_empty(spark, versions, "written_at TIMESTAMP, path STRING").orderBy(F.desc("written_at")).first()
+    if last:
+        before = spark.read.schema(ledger.LEDGER).parquet(last.path)
+        newest = before.agg(F.max("booking_date")).first()[0]
+        if newest:
+            rows = ledger.continue_ledger(before, rows, newest - dt.timedelta(days=1))
+    out = fresh_folder(spark, store.root, "ledger")
+    rows.write.parquet(out)
+    spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(out).alias("path")).coalesce(1).write.mode("append").parquet(versions)
+    return ledger.with_restatements(spark.read.schema(ledger.LEDGER).parquet(out))
+
+
 # Reference SQL (DuckDB dialect) for the feed reports above, appended to the
 # feed rules' classification prefix; used by the tests as an oracle.
 def _accepted_sql(tail: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import feed, ingest, journeys, prices
+from cartwheel.operators import customers, feed, ingest, journeys, ledger, prices
 from cartwheel.plans import feed_jobs, reports
 from cartwheel.streaming import reports as streams
 from tests.oracle import compare
@@ -22,6 +22,9 @@ CASES = [
     ("backfill_feed", feed_jobs.backfill_feed, feed_jobs.BACKFILL_FEED_SQL),
     ("product_conversion", feed_jobs.product_conversion, feed_jobs.PRODUCT_CONVERSION_SQL),
     ("price_at_sale", feed_jobs.price_at_sale, prices.PRICE_AT_SALE_SQL),
+    ("regional_sales", feed_jobs.regional_sales, ledger.REGIONAL_SALES_SQL),
+    ("revenue_ledger", feed_jobs.revenue_ledger, ledger.REVENUE_LEDGER_SQL),
+    ("customer_identities", feed_jobs.customer_identities, customers.CUSTOMER_IDENTITIES_SQL),
     ("stream_cart_outcomes", streams.stream_cart_outcomes, journeys.CART_OUTCOMES_SQL),
     ("recover_rejects", feed_jobs.recover_rejects, feed_jobs.RECOVER_REJECTS_SQL),
 ]
