@@ -3,21 +3,26 @@
 Pigeonring filtering: the 64 bits lie on a ring of segments, one more than the
 bits that may differ. If two fingerprints differ in at most that many bits in
 all, then from some segment on, the differences in the first one, two, three
-... segments stay within zero, one, two ... The first two of these bounds make
-the key of an index join, the others are checked inside the join, and only a
+... segments stay within zero, one, two ... The first of these bounds make the
+key of an index join, the others are checked inside the join, and only a
 pair that passes all of them is compared in full.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.components import components
+from cartwheel.functions.frames import stored
+from cartwheel.functions.graphs import components
 from cartwheel.llm.fingerprints import with_fingerprints
-from cartwheel.llm.tables import stored
+
+MOST_KEY_SEGMENTS = 3  # keys of more segments would only pay from a million million fingerprints on
+PROBES_PER_TASK = 2_000_000
+MOST_TASKS = 20_000
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -57,30 +62,57 @@ def _with_least(prints: DataFrame, value: Column, max_bits: int) -> DataFrame:
     return prints.join(found, "fingerprint")
 
 
-def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Each pair (a, b) of distinct fingerprints that differ in at most `max_bits` bits, once."""
+def near_pairs(prints: DataFrame, max_bits: int, key_segments: int | None = None) -> DataFrame:
+    """Each pair (a, b) of distinct fingerprints that differ in at most `max_bits` bits, once.
+
+    A key of more segments brings fewer wrong candidates but takes more probes,
+    one for each way in which its segments may differ. By default the number of
+    fingerprints decides how many segments cost least.
+    """
+    if max_bits == 0:
+        return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     n = max_bits + 1
     cuts = [64 * i // n for i in range(n + 1)]
     masks = [((1 << cuts[i + 1]) - (1 << cuts[i])) for i in range(n)]
-    signed = lambda x: x - (1 << 64) if x >> 63 else x
-    segment = lambda value, i: value.bitwiseAND(F.lit(signed(masks[i % n])))
-    # The key of a start is its segment and the next one; the probing side also flips each bit of the next.
-    flips = [(i, 1 << bit) for i in range(n) for bit in range(cuts[(i + 1) % n], cuts[(i + 1) % n + 1])]
-    if max_bits == 0:
-        return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    key = lambda value, i: segment(value, i).bitwiseOR(segment(value, i + 1))
-    value = F.col("fingerprint")
-    indexed = prints.select(value.alias("a"), F.explode(F.array(*[
-        F.struct(F.lit(i).alias("start"), key(value, i).alias("key")) for i in range(n)])).alias("at")).select("a", "at.*")
-    probes = prints.select(value.alias("b"), F.explode(F.array(*[
-        F.struct(F.lit(i).alias("start"), key(value, i).bitwiseXOR(F.lit(signed(flip))).alias("key"))
-        for i, flip in [(i, 0) for i in range(n)] + flips])).alias("at")).select("b", "at.*")
+    segment = lambda value, i: value.bitwiseAND(F.lit(_signed(masks[i % n])))
+    prints = stored(prints, "distinct-fingerprints")
+    rows = prints.count()
+    chains = {width: _chains(masks, width) for width in ([key_segments] if key_segments else range(1, min(n, MOST_KEY_SEGMENTS) + 1))}
+    # Probes, and the candidates that they meet by chance.
+    cost = {width: len(found) * (1 + rows / 2 ** (64 * width // n)) for width, found in chains.items()}
+    probing = chains[min(cost, key=cost.get)]
+    spread = prints.repartition(min(MOST_TASKS, rows * len(probing) // PROBES_PER_TASK + 1))
+    indexed = _keyed(spread, [chain for chain in probing if chain[2] == 0]).withColumnRenamed("fingerprint", "a")
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    return indexed.join(probes, ["start", "key"]).where(
+    return indexed.join(_keyed(spread, probing).withColumnRenamed("fingerprint", "b"), ["start", "key"]).where(
         (F.col("a") < F.col("b")) & (F.col("start") == _first_chain(differing, segment, n))
         & (F.bit_count(differing) <= max_bits)).select("a", "b")
 
 
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def _chains(masks: list[int], width: int) -> list[tuple[int, int, int]]:
+    """For keys of `width` segments: each start, the key's bits, and each set of them that may differ there."""
+    found = []
+    for start in range(len(masks)):
+        ring = [masks[(start + k) % len(masks)] for k in range(width)]
+        differing = [0]
+        for k, mask in enumerate(ring):
+            bits = [1 << bit for bit in range(64) if mask >> bit & 1]
+            differing = [old + sum(more) for old in differing for n in range(k - old.bit_count() + 1) for more in combinations(bits, n)]
+        found += [(start, _signed(sum(ring)), _signed(bits)) for bits in differing]
+    return found
+
+
+def _keyed(prints: DataFrame, chains: list[tuple[int, int, int]]) -> DataFrame:
+    """fingerprint, start and key for every chain."""
+    unfolded = prints.select("fingerprint", F.explode(F.lit([list(chain) for chain in chains]).cast("array<array<bigint>>")).alias("chain"))
+    return unfolded.select("fingerprint", F.col("chain")[0].alias("start"),
+                           F.col("fingerprint").bitwiseAND(F.col("chain")[1]).bitwiseXOR(F.col("chain")[2]).alias("key"))
+
+
 def _first_chain(differing: Column, segment, n: int) -> Column:
     """The first segment from which the running sum of differences stays within its budget."""
     def holds(i: int) -> Column:

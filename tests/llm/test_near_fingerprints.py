@@ -6,7 +6,7 @@ import re
 import pytest
 from xxhash import xxh64_intdigest
 
-from cartwheel.llm.components import components
+from cartwheel.functions.graphs import components
 from cartwheel.llm.fingerprints import fingerprint
 from cartwheel.llm.near_fingerprints import near_duplicate_groups, near_pairs
 
@@ -36,15 +36,15 @@ def test_fingerprint():
             assert fingerprint(text, shingle) == plain_fingerprint(text, shingle)
 
 
-@pytest.mark.parametrize("max_bits", [1, 3, 4])
-def test_every_near_pair_once(spark, max_bits):
+@pytest.mark.parametrize("max_bits,key_segments", [(1, None), (3, None), (4, None), (4, 2), (4, 3), (3, 3), (1, 2)])
+def test_every_near_pair_once(spark, max_bits, key_segments):
     rng = random.Random(max_bits)
     prints = {0, 2**64 - 1, 1 << 63}
     for _ in range(60):
         x = rng.getrandbits(64)
         prints |= {x} | {x ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))) for _ in range(4)}
     signed = [x - (x >> 63 << 64) for x in prints]
-    got = near_pairs(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), max_bits).collect()
+    got = near_pairs(spark.createDataFrame([(x,) for x in signed], "fingerprint long"), max_bits, key_segments).collect()
     want = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits}
     assert sorted(map(tuple, got)) == sorted(want)
 
