@@ -67,7 +67,7 @@ def near_pairs(prints: DataFrame, max_bits: int, key_segments: int | None = None
 
     A key of more segments brings fewer wrong candidates but takes more probes,
     one for each way in which its segments may differ. By default the number of
-    fingerprints decides how many segments cost least.
+    fingerprints decides how many segments, at least two, cost least.
     """
     if max_bits == 0:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
@@ -77,7 +77,7 @@ def near_pairs(prints: DataFrame, max_bits: int, key_segments: int | None = None
     segment = lambda value, i: value.bitwiseAND(F.lit(_signed(masks[i % n])))
     prints = stored(prints, "distinct-fingerprints")
     rows = prints.count()
-    chains = {width: _chains(masks, width) for width in ([key_segments] if key_segments else range(1, min(n, MOST_KEY_SEGMENTS) + 1))}
+    chains = {width: _chains(masks, width) for width in ([key_segments] if key_segments else range(2, min(n, MOST_KEY_SEGMENTS) + 1))}
     # Probes, and the candidates that they meet by chance.
     cost = {width: len(found) * (1 + rows / 2 ** (64 * width // n)) for width, found in chains.items()}
     probing = chains[min(cost, key=cost.get)]
