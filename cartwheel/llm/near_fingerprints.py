@@ -84,7 +84,8 @@ def near_pairs(prints: DataFrame, max_bits: int, key_segments: int | None = None
     spread = prints.repartition(min(MOST_TASKS, rows * len(probing) // PROBES_PER_TASK + 1))
     indexed = _keyed(spread, [chain for chain in probing if chain[2] == 0]).withColumnRenamed("fingerprint", "a")
     differing = F.col("a").bitwiseXOR(F.col("b"))
-    return indexed.join(_keyed(spread, probing).withColumnRenamed("fingerprint", "b"), ["start", "key"]).where(
+    # Spark takes the unfolded rows for no more than the fingerprints and would broadcast them.
+    return indexed.join(_keyed(spread, probing).withColumnRenamed("fingerprint", "b").hint("merge"), ["start", "key"]).where(
         (F.col("a") < F.col("b")) & (F.col("start") == _first_chain(differing, segment, n))
         & (F.bit_count(differing) <= max_bits)).select("a", "b")
 

@@ -49,6 +49,11 @@ def test_every_near_pair_once(spark, max_bits, key_segments):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_probes_are_not_broadcast(spark):
+    pairs = near_pairs(spark.createDataFrame([(1,), (3,)], "fingerprint long"), 4)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(1, 2), (2, 3), (3, 1), (5, 5)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
