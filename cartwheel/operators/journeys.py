@@ -64,10 +64,11 @@ def cart_outcomes(steps: DataFrame, as_of, limit_hours: int = 24) -> DataFrame:
 def also_viewed(classified: DataFrame, limit: int = 10) -> DataFrame:
     """Per product the `limit` others that occur in most of its sessions, and
     the share of its sessions that have them. Each pair is counted once and
-    then read from both sides."""
+    then read from both sides. Both joins grow with the feed on either side, so
+    neither is broadcast."""
     seen = feed_events(classified, "session_id", "has_product", "product_id").where("has_product").select(
         "session_id", "product_id").distinct()
-    pairs = seen.withColumnRenamed("product_id", "a").join(seen.withColumnRenamed("product_id", "b"), "session_id").where(
+    pairs = seen.withColumnRenamed("product_id", "a").join(seen.withColumnRenamed("product_id", "b").hint("merge"), "session_id").where(
         "a < b").groupBy("a", "b").agg(F.count("*").alias("sessions_together"))
     sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_id")),
                     F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_id")))
@@ -75,7 +76,7 @@ def also_viewed(classified: DataFrame, limit: int = 10) -> DataFrame:
     ranked = pairs.select(F.inline(sides), "sessions_together").withColumn(
         "position", F.row_number().over(best)).where(F.col("position") <= limit)
     sessions = seen.groupBy("product_id").agg(F.count("*").alias("sessions"))
-    return ranked.join(sessions, "product_id").select(
+    return ranked.join(sessions.hint("merge"), "product_id").select(
         "product_id", "position", "related_id", "sessions_together", (F.col("sessions_together") / F.col("sessions")).alias("share"))
 
 

@@ -26,7 +26,7 @@ def related_products(bought: DataFrame, limit: int) -> DataFrame:
     """Per product the `limit` others that share its baskets most, by the cosine of their baskets."""
     baskets = bought.groupBy("product_id").agg(F.count("*").alias("baskets"))
     item = lambda name: bought.select("basket", F.col("product_id").alias(name))
-    pairs = item("a").join(item("b"), "basket").where("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
+    pairs = item("a").join(item("b").hint("merge"), "basket").where("a < b").groupBy("a", "b").agg(F.count("*").alias("together"))
     scored = pairs.join(baskets.toDF("a", "a_baskets"), "a").join(baskets.toDF("b", "b_baskets"), "b").select(
         F.inline(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_id")),
                          F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_id")))),
