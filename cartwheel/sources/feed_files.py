@@ -1,4 +1,4 @@
-"""Feed files: replaying a stored feed as files, and encoding events as JSON."""
+"""Feed files: reading a feed as a stream, and encoding events as JSON."""
 
 from __future__ import annotations
 
@@ -10,22 +10,6 @@ from cartwheel import schemas
 WIRE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def replay_feed_by_day(messages: DataFrame, folder: str) -> str:
-    """Write feed messages as one sub-folder per ingest day, oldest first.
-
-    A file stream reading the folder then receives the feed in daily pieces,
-    in arrival order, the way a broker would have delivered it after an
-    outage. Each day is written by its own job so file times follow the day.
-    Returns the folder.
-    """
-    days = [r[0] for r in messages.select(F.to_date("ingest_ts").alias("d")).distinct()
-            .orderBy("d").collect()]
-    for day in days:
-        (messages.where(F.to_date("ingest_ts") == F.lit(day))
-         .write.parquet(f"{folder}/day={day.isoformat()}"))
-    return folder
-
-
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to feed files from the earliest file, declared schema.
 

@@ -133,6 +133,17 @@ class FeedStreamRun:
         return arrived.join(F.broadcast(wanted), (F.col("partition") == F.col("_partition")) & F.col("offset").between(F.col("first"), F.col("last")),
                             "left_semi")
 
+    def messages(self) -> DataFrame:
+        """The feed as a stream of messages, for queries that keep Spark's own state.
+
+        A micro-batch has all messages of its ingest days, however many files the
+        feed has, so their number does not grow with it.
+        """
+        slices = self.source().select("day", F.col("partition").alias("_partition"), "first", "last")
+        messages = self.tables.messages(self.spark)
+        return messages.join(F.broadcast(slices), (F.to_date("ingest_ts") == F.col("day")) & (F.col("partition") == F.col("_partition"))
+                             & F.col("offset").between(F.col("first"), F.col("last"))).select(messages.columns)
+
     def run(self, derived: dict[str, Derivation] | None = None, after_batch=None) -> ShopStore:
         """Consume everything available, then stop."""
         q = start_stream_ingest(self.source(), self.store, self.checkpoint,

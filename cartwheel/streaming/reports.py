@@ -377,9 +377,7 @@ def stream_watermarked_timeline(spark: SparkSession, tables_dir: str, lateness:
     state held is bounded by the lateness allowed."""
     run = FeedStreamRun(spark, tables_dir, out_dir)
     stored_ids = ShopTables(tables_dir).events(spark).select("event_id")
-    days = feed_files.replay_feed_by_day(run.tables.messages(spark), f"{run.work}/feed")
-    classified = feed.classify_feed(feed_files.read_feed_stream(spark, days, 4))
-    accepted = ingest.accepted_events(classified).select(
+    accepted = ingest.accepted_events(feed.classify_feed(run.messages())).select(
         "event_id", F.col("ts").cast("timestamp").alias("event_time"))
     fresh = accepted.join(stored_ids, "event_id", "left_anti")
     hourly = (fresh.withWatermark("event_time", lateness)

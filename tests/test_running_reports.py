@@ -6,10 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel import schemas
 from cartwheel.operators import activity, feed, ingest, sales
 from cartwheel.sources.tables import ShopTables
 from cartwheel.streaming import reports as running
 from cartwheel.streaming.ingest_stream import FeedStreamRun
+from tests.feedrows import envelopes, event
 from tests.oracle import same_rows
 
 
@@ -113,3 +115,19 @@ def test_watermarked_timeline_runs_on_a_stream(spark, sf_small, tmp_path):
     rows_ = out.collect()
     assert rows_ and all(r.events > 0 for r in rows_)
     assert len({r.hour for r in rows_}) == len(rows_)
+
+
+def test_watermark_moves_by_whole_days(spark, tmp_path):
+    """A day's messages lie in twelve files, the latest event first. All are made up for the test."""
+    for name in ("shop_events", "shop_products", "shop_transactions", "shop_metrics"):
+        spark.createDataFrame([], schemas.TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = envelopes(spark, [event(f"e{hour}", timestamp=f"2026-12-01T{hour:02}:30:00") for hour in range(11, -1, -1)])
+    for i in range(12):
+        rows.where(f"offset = {i}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/event_messages.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        out = running.stream_watermarked_timeline(spark, str(tmp_path), out_dir=f"{tmp_path}/work").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.hour.hour, r.events) for r in out) == [(hour, 1) for hour in range(9)]
