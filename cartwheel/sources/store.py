@@ -270,6 +270,8 @@ class ShopStore:
         # Accepted messages go on without their text.
         classified = classify(writes).withColumn("value", F.when(~F.col("accepted"), F.col("value"))).select(*KEPT).persist()
         try:
+            # Jobs that start together would each classify the messages on executors of their own.
+            classified.count()
             firsts = {"events": ingest.first_events, "products": ingest.first_products, "transactions": ingest.first_transactions}
             # The table writes are independent jobs; submitting them together
             # lets their small stages share the executors. The commit row is
