@@ -52,14 +52,17 @@ def spare_near_copies(docs: DataFrame, key: str, shingle: int = 4, max_bits: int
 
 
 def _with_least(prints: DataFrame, value: Column, max_bits: int) -> DataFrame:
-    """`prints` with the least `value` among all rows that links of at most `max_bits` differing bits reach."""
+    """`prints` with the least `value` among all rows that links of at most `max_bits` differing bits reach.
+
+    Fingerprints and components grow with the documents, so they are never broadcast.
+    """
     distinct = prints.groupBy("fingerprint").agg(F.min(value).alias("least"))
     roots = components(near_pairs(distinct.select("fingerprint"), max_bits))
     rooted = stored(distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
                     .withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     named = stored(rooted.groupBy("root").agg(F.min("least").alias("least")), "components")
-    found = stored(rooted.drop("least").join(named, "root").select("fingerprint", "least"), "memberships")
-    return prints.join(found, "fingerprint")
+    found = stored(rooted.drop("least").join(named.hint("merge"), "root").select("fingerprint", "least"), "memberships")
+    return prints.join(found.hint("merge"), "fingerprint")
 
 
 def near_pairs(prints: DataFrame, max_bits: int, key_segments: int | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from cartwheel.functions.graphs import components
+from cartwheel.llm import near_fingerprints
 from cartwheel.llm.fingerprints import fingerprint
-from cartwheel.llm.near_fingerprints import near_duplicate_groups, near_pairs
+from cartwheel.llm.near_fingerprints import near_duplicate_groups, near_pairs, spare_near_copies
 
 
 def plain_fingerprint(text, shingle):
@@ -54,6 +55,21 @@ def test_probes_are_not_broadcast(spark):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_components_and_memberships_are_not_broadcast(spark, monkeypatch):
+    plans, store = {}, near_fingerprints.stored
+
+    def noted(rows, purpose):
+        plans[purpose] = rows._jdf.queryExecution().executedPlan().toString()
+        return store(rows, purpose)
+
+    monkeypatch.setattr(near_fingerprints, "stored", noted)
+    docs = spark.createDataFrame([(1, "a", "one two"), (2, "b", "one two"), (3, "c", "three")], "doc_id long, key string, text string")
+    spare = spare_near_copies(docs, "key")
+    assert [r.key for r in spare.collect()] == ["b"]
+    noted(spare, "result")
+    assert "Broadcast" not in plans["memberships"] + plans["result"]
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(1, 2), (2, 3), (3, 1), (5, 5)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
